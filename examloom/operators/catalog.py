@@ -1,5 +1,6 @@
 """The guidelines in use and the exams that they recommend, and how profiles are matched against them."""
 
+import hashlib
 import logging
 from functools import cached_property
 from operator import itemgetter
@@ -69,6 +70,11 @@ class Catalog:
         found = collect_small(unpivot_risk_rules(in_use).where(self._only), "catalog rules")
         return sorted(found, key=lambda rule: (rule.guideline_id, rule.risktype))
 
+    @property
+    def version(self) -> str:
+        """A short digest that changes whenever a rule in use is added, edited or withdrawn."""
+        return hashlib.sha256(repr(self.rules).encode()).hexdigest()[:12]
+
     @property
     def expressions(self) -> set[str | None]:
         """The rules' distinct expressions."""
@@ -128,7 +134,7 @@ class Catalog:
         """The `recommendations` of a profile within its own row: the sorted distinct values of a solution column."""
         offers = self.solutions.join(self.slotted_rules, ["guideline_id", "risktype"])
         offers = offers.selectExpr(f"{column} AS id", "slot", "startage", "endage").where("id IS NOT NULL")
-        listed = sorted((offer.asDict() for offer in collect_small(offers, "solutions")), key=itemgetter("id"))
+        listed = sorted(collect_small(offers, "solutions"), key=itemgetter("id"))
 
         def applies(offer: Column) -> Column:
             return holds(offer["slot"]) & ~is_outside_age_range(offer["startage"], offer["endage"])

@@ -1,42 +1,47 @@
 """Append-only output folders, which take each micro-batch exactly once."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from examloom.schemas import Table
-from examloom.sources.paths import OwnFolder
+from examloom.sources.paths import OwnFolder, SharedPath
 from examloom.sources.store import TableStore
 
 
-class FeedFolder:
+@dataclass(frozen=True)
+class Feed:
     """`<state>/feeds/<table>/[<column>=<value>/]batch=<n>/`, readable by any Parquet reader.
 
     A batch is written aside and then moved into place. Parts that an interrupted attempt has already moved
     are left alone, so a replayed batch neither repeats nor replaces anything.
     """
 
-    def __init__(self, store: TableStore, table: Table, partition_column: str | None = None) -> None:
-        self._spark = store.spark
-        self._table = table
-        self._partition_column = partition_column
-        self.path = store.root / f"feeds/{table.name}"
+    table: Table
+    partition_column: str | None = None
+
+    def folder(self, store: TableStore) -> SharedPath:
+        """Where the feed lies."""
+        return store.root / f"feeds/{self.table.name}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, store: TableStore, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one micro-batch."""
-        aside = OwnFolder(self._spark, str(self.path.parent), "_incoming")
-        written = aside / self._table.name
+        folder, aside = self.folder(store), OwnFolder(store.spark, str(store.root), "_incoming")
+        written = aside / self.table.name
         try:
-            self._table.conform(rows).write.parquet(str(written), partitionBy=self._partition_column)
-            if self._partition_column:
-                moves = [(part, self.path / part.name) for part in written.glob(f"{self._partition_column}=*")]
+            self.table.conform(rows).write.parquet(str(written), partitionBy=self.partition_column)
+            if self.partition_column:
+                moves = [(part, folder / part.name) for part in written.glob(f"{self.partition_column}=*")]
             else:
-                moves = [(written, self.path)]
-            for part, folder in moves:
-                if not (target := folder / f"batch={batch_id}").exists():
+                moves = [(written, folder)]
+            for part, parent in moves:
+                if not (target := parent / f"batch={batch_id}").exists():
                     part.move_to(target)
         finally:
             aside.remove()
 
-    def read(self) -> DataFrame:
+    def read(self, store: TableStore) -> DataFrame:
         """Everything that has been appended."""
-        self.path.make_folder()
-        return self._table.conform(self._spark.read.schema(self._table.ddl).parquet(str(self.path)))
+        folder = self.folder(store)
+        folder.make_folder()
+        return self.table.conform(store.spark.read.schema(self.table.ddl).parquet(str(folder)))

@@ -1,6 +1,5 @@
 """Tables of the catalog's size: every collect and every broadcast hint in the library goes through here."""
 
-import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -42,5 +41,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def nested_literal(value: list, sql_type: str) -> Column:
-    """A list of plain values, lists or dicts as one constant, instead of an expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
+    """A list of numbers, texts, lists or tuples as one constant, in one call to the JVM instead of one per element."""
+    return F.expr(f"CAST({_as_sql(value)} AS {sql_type})")
+
+
+def _as_sql(value: object) -> str:
+    if isinstance(value, list | tuple):
+        return f"{'array' if isinstance(value, list) else 'struct'}({', '.join(map(_as_sql, value))})"
+    if isinstance(value, str):
+        # As bytes, a text needs no escaping whatever it holds.
+        return f"string(X'{value.encode().hex()}')"
+    return "NULL" if value is None else f"{value!r}{'D' if isinstance(value, float) else ''}"
