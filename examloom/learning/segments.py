@@ -43,11 +43,12 @@ def segment_profiles(spark: SparkSession, source: str, settings: Settings = DEFA
     """
     adults = measured_adults(TableStore(spark, source, settings)[PROFILES])
     points = materialize(adults.groupBy(*MEASURES).agg(F.count("*").alias("users")))
-    if points.isEmpty():
+    segments = min(points.count(), SEGMENTS)
+    if segments < 2:
         return adults.withColumn("segment", F.lit(0))
     features = _standardised(points)
     training = points.select(features.alias("features"), "users")
-    models = concurrently(spark, (partial(_fit, training, seed) for seed in SEEDS))
+    models = concurrently(spark, (partial(_fit, training, segments, seed) for seed in SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(adults.withColumn("features", features)).drop("features")
 
@@ -68,6 +69,7 @@ def _standardised(points: DataFrame) -> Column:
     return array_to_vector(F.array(*scaled))
 
 
-def _fit(training: DataFrame, seed: int) -> KMeansModel:
-    clustering = KMeans(k=SEGMENTS, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_SHIFT)
+def _fit(training: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # Each seeding step finds at least one new centre, even where a single outlier dwarfs all other distances.
+    clustering = KMeans(k=segments, initSteps=segments - 1, seed=seed, maxIter=MOST_ITERATIONS, tol=SETTLED_SHIFT)
     return clustering.setWeightCol("users").setPredictionCol("segment").fit(training)

@@ -46,15 +46,17 @@ def train_selection_model(offers: DataFrame) -> LogisticRegressionModel:
     spark = offers.sparkSession
     cases = offers.groupBy(*PREDICTORS, F.col("selected").cast("double").alias("label")).count()
     neutral = small_frame(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint")
-    regression = LogisticRegression(weightCol="count", regParam=RIDGE, maxIter=MOST_ITERATIONS, tol=TOLERANCE)
+    regression = LogisticRegression(
+        featuresCol="hashed", weightCol="count", regParam=RIDGE, maxIter=MOST_ITERATIONS, tol=TOLERANCE
+    )
     with scratch_scope():
         cases = materialize(cases.unionByName(neutral, allowMissingColumns=True).hint("rebalance"))
-        return regression.fit(_with_features(cases))
+        return regression.fit(_hash_predictors(cases))
 
 
 def score_offers(model: LogisticRegressionModel, offers: DataFrame) -> DataFrame:
     """Add the `probability` of selection to rows of `describe_offers`."""
-    scored = model.transform(_with_features(offers))
+    scored = model.transform(_hash_predictors(offers))
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), chance))
     return scored.select(*offers.columns, bounded.alias("probability"))
@@ -84,5 +86,5 @@ def predict_item_selection(spark: SparkSession, source: str, settings: Settings
     return score_offers(model, offers).drop(*PREDICTORS)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+def _hash_predictors(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(PREDICTORS), outputCol="hashed", numFeatures=HASHED_FEATURES).transform(rows)
