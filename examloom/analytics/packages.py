@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.functions.lambdas import computed_once
 from examloom.functions.profile import is_plausible
 from examloom.functions.status import is_outside_age_range, is_selected
 from examloom.functions.text import interval_months
@@ -71,8 +72,7 @@ def _greedy_cover(exams: Column) -> Column:
             chosen = F.concat(so_far["chosen"], F.array(choice).cast(_CHOICES))
             return state(F.array_except(left, best["exam"]["diseases"]), chosen)
 
-        # Mapping over a one-element array names the best option, so that it is searched for only once.
-        after = F.transform(F.array(F.array_min(F.transform(exams, option))), take)[0]
+        after = computed_once(F.array_min(F.transform(exams, option)), take)
         return F.when(F.size(left) > 0, after).otherwise(so_far)
 
     return F.aggregate(diseases, state(diseases, F.array()), choose)["chosen"]

@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from examloom.functions.status import awaits_match
 from examloom.operators.catalog import unpivot_risk_rules
+from examloom.operators.frames import union_all
 from examloom.operators.queues import scan_pending_rules
 from examloom.plans.match import REJECTED_RULES
 from examloom.rules import syntax
-from examloom.rules.conditions import (
-    Conditions,
-    condition_passes,
-    evaluate_rules,
-    reject_invalid_rules,
-    true_slots,
-    union_all,
-)
+from examloom.rules.conditions import Conditions, condition_passes, evaluate_rules, reject_invalid_rules, true_slots
 from examloom.schemas import GUIDELINES, PROFILES, USER_RULES
 from examloom.settings import DEFAULTS, Dialect, Settings
 from examloom.sources.small import broadcast_if_small, lookup_frame

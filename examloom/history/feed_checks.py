@@ -38,7 +38,7 @@ def missed_edits(spark: SparkSession, source: str, settings: Settings = DEFAULTS
             "lastmodifiedon > stored.lastmodifiedon AS newer_than_profile",
             f"array_compact(array({differing})) AS differing_fields",
         )
-        .distinct()
+        .dropDuplicates(["edit_id"])
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from examloom.operators.catalog import Catalog
 from examloom.operators.edits import EDIT_ORDER, edited_profiles, usable_edits
+from examloom.operators.frames import spread
 from examloom.operators.timelines import SLICE, across_slices, slice_timelines, with_lead_ins, within_slice
 from examloom.rules.conditions import each_outcome, holds
 from examloom.schemas import EDITED_FIELDS, EDITS, PROFILES, Table
@@ -65,8 +66,13 @@ def verdict_transitions(spark: SparkSession, source: str, settings: Settings = D
     catalog = Catalog(store, settings)
     sliced = slice_timelines(usable_edits(store[EDITS]).drop("receivedon"), *EDIT_ORDER).distinct()
     evaluated = catalog.evaluate(edited_profiles(with_lead_ins(sliced, *EDIT_ORDER), store[PROFILES]))
-    # Neither a user's first edit nor a lead-in has a row before it.
-    steps = evaluated.withColumn("before", F.lag("outcomes").over(within_slice(*EDIT_ORDER))).where("before IS NOT NULL")
+    steps = (
+        # Left to itself the window would reuse the join's partitioning by user, and put all slices in one task.
+        spread(evaluated, "user_id", "slice")
+        .withColumn("before", F.lag("outcomes").over(within_slice(*EDIT_ORDER)))
+        # Neither a user's first edit nor a lead-in has a row before it.
+        .where("before IS NOT NULL")
+    )
     return (
         each_outcome(steps, "edit_id", "user_id", "lastmodifiedon", "outcomes", "before")
         .where(holds() != holds(outcomes="before"))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.functions.lambdas import computed_once
 from examloom.functions.status import is_selected
 from examloom.operators.cooccurrence import count_together
 from examloom.schemas import ITEMS
@@ -47,7 +48,8 @@ def suggest_exams(selections: DataFrame) -> DataFrame:
         score = F.coalesce(exam["total"], F.lit(0.0)) / (F.size("names") + 1)
         return F.struct(score.alias("score"), (-rank).alias("popularity"), exam["name"].alias("name"))
 
-    own_rows = F.filter(nested_literal(given, "array<array<double>>"), lambda _, rank: F.get("outcomes", rank))
+    all_rows = nested_literal(given, "array<array<double>>")
+    own_rows = computed_once("outcomes", lambda chosen: F.filter(all_rows, lambda _, rank: chosen[rank]))
     considered = F.slice(nested_literal(ranked, "array<string>"), 1, F.size("names") + len(modelled) + SUGGESTIONS)
     totals = F.aggregate(own_rows, nested_literal(prior, "array<double>"), add)
     exams = F.zip_with(considered, totals, lambda name, total: F.struct(name.alias("name"), total.alias("total")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from examloom.functions.keys import item_key, rule_key
 from examloom.functions.status import is_changed, is_selected
 from examloom.operators.catalog import Catalog
-from examloom.operators.items import project_items
+from examloom.operators.frames import union_all
+from examloom.operators.items import project_items, purge_user_items
 from examloom.operators.mutations import update_where
 from examloom.schemas import ITEMS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
@@ -45,12 +46,12 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
     'kept' if it no longer is but was selected, or 'deleted'.
     """
     store, settings = TableStore(spark, source, settings), settings.pinned()
-    catalog, items = Catalog(store, settings), store[ITEMS]
+    catalog, items, changed = Catalog(store, settings), store[ITEMS], store[PROFILES].where(is_changed())
     update = store.begin("regenerate_keeping_selections", settings)
-    actions = update.write(ITEM_ACTIONS, plan_item_actions(store[PROFILES].where(is_changed()), items, catalog))
+    actions = update.write(ITEM_ACTIONS, plan_item_actions(changed, items, catalog))
 
-    stored = items.join(actions.where(_is(RENEWED) | _is(DELETED)).select(ITEMS.key, "action"), ITEMS.key, "left")
-    stored = _renew(stored.where(~_is(DELETED))).drop("action")
+    staying = actions.where(_is(RENEWED) | _is(KEPT)).select(ITEMS.key, "action")
+    theirs = _renew(items.join(changed, "user_id", "left_semi").join(staying, ITEMS.key)).drop("action")
     new = (
         actions.where(_is(INSERTED))
         # An id can be taken by a row that is filed under another user, or under none. That row stays.
@@ -60,7 +61,8 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
         .join(catalog.named_rules, ["guideline_id", "risktype"])
         .withColumn("rule_id", rule_key())
     )
-    update.commit({ITEMS: stored.unionByName(project_items(new, settings.now)), ITEM_ACTIONS: actions})
+    merged = union_all([purge_user_items(items, changed), theirs, project_items(new, settings.now)])
+    update.commit({ITEMS: merged, ITEM_ACTIONS: actions})
     return actions
 
 

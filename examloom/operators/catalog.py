@@ -8,8 +8,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from examloom.functions.lambdas import computed_once
 from examloom.functions.status import is_outside_age_range, is_published
-from examloom.rules.conditions import Conditions, holds, true_slots
+from examloom.rules.conditions import Conditions, true_slots
 from examloom.schemas import DISEASES, EXAMS, FREQUENCIES, GUIDELINES, SOLUTIONS, Tables
 from examloom.settings import DEFAULTS, PRODUCTION, Settings
 from examloom.sources.small import broadcast_if_small, collect_small, lookup_frame, nested_literal, small_frame
@@ -135,12 +136,10 @@ class Catalog:
         offers = self.solutions.join(self.slotted_rules, ["guideline_id", "risktype"])
         offers = offers.selectExpr(f"{column} AS id", "slot", "startage", "endage").where("id IS NOT NULL")
         listed = sorted(collect_small(offers, "solutions"), key=itemgetter("id"))
-
-        def applies(offer: Column) -> Column:
-            return holds(offer["slot"]) & ~is_outside_age_range(offer["startage"], offer["endage"])
-
         constant = nested_literal(listed, "array<struct<id: string, slot: int, startage: int, endage: int>>")
-        return F.array_distinct(F.filter(constant, applies)["id"])
+        matching = computed_once("outcomes", lambda found: F.filter(constant, lambda offer: found[offer["slot"]]))
+        in_range = F.filter(matching, lambda offer: ~is_outside_age_range(offer["startage"], offer["endage"]))
+        return F.array_distinct(in_range["id"])
 
     def warn_of_invalid(self) -> None:
         """Log every rule in use whose expression is invalid and so matches nobody."""

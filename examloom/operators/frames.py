@@ -1,0 +1,30 @@
+"""Operations on any DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from examloom.session import task_count
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def spread(rows: DataFrame, *unique: str) -> DataFrame:
+    """Share rows out over all tasks, by columns that tell them apart, before each row multiplies into many.
+
+    Adaptive execution would size the tasks by the few narrow rows that go in, and not by what comes out.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *unique)
+
+
+def narrowed_to(lookup: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of a lookup table that some distinct keys need, ready to be joined to rows with a hot key.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. Without
+    the rebalance, the next join would reuse this one's partitioning and leave the hot key to one task.
+    """
+    return lookup.join(keys, on, "left_semi").hint("rebalance")

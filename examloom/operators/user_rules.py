@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from examloom.functions.keys import rule_key
 from examloom.functions.status import awaits_generate
 from examloom.operators.catalog import Catalog
+from examloom.operators.frames import spread
 from examloom.operators.mutations import flag, update_where
 from examloom.schemas import RULE_TEXTS, USER_RULES
-from examloom.session import task_count
 from examloom.states import DONE, HIGH, LOW, PENDING, TO_GENERATE, TO_MATCH, TO_RELEASE
 
 # What a stored rule copies from the catalog.
@@ -62,9 +62,7 @@ def missing_rules(user_rules: DataFrame, users: DataFrame, catalog: Catalog, now
     )
     word_count = max(math.ceil(len(catalog.rules) / _WORD_BITS), 1)
     lacking = (
-        users.withColumn("word", F.expr(f"explode(sequence(0L, {word_count - 1}L))"))
-        # A fixed task count, as adaptive execution would size tasks by the narrow rows before they multiply.
-        .repartition(task_count(users.sparkSession), "user_id", "word")
+        spread(users.withColumn("word", F.expr(f"explode(sequence(0L, {word_count - 1}L))")), "user_id", "word")
         .join(held, ["user_id", "word"], "left")
         .join(catalog.named_rules.select("*", word), "word")
         .where(F.coalesce("held", F.lit(0)).bitwiseAND(bit) == 0)

@@ -7,13 +7,14 @@ by its slot. No Python runs per row, and nothing but the array travels from a pr
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examloom.functions.status import is_true
+from examloom.operators.frames import union_all
 from examloom.rules.validation import check_expressions, lenient
 from examloom.settings import Dialect
 from examloom.sources.small import collect_small, lookup_frame
@@ -110,11 +111,6 @@ def condition_passes(
     return [Conditions(rules.sparkSession, batch, dialect) for batch in batches]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def reject_invalid_rules(rules: DataFrame, passes: Sequence[Conditions]) -> tuple[DataFrame, DataFrame]:
     """Split rules into those that can be decided and those, with a `reason`, whose expression is invalid."""
     checked = union_all(conditions.attach(rules) for conditions in passes).drop("slot")

@@ -13,10 +13,15 @@ SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The repeated texts of rules and items compress a hundredfold, so a file split holds very many rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a hot key's join partition even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rules and items are wide: join them by hash instead of sorting them when the per-user side is small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One cycle generates more classes than the default cache holds, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from examloom.operators.edits import (
     usable_edits,
     with_outcome,
 )
-from examloom.rules.conditions import union_all
+from examloom.operators.frames import union_all
 from examloom.schemas import EDITS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.feeds import Feed
@@ -42,7 +42,7 @@ HOURLY_LOAD = Table(
 
 
 def _land(batch: Batch) -> Outputs:
-    judged = with_outcome(batch.rows, batch.stored(PROFILES))
+    judged = with_outcome(batch.rows, batch.profiles())
     accepted = judged.where(F.col("outcome") == ACCEPTED).withColumn("received_day", utc_date("receivedon"))
     # Rebalancing gives few files per day, and still splits a day that is too large for one task.
     return {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examloom.functions.keys import item_key
 from examloom.operators.counters import add_matches, count_matches, store_readiness
 from examloom.operators.edits import fresh_profiles
+from examloom.operators.frames import spread
 from examloom.rules.conditions import holds
 from examloom.schemas import EDITS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
@@ -34,14 +35,14 @@ ALERTS = Table(
 )
 
 
-def _evaluate_fresh_edits(batch: Batch) -> DataFrame:
-    return batch.catalog.evaluate(fresh_profiles(batch.rows, batch.store[PROFILES]))
+def _evaluate_fresh_edits(batch: Batch, profiles: DataFrame) -> DataFrame:
+    """The join brings a busy user's edits together, so they are spread out again before the real work."""
+    return batch.catalog.evaluate(spread(fresh_profiles(batch.rows, profiles), "edit_id"))
 
 
 def _items_for_edits(batch: Batch) -> DataFrame:
-    recommended = batch.catalog.recommendations(
-        _evaluate_fresh_edits(batch), "edit_id", "user_id", solutions=batch.catalog.named_solutions
-    )
+    catalog, evaluated = batch.catalog, _evaluate_fresh_edits(batch, batch.store[PROFILES])
+    recommended = catalog.recommendations(evaluated, "edit_id", "user_id", solutions=catalog.named_solutions)
     return recommended.withColumn("checkupitem_id", item_key())
 
 
@@ -75,7 +76,7 @@ def stream_catalog_reload(spark: SparkSession, source: str, settings: Settings =
 
 
 def _count(batch: Batch) -> Outputs:
-    counts = count_matches(batch.catalog.matches(_evaluate_fresh_edits(batch), "user_id"))
+    counts = count_matches(batch.catalog.matches(_evaluate_fresh_edits(batch, batch.store[PROFILES]), "user_id"))
     counters = add_matches(batch.stored(RUNNING_COUNTERS, RUNNING_COUNTERS.key), counts)
     return {RUNNING_COUNTERS: Patch(store_readiness(counters), RUNNING_COUNTERS.key)}
 
@@ -95,8 +96,7 @@ def stream_rule_counters(spark: SparkSession, source: str, settings: Settings =
 
 def _raise_alerts(batch: Batch) -> Outputs:
     catalog = batch.catalog
-    stored = catalog.conditions.evaluate(batch.stored(PROFILES), "before")
-    edited = catalog.evaluate(fresh_profiles(batch.rows, stored))
+    edited = _evaluate_fresh_edits(batch, catalog.conditions.evaluate(batch.profiles(), "before"))
     raised = (
         catalog.matches(edited, "user_id", "edit_id", F.col("lastmodifiedon").alias("alerted_at"), "before")
         .where(~holds(outcomes="before"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examloom.operators.catalog import Catalog
+from examloom.operators.frames import narrowed_to
 from examloom.schemas import Table
 from examloom.session import concurrently, session_options, task_count
 from examloom.settings import Settings
@@ -47,6 +48,10 @@ class Batch:
         users = self.rows.select(F.col("user_id").alias(user_column)).distinct()
         return self.store[table].join(users, user_column, "left_semi")
 
+    def profiles(self) -> DataFrame:
+        """The profiles of this batch's users, for joining to its rows, of which one user may have very many."""
+        return narrowed_to(self.store[PROFILES], self.rows.select("user_id").distinct(), "user_id")
+
 
 @dataclass(frozen=True)
 class StreamJob:

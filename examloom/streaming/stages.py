@@ -41,7 +41,7 @@ APPLIED_EDITS = Table("applied_edits", "user_id string, lastmodifiedon timestamp
 def _match(batch: Batch) -> Outputs:
     passes = condition_passes(batch.rows, batch.settings.dialect)
     _, rejected = reject_invalid_rules(batch.rows, passes)
-    evaluated = evaluate_rules(batch.rows, batch.stored(PROFILES), passes)
+    evaluated = evaluate_rules(batch.rows, batch.profiles(), passes)
     return {VERDICTS: evaluated.withColumn("verdict", verdict(F.col("holds"))), RULE_QUARANTINE: rejected}
 
 
@@ -124,7 +124,7 @@ def _cycle(batch: Batch) -> Outputs:
         ITEMS: small_frame(batch.store.spark, [], ITEMS.ddl),
     }
     after = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
-    unusable = with_outcome(batch.rows, batch.stored(PROFILES)).where(F.col("outcome") != ACCEPTED).distinct()
+    unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED).distinct()
     return {
         **{table: Patch(after[table], table.key) for table in (PROFILES, PACKAGES, COUNTERS)},
         **{table: Patch(after[table], "user_id", cleared=users) for table in (USER_RULES, ITEMS)},

@@ -1,7 +1,5 @@
 """The single stages leave all five tables as the row-at-a-time model does."""
 
-from dataclasses import replace
-
 import pytest
 
 from examloom.plans.bootstrap import bootstrap_changed_accounts, bootstrap_packages
