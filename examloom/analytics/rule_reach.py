@@ -30,7 +30,8 @@ def rule_match_rates(spark: SparkSession, source: str, settings: Settings = DEFA
     for number, rule in enumerate(catalog.rules):
         valid = rule.ruleexpression not in conditions.reasons
         described.append((number, rule.guideline_id, rule.risktype, rule.published, valid))
-        tests.append((number, conditions.slot(rule.ruleexpression), slots[rule.guideline_id, other_risk[rule.risktype]]))
+        other_slot = slots[rule.guideline_id, other_risk[rule.risktype]]
+        tests.append((number, conditions.slot(rule.ruleexpression), other_slot))
 
     outcome = F.col("outcome")
     counts = {"match_count": outcome, "unknown_count": outcome.isNull(), "both_count": outcome & holds("other_slot")}

@@ -21,7 +21,8 @@ def explain_rules(rules: DataFrame, profiles: DataFrame, wholes: Conditions, dia
     """The rows of `explain_matches` for the rules whose expression is among `wholes`."""
     spark = rules.sparkSession
     paths = {expression: list(syntax.simple_conditions(expression)) for expression in wholes.valid}
-    pieces = Conditions(spark, [*paths, *(piece for each in paths.values() for path in each for piece in path)], dialect)
+    inner = {piece for each in paths.values() for path in each for piece in path}
+    pieces = Conditions(spark, {*paths, *inner}, dialect)
     fields = sorted({name for expression in paths for name in syntax.profile_columns(expression)})
 
     def describe(path: tuple[str, ...]) -> tuple[str, list[int], list[int]]:

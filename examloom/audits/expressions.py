@@ -24,8 +24,8 @@ def validate_rule_expressions(spark: SparkSession, source: str, settings: Settin
     """
     store = TableStore(spark, source, settings)
     rules = store[USER_RULES]
-    in_catalog = unpivot_risk_rules(store[GUIDELINES]).selectExpr("ruleexpression", "false AS stored", "false AS queued")
-    uses = in_catalog.union(rules.select("ruleexpression", F.lit(True), awaits_match()))
+    uses = unpivot_risk_rules(store[GUIDELINES]).selectExpr("ruleexpression", "false AS stored", "false AS queued")
+    uses = uses.union(rules.select("ruleexpression", F.lit(True), awaits_match()))
     usage = broadcast_if_small(
         uses.where("ruleexpression IS NOT NULL")
         .groupBy("ruleexpression")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examloom.functions.dates import seconds_between, utc_date
 from examloom.functions.status import awaits_generate, awaits_match, in_state, is_changed
+from examloom.operators.queues import list_queues, scan_changed_users
 from examloom.schemas import ITEMS, PACKAGES, PROFILES, USER_RULES
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.store import TableStore
@@ -21,6 +22,13 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
+def work_queues(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List everything that the five stages would take up if they ran now. Needs no shuffle."""
+    store = TableStore(spark, source, settings)
+    rules = store[USER_RULES]
+    return list_queues(scan_changed_users(store[PROFILES]), rules, rules, store[ITEMS], store[COUNTERS])
+
+
 def queue_backlog(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per guideline what waits for Match and for Generate, and how much has waited for over a week.
 

@@ -19,7 +19,9 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
     common.add_argument("--state", dest="state_dir", help="folder of committed versions (default: a new one)")
-    common.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table elsewhere")
+    common.add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a source table kept elsewhere"
+    )
     common.add_argument("--config", help="TOML file of settings; options given here override it")
     common.add_argument("--now", type=datetime.fromisoformat, help="time to stamp rows with (default: the clock)")
     common.add_argument("--mode", help="'production' (default), or anything else to use unpublished guidelines too")

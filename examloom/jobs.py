@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a session, the folder of source tables and optional `Settings`, and returns a DataFrame."""
+"""All jobs by name. Each takes a session, the source folder and optional `Settings`, and returns a DataFrame."""
 
 from examloom.analytics import demand, packages, risk, rule_reach
 from examloom.audits import drift, explanations, expressions, integrity, profile_quality, progress, verdicts
@@ -28,6 +28,7 @@ _ALL = (
     bootstrap.bootstrap_packages,
     bootstrap.bootstrap_changed_accounts,
     cycle.run_cycle,
+    cycle.preview_cycle,
     cycle.resume_cycle_after_stop,
     erasure.erase_closed_accounts,
     profile_updates.merge_profile_edits,
@@ -66,6 +67,7 @@ _ALL = (
     integrity.state_integrity_audit,
     integrity.catalog_integrity_audit,
     profile_quality.profile_quality_report,
+    progress.work_queues,
     progress.queue_backlog,
     progress.empty_package_reasons,
     progress.approx_stage_latency,

@@ -74,6 +74,7 @@ def learn_conditions(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
     is_pair = F.col("slot") != F.col("other_slot")
     place = F.row_number().over(Window.partitionBy("disease_id").orderBy(significance.desc(), is_pair, *pair))
     texts = nested_literal([None, *conditions.valid], "array<string>")
+    expression = F.concat_ws(" and ", F.get(texts, "slot"), F.when(is_pair, F.get(texts, "other_slot")))
     best = (
         sufferers.join(known, "suffered")
         .join(users, pair)
@@ -82,7 +83,7 @@ def learn_conditions(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
         .where(f"{everybody} NOT IN (slot, other_slot) AND matched_sufferers >= {FEWEST_SUFFERERS} AND lift > 1")
         .withColumn("place", place)
         .where("place = 1")
-        .withColumn("expression", F.concat_ws(" and ", F.get(texts, "slot"), F.when(is_pair, F.get(texts, "other_slot"))))
+        .withColumn("expression", expression)
         .withColumn("examguideline_id", F.concat(F.lit("learned_"), "disease_id"))
     )
     return LEARNED_RULES.conform(best)

@@ -30,7 +30,10 @@ def measured_adults(profiles: DataFrame) -> DataFrame:
     """The adults with plausible measures, with age, body mass index and number of diseases."""
     plausible = is_plausible("age") & is_plausible("height") & is_plausible("weight")
     return profiles.where(plausible & (F.col("age") >= ADULT_AGE)).select(
-        "user_id", "age", body_mass_index().alias("bmi"), F.size(list_entries("suffereddiseases")).alias("disease_count")
+        "user_id",
+        "age",
+        body_mass_index().alias("bmi"),
+        F.size(list_entries("suffereddiseases")).alias("disease_count"),
     )
 
 

@@ -29,7 +29,8 @@ def weight_predictors() -> Column:
     predictors = [sex_group() == group for group in SEX_SPELLINGS]
     for measure, bends in BENDS.items():
         known = is_true(is_plausible(measure))
-        predictors += [known, *(F.when(known & (F.col(measure) > at), F.col(measure) - at).otherwise(0) for at in bends)]
+        value = F.when(known, F.col(measure))
+        predictors += [known, *(F.greatest(value - bend, F.lit(0)) for bend in bends)]
     return array_to_vector(F.array(*(predictor.cast("double") for predictor in predictors)))
 
 
@@ -51,5 +52,5 @@ def impute_weight(spark: SparkSession, source: str, settings: Settings = DEFAULT
         regression = LinearRegression(labelCol="weight", regParam=RIDGE, solver="normal")
         estimated = regression.fit(training).transform(wanted)
     least, most = (F.lit(float(bound)) for bound in PLAUSIBLE_RANGES["weight"])
-    bounded = F.greatest(least, F.least(most, "prediction"))
-    return estimated.select("user_id", "role", F.col("weight").alias("stored_weight"), bounded.alias("estimated_weight"))
+    bounded = F.greatest(least, F.least(most, "prediction")).alias("estimated_weight")
+    return estimated.select("user_id", "role", F.col("weight").alias("stored_weight"), bounded)

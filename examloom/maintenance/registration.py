@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from examloom.schemas import ACCOUNTS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
-from examloom.sources.store import TableStore
+from examloom.sources.store import Append, TableStore
 
 INSERTED, MALFORMED, BAD_VALUE = "inserted", "malformed", "bad_value"
 
@@ -72,11 +72,13 @@ def register_profiles(spark: SparkSession, source: str, settings: Settings = DEF
     picks them up. Returns each such account with its `outcome` and, if 'inserted', its new values.
     """
     store = TableStore(spark, source, settings)
-    update, profiles = store.begin("register_profiles", settings), store[PROFILES]
-    newcomers = store[ACCOUNTS].join(profiles.select("user_id"), "user_id", "left_anti")
+    update = store.begin("register_profiles", settings)
+    newcomers = store[ACCOUNTS].join(store[PROFILES].select("user_id"), "user_id", "left_anti")
     forms = update.write(CHECKED_FORMS, check_forms(newcomers))
     rejected = forms.where(F.col("outcome") != INSERTED)
     created = PROFILES.with_defaults(forms.where(F.col("outcome") == INSERTED))
-    update.commit({PROFILES: profiles.unionByName(created), CHECKED_FORMS: forms, QUARANTINED_FORMS: rejected})
-    shown = created.select("user_id", F.lit(INSERTED).alias("outcome"), *FORM_FIELDS, "lastmodifiedon", "lastevaluatedon")
+    update.commit({PROFILES: Append(created), CHECKED_FORMS: forms, QUARANTINED_FORMS: rejected})
+    shown = created.select(
+        "user_id", F.lit(INSERTED).alias("outcome"), *FORM_FIELDS, "lastmodifiedon", "lastevaluatedon"
+    )
     return shown.unionByName(rejected.select("user_id", "outcome"), allowMissingColumns=True)

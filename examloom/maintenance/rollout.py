@@ -47,17 +47,16 @@ def backfill_missing_rules(spark: SparkSession, source: str, settings: Settings
     Rules with an invalid expression are added as pending. Returns the added rules and their states.
     """
     store, settings = TableStore(spark, source, settings), settings.pinned()
-    catalog, stored = Catalog(store, settings), store[USER_RULES]
+    catalog = Catalog(store, settings)
     catalog.warn_of_invalid()
     users = catalog.evaluate(store[PROFILES]).select("user_id", "outcomes")
-    added = catalog.conditions.attach(missing_rules(stored, users, catalog, settings.now))
+    added = catalog.conditions.attach(missing_rules(store[USER_RULES], users, catalog, settings.now))
     added = USER_RULES.conform(apply_match_verdicts(added, F.when(F.col("reason").isNull(), verdict(holds()))))
 
     update = store.begin("backfill_missing_rules", settings)
-    rules = stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
-    written = update.write(USER_RULES, rules)
-    update.commit({USER_RULES: written})
-    return written.where("added").select("rule_id", "user_id", "guideline_id", "risktype", "status", "sysflag")
+    written = update.write(USER_RULES, added)
+    update.commit({USER_RULES: Append(written)})
+    return written.select("rule_id", "user_id", "guideline_id", "risktype", "status", "sysflag")
 
 
 def retire_withdrawn_rules(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,5 +76,6 @@ def retire_withdrawn_rules(spark: SparkSession, source: str, settings: Settings
     item_fate = F.when(is_unselected(), "items_deleted").otherwise("items_kept")
     fates = rules.where("NOT published").select("user_id", "guideline_id", F.lit("rules_deleted").alias("fate"))
     fates = fates.unionByName(items.where(retired).select("user_id", "guideline_id", item_fate.alias("fate")))
-    counts = (F.count_if(F.col("fate") == fate).alias(fate) for fate in ("rules_deleted", "items_deleted", "items_kept"))
-    return fates.groupBy("user_id", "guideline_id").agg(*counts)
+    return fates.groupBy("user_id", "guideline_id").agg(
+        *(F.count_if(F.col("fate") == fate).alias(fate) for fate in ("rules_deleted", "items_deleted", "items_kept"))
+    )

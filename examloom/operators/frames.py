@@ -21,10 +21,10 @@ def spread(rows: DataFrame, *unique: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *unique)
 
 
-def narrowed_to(lookup: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows of a lookup table that some distinct keys need, ready to be joined to rows with a hot key.
+def for_skewed_join(lookup: DataFrame) -> DataFrame:
+    """Ready the result of a join by user for another join by user, with rows among which one user may be hot.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. Without
-    the rebalance, the next join would reuse this one's partitioning and leave the hot key to one task.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Without the rebalance,
+    the second join would reuse the first one's partitioning and leave the hot user to one task.
     """
-    return lookup.join(keys, on, "left_semi").hint("rebalance")
+    return lookup.hint("rebalance")

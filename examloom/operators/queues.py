@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examloom.functions.status import in_state, is_changed, is_unselected, package_readiness
+from examloom.operators.frames import union_all
 from examloom.states import MATCH, PENDING, SELECTED, TO_GENERATE, TO_MATCH
 
 
@@ -32,3 +33,23 @@ def scan_package_progress(counters: DataFrame) -> DataFrame:
     return counters.select(
         "checkuppackage_id", F.col("checkuppackage_id").alias("user_id"), package_readiness().alias("readiness")
     )
+
+
+def list_queues(
+    changed: DataFrame, to_match: DataFrame, to_generate: DataFrame, items: DataFrame, counters: DataFrame
+) -> DataFrame:
+    """All five queues in one table, each entry with its row's key, its user and one detail that its stage needs.
+
+    Apart from the `changed` users, the inputs may hold rows that aren't queued.
+    """
+    queues = {
+        "prepare": (changed, "user_id", "string(NULL)"),
+        "match": (scan_pending_rules(to_match), "rule_id", "ruleexpression"),
+        "generate": (scan_matched_rules(to_generate), "rule_id", "description"),
+        "clean": (scan_unselected_items(items), "checkupitem_id", "name"),
+        "release": (scan_package_progress(counters), "checkuppackage_id", "readiness"),
+    }
+    return union_all(
+        rows.selectExpr(f"'{queue}' AS queue", f"{key} AS entry_id", "user_id", f"{detail} AS detail")
+        for queue, (rows, key, detail) in queues.items()
+    )

@@ -23,6 +23,13 @@ from examloom.settings import Dialect
 
 CASE_BLIND_COLLATION = "UTF8_LCASE"
 
+# In a rule, division by zero and failed conversions give null, names match in any case, and times are in UTC.
+RULE_OPTIONS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.caseSensitive": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _ARITHMETIC_FOLLOWS = re.compile(r"[\s)]*[-+*]")
 
@@ -38,11 +45,11 @@ _checked: WeakKeyDictionary[SparkContext, dict[tuple[str, Dialect], Checked]] =
 
 
 def lenient(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let expressions bound in this block give null for division by zero and failed conversions.
+    """Bind expressions under `RULE_OPTIONS`.
 
-    Spark fixes an expression's ANSI mode when it resolves it, so the rest of the job keeps the session's mode.
+    Spark fixes these in an expression when it resolves it, so the rest of the job keeps the session's own.
     """
-    return session_options(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "false"})
+    return session_options(spark, RULE_OPTIONS)
 
 
 def check_expressions(spark: SparkSession, expressions: Collection[str], dialect: Dialect) -> dict[str, Checked]:

@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
 from pathlib import Path
@@ -128,7 +128,7 @@ class Settings:
 
 DEFAULTS = Settings()
 
-_SECTIONS = {"queries": StageQueries, "database": DatabaseSettings, "stream": StreamSettings, "history": HistorySettings}
+_SECTIONS = {option.name: option.type for option in fields(Settings) if is_dataclass(option.type)}
 
 
 def load_settings(path: str | Path, base: Settings = DEFAULTS) -> Settings:

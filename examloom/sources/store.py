@@ -11,7 +11,7 @@ folder, which is never written to.
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from uuid import uuid4
@@ -58,11 +58,21 @@ class Patch:
     cleared: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class Append:
+    """New rows for a table, whose stored files stay as they are."""
+
+    rows: DataFrame
+
+
+Change = DataFrame | Append | Patch
+
+
 @dataclass(frozen=True)
 class Stored:
-    """Where a table lies: a base, if it isn't empty, and the paths of each later patch's rows and keys."""
+    """Where a table lies: the paths of its base, and those of each later patch's rows and keys."""
 
-    base: str | None = None
+    base: list[str] = field(default_factory=list)
     key: str | None = None
     patches: list[tuple[str, str]] = field(default_factory=list)
 
@@ -78,6 +88,10 @@ class Commit:
     progress: dict[str, int] = field(default_factory=dict)
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class TableStore(Mapping[Table, DataFrame]):
     """The tables as of the newest commit, by their declaration: `store[PROFILES]`."""
 
@@ -97,12 +111,14 @@ class TableStore(Mapping[Table, DataFrame]):
         return len(SOURCE_TABLES)
 
     def __getitem__(self, table: Table) -> DataFrame:
-        stored = self.locate(table)
-        base = self._read(table, stored.base) if stored.base else small_frame(self.spark, [], table.ddl)
-        if not stored.patches:
-            return base
-        patch = self.merged_patches(table)
-        return table.conform(base.join(patch.cleared, patch.key, "left_anti").unionByName(patch.rows))
+        return self._assemble(table, _whole)
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A table's rows with some values in the columns of `keys`.
+
+        They are picked before patches are applied, so while the keys are few the table is scanned but not shuffled.
+        """
+        return self._assemble(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
     def refresh(self) -> None:
         """Move on to the newest commit. DataFrames read before keep showing their own version."""
@@ -113,9 +129,9 @@ class TableStore(Mapping[Table, DataFrame]):
 
     def locate(self, table: Table) -> Stored:
         """The paths that make up a table now."""
-        return self.head.tables.get(table.name) or Stored(base=self._sources.get(table))
+        return self.head.tables.get(table.name) or Stored([self._sources[table]] if table in self._sources else [])
 
-    def merged_patches(self, table: Table) -> Patch:
+    def merged_patches(self, table: Table, pick: Callable[[DataFrame], DataFrame] = _whole) -> Patch:
         """A table's patches as one, in which the latest patch that names a key decides its rows."""
         stored = self.locate(table)
         keys_only = replace(table, ddl=f"{stored.key} {table.types[stored.key]}")
@@ -125,7 +141,7 @@ class TableStore(Mapping[Table, DataFrame]):
             keys.append(self._read(keys_only, keys_path).withColumn("patch", F.lit(number)))
         cleared = reduce(DataFrame.union, keys)
         latest = cleared.groupBy(stored.key).agg(F.max("patch").alias("patch"))
-        current = reduce(DataFrame.union, rows).join(latest, [stored.key, "patch"], "left_semi")
+        current = pick(reduce(DataFrame.union, rows)).join(latest, [stored.key, "patch"], "left_semi")
         return Patch(table.conform(current), stored.key, cleared.select(stored.key))
 
     def begin(self, job: str, settings: Settings) -> "Update":
@@ -134,14 +150,14 @@ class TableStore(Mapping[Table, DataFrame]):
         run = hashlib.sha256(repr((job, replace(settings, state_dir=None), inputs)).encode()).hexdigest()[:16]
         return Update(self, job, run)
 
-    def commit(self, job: str, settings: Settings, changes: Mapping[Table, DataFrame | Patch]) -> None:
+    def commit(self, job: str, settings: Settings, changes: Mapping[Table, Change]) -> None:
         """Write changed tables and make them the current ones, all or none."""
         self.begin(job, settings).commit(changes)
 
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and abandoned attempts, for a retention job to delete."""
         stored = self.head.tables.values()
-        paths = [table.base for table in stored if table.base]
+        paths = [path for table in stored for path in table.base]
         paths += [path for table in stored for patch in table.patches for path in patch]
         current = {path.rpartition("/")[2] for path in paths}
         return [
@@ -150,8 +166,16 @@ class TableStore(Mapping[Table, DataFrame]):
             if folder.name not in current and int(folder.parent.name.partition("-")[0]) <= self.head.version
         ]
 
-    def _read(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.load(path, table.format, table.ddl, **FORMAT_OPTIONS[table.format])
+    def _assemble(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = self.locate(table)
+        base = pick(self._read(table, *stored.base)) if stored.base else small_frame(self.spark, [], table.ddl)
+        if not stored.patches:
+            return base
+        patch = self.merged_patches(table, pick)
+        return table.conform(base.join(patch.cleared, patch.key, "left_anti").unionByName(patch.rows))
+
+    def _read(self, table: Table, *paths: str) -> DataFrame:
+        return self.spark.read.load(list(paths), table.format, table.ddl, **FORMAT_OPTIONS[table.format])
 
 
 class Update:
@@ -173,15 +197,15 @@ class Update:
         return self._store.head.run == self._next.run
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write one table ahead of the commit and read it back, with any working columns that it carries."""
+        """Write one table's rows ahead of the commit, which then adopts them, and read them back.
+
+        They may carry working columns for the rest of the job; readers of the table see only its declared ones.
+        """
         path = self._save(table.name, table.format, rows)
         return self._store.spark.read.load(path, table.format, rows.schema, **FORMAT_OPTIONS[table.format])
 
     def commit(
-        self,
-        changes: Mapping[Table, DataFrame | Patch],
-        emptied: Iterable[Table] = (),
-        progress: Mapping[str, int] | None = None,
+        self, changes: Mapping[Table, Change], emptied: Iterable[Table] = (), progress: Mapping[str, int] | None = None
     ) -> None:
         """Write the tables that aren't written yet, then publish all of them together with `progress`."""
         writes = [partial(self._apply, table, change) for table, change in changes.items()]
@@ -197,22 +221,31 @@ class Update:
             raise ConcurrentCommit(f"version {commit.version} of {self._store.root} already exists") from error
         self._store.head = commit
 
-    def _apply(self, table: Table, change: DataFrame | Patch) -> Stored:
-        if not isinstance(change, Patch):
-            return Stored(base=self._save(table.name, table.format, table.conform(change)))
+    def _apply(self, table: Table, change: Change) -> Stored:
+        if isinstance(change, DataFrame):
+            return Stored([self._save(table.name, table.format, table.conform(change))])
         stored = self._store.locate(table)
         if stored == Stored():
             return self._apply(table, change.rows)
-        if len(stored.patches) >= MAX_PATCHES or stored.key not in (None, change.key):
-            stored = self._compact(table, stored, change.key)
+        if stored.patches and (isinstance(change, Append) or change.key != stored.key):
+            stored = self._fold(table)
+        if isinstance(change, Append):
+            return Stored(stored.base + self._apply(table, change.rows).base)
+        if len(stored.patches) >= MAX_PATCHES:
+            stored = self._compact(table, stored)
         return Stored(stored.base, change.key, [*stored.patches, self._save_patch(table.name, table, change)])
 
-    def _compact(self, table: Table, stored: Stored, next_key: str) -> Stored:
-        spark, name = self._store.spark, f"{table.name}.compacted"
-        patch_bytes = sum(SharedPath(spark, rows_path).size() for rows_path, _ in stored.patches)
-        if stored.key == next_key and patch_bytes < FOLD_SHARE * SharedPath(spark, stored.base).size():
-            return replace(stored, patches=[self._save_patch(name, table, self._store.merged_patches(table))])
-        return Stored(base=self._save(name, table.format, self._store[table]))
+    def _compact(self, table: Table, stored: Stored) -> Stored:
+        if self._size(rows_path for rows_path, _ in stored.patches) >= FOLD_SHARE * self._size(stored.base):
+            return self._fold(table)
+        merged = self._store.merged_patches(table)
+        return replace(stored, patches=[self._save_patch(f"{table.name}.merged", table, merged)])
+
+    def _fold(self, table: Table) -> Stored:
+        return Stored([self._save(f"{table.name}.folded", table.format, self._store[table])])
+
+    def _size(self, paths: Iterable[str]) -> int:
+        return sum(SharedPath(self._store.spark, path).size() for path in paths)
 
     def _save_patch(self, name: str, table: Table, patch: Patch) -> tuple[str, str]:
         rows_path = self._save(name, table.format, table.conform(patch.rows))

@@ -135,13 +135,15 @@ def stream_edit_sessions(spark: SparkSession, source: str, settings: Settings =
     return store[EDIT_SESSIONS]
 
 
-def hourly_load(edits: DataFrame) -> DataFrame:
+def hourly_load(edits: DataFrame, settings: Settings) -> DataFrame:
     """Exact counts per hour of arrival. Streams can't count distinct values, so each count has its own branch."""
     late = seconds_between("lastmodifiedon", "receivedon") > LATE_AFTER_SECONDS
     rows = edits.select(utc_hour("receivedon").alias("hour_start"), "edit_id", "user_id", late.alias("late"))
+    if settings.stream.redelivery_window:
+        rows = rows.withWatermark("hour_start", settings.stream.redelivery_window)
     branches = {
         "delivery_count": rows,
-        "edit_count": rows.dropDuplicates(["edit_id"]),
+        "edit_count": rows.dropDuplicates(["hour_start", "edit_id"]),
         "user_count": rows.where("user_id IS NOT NULL").dropDuplicates(["hour_start", "user_id"]),
     }
     marks = union_all(kept.select("hour_start", "late", F.lit(name).alias("adds")) for name, kept in branches.items())
@@ -150,12 +152,11 @@ def hourly_load(edits: DataFrame) -> DataFrame:
     return marks.groupBy("hour_start").agg(*counts, late_count)
 
 
-MEASURE_LOAD = StreamJob(
-    "edit_load",
-    EDITS,
-    step=lambda batch: {HOURLY_LOAD: Patch(batch.rows, "hour_start")},
-    upstream=lambda edits, _: hourly_load(edits),
-)
+def _update_hours(batch: Batch) -> Outputs:
+    return {HOURLY_LOAD: Patch(batch.rows, "hour_start")}
+
+
+MEASURE_LOAD = StreamJob("edit_load", EDITS, _update_hours, upstream=hourly_load)
 
 
 def stream_edit_load(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examloom.operators.catalog import Catalog
-from examloom.operators.frames import narrowed_to
-from examloom.schemas import Table
+from examloom.operators.frames import for_skewed_join
+from examloom.schemas import PROFILES, Table
 from examloom.session import concurrently, session_options, task_count
 from examloom.settings import Settings
 from examloom.sources.feeds import Feed
@@ -44,13 +44,12 @@ class Batch:
     settings: Settings
 
     def stored(self, table: Table, user_column: str = "user_id") -> DataFrame:
-        """The stored rows of this batch's users. While the batch is small, the table is scanned but not shuffled."""
-        users = self.rows.select(F.col("user_id").alias(user_column)).distinct()
-        return self.store[table].join(users, user_column, "left_semi")
+        """The stored rows of this batch's users."""
+        return self.store.lookup(table, self.rows.select(F.col("user_id").alias(user_column)).distinct())
 
     def profiles(self) -> DataFrame:
         """The profiles of this batch's users, for joining to its rows, of which one user may have very many."""
-        return narrowed_to(self.store[PROFILES], self.rows.select("user_id").distinct(), "user_id")
+        return for_skewed_join(self.stored(PROFILES))
 
 
 @dataclass(frozen=True)
@@ -104,6 +103,7 @@ class StreamJob:
 
     @scratch_scope()
     def _process(self, store: TableStore, catalog: Catalog, settings: Settings, rows: DataFrame, batch_id: int) -> None:
+        self._check_checkpoint(store)
         # Writing the batch out runs its stateful operators once and in full, also when it is then skipped. It
         # comes back in the job's own session, with a known size and with adaptive execution against skew.
         rows = materialize(rows, store.spark)
@@ -119,6 +119,15 @@ class StreamJob:
         if patches := {target: patch for target, patch in outputs.items() if target not in feeds}:
             update.commit(patches, progress={self.name: batch_id})
 
+    def _check_checkpoint(self, store: TableStore) -> None:
+        """Batch numbers tell what is done only while a state folder stays with one checkpoint."""
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        claim = store.root / f"streams/{self.name}"
+        if not claim.exists():
+            claim.create_text(query_id)
+        elif claim.read_text() != query_id:
+            raise ValueError(f"{store.root} was written by the stream {self.name} under another checkpoint")
+
 
 class Replay:
     """Hands a stored table to a streaming job as several deliveries of files, to fill or rebuild its outputs."""

@@ -64,15 +64,15 @@ def _generate(batch: Batch) -> Outputs:
     key, from_rule = ITEMS.key, ("subgroup", *RULE_TEXTS)
     rule_solutions = join_rule_solutions(batch.rows, batch.catalog.named_solutions)
     arriving = materialize(project_items(rule_solutions, batch.settings.now, "rule_id", "arrivals"))
-    earlier = batch.store[ITEM_ARRIVALS].join(arriving.select(key), key, "left_semi")
+    earlier = batch.store.lookup(ITEM_ARRIVALS, arriving.select(key))
     earlier = earlier.select(key, F.struct("arrivals", "inserted", "rule_id").alias("earlier"))
     offered = arriving.select(key, "rule_id", "arrivals", F.struct(*from_rule).alias("offered"))
-    repeated = materialize(batch.store[ITEMS].join(offered, key))
+    repeated = materialize(batch.store.lookup(ITEMS, arriving.select(key)))
 
     # An item that this stream made takes the texts of its first rule by id, in whichever batch that arrives.
     takes_over = F.expr("earlier.inserted AND rule_id < earlier.rule_id")
     texts = {name: F.col(f"offered.{name}") for name in from_rule}
-    raised = raise_revisions(update_where(repeated.join(earlier, key, "left"), takes_over, **texts))
+    raised = raise_revisions(update_where(repeated.join(offered, key).join(earlier, key, "left"), takes_over, **texts))
     arriving = flag(arriving, repeated.select(key), key, "was_stored")
     tally = arriving.join(earlier, key, "left").selectExpr(
         key,
@@ -94,8 +94,8 @@ def stream_generate_items(spark: SparkSession, source: str, settings: Settings =
     """
     store = TableStore(spark, source, settings)
     GENERATE.run(store, settings)
-    items = store[ITEMS].select(ITEMS.key, "user_id", "solution_id", "name", "frequency", "status", "sysflag", "revision")
-    return items.join(store[ITEM_ARRIVALS].drop("rule_id"), ITEMS.key)
+    shown = (ITEMS.key, "user_id", "solution_id", "name", "frequency", "status", "sysflag", "revision")
+    return store[ITEMS].select(*shown).join(store[ITEM_ARRIVALS].drop("rule_id"), ITEMS.key)
 
 
 def _due_profiles(batch: Batch) -> DataFrame:
@@ -105,8 +105,9 @@ def _due_profiles(batch: Batch) -> DataFrame:
     about device clocks. From then on an edit only has to beat the one applied before.
     """
     applied = batch.stored(APPLIED_EDITS).select("user_id", F.struct(*EDIT_ORDER).alias("applied"))
-    edited = edited_profiles(newest_edits(batch.rows), batch.store[PROFILES]).join(applied, "user_id", "left")
+    edited = edited_profiles(newest_edits(batch.rows), batch.stored(PROFILES)).join(applied, "user_id", "left")
     due = edited.where(F.coalesce(F.struct(*EDIT_ORDER) > F.col("applied"), "fresh"))
+    # Prepare then sees them all as changed, and replaces this stamp.
     return due.withColumn("lastevaluatedon", F.col("lastmodifiedon") - timedelta(seconds=1))
 
 
@@ -114,13 +115,11 @@ def _cycle(batch: Batch) -> Outputs:
     due = materialize(_due_profiles(batch))
     users = due.select("user_id")
     theirs = {
-        table: batch.store[table].join(users.toDF(column), column, "left_semi")
-        for table, column in ((USER_RULES, "user_id"), (PACKAGES, PACKAGES.key), (COUNTERS, COUNTERS.key))
-    }
-    # Their items would all be purged, so they aren't even read. Their rules are read more than once.
-    theirs |= {
         PROFILES: PROFILES.conform(due),
-        USER_RULES: materialize(theirs[USER_RULES]),
+        USER_RULES: materialize(batch.store.lookup(USER_RULES, users)),
+        PACKAGES: batch.store.lookup(PACKAGES, users.toDF(PACKAGES.key)),
+        COUNTERS: batch.store.lookup(COUNTERS, users.toDF(COUNTERS.key)),
+        # Their items would all be purged, so they aren't even read.
         ITEMS: small_frame(batch.store.spark, [], ITEMS.ddl),
     }
     after = cycle_within(batch.update, theirs, batch.catalog, batch.settings)

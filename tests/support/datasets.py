@@ -11,13 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from examloom.schemas import CATALOG_TABLES, SOURCE_TABLES
-from examloom.states import PUBLISHED, SELECTED
+from examloom.states import PUBLISHED, SELECTED, STAGE_STAMPS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
 # Apart from each table's key, these columns are never null.
 REQUIRED = {
-    "profiles": {f"last{event}on" for event in ("modified", "prepared", "matched", "generated", "released", "evaluated")},
+    "profiles": {"lastmodifiedon", "lastevaluatedon", *STAGE_STAMPS.values()},
     "user_rules": {"user_id", "guideline_id", "createdon", "modifiedon"},
     "rule_counters": {"matchedrules", "generatedrules", "status"},
     "profile_edits": {"receivedon"},
@@ -65,7 +65,7 @@ class Dataset:
 
 
 def awkward(rows):
-    """Make ordinary tables as awkward as they may be: nulls, odd values, repeats and one user with a third of the rows."""
+    """Make tables as awkward as they may be: nulls, odd values, repeats and one user with a third of the rows."""
     chance = random.Random(7)
     rows["profile_edits"] = list({edit["edit_id"]: edit for edit in rows["profile_edits"]}.values())
     changed, settled = (
@@ -73,12 +73,14 @@ def awkward(rows):
         for wanted in (True, False)
     )
     busy = min(rows["profiles"], key=lambda p: max(p["lastmodifiedon"], p["lastevaluatedon"]))["user_id"]
+    birthdays = ["2000-02-01", "20000202", "2000-02/01", "1999-02-29", "1899-12-31", "2024/02/02"]
+    frequencies = ["every 0 years", "every 1000 months", "every 2 month", "every 1 year\n"]
     odd_values = {
         ("profiles", "age"): (0.15, [0, -3, 1, 120, 121, 2**31 - 1]),
         # Rules square the height, and the model has no answer for arithmetic beyond 64 bits.
         ("profiles", "height"): (0.1, [0, 2**28, 170]),
         ("profiles", "weight"): (0.1, [2**31 - 1, 65, -1]),
-        ("profiles", "birthday"): (0.3, ["2000-02-01", "20000202", "2000-02/01", "1999-02-29", "1899-12-31", "2024/02/02"]),
+        ("profiles", "birthday"): (0.3, birthdays),
         ("profiles", "tags"): (0.1, [" Smoker ，smoker,,", "SMOKER", ",", "it's", "a\nb"]),
         ("profiles", "lastmodifiedon"): (0.03, [january(31) + timedelta(days=9)]),
         ("user_rules", "user_id"): (0.33, [changed, changed, settled]),
@@ -86,7 +88,7 @@ def awkward(rows):
         ("user_rules", "risktype"): (0.02, ["High", "medium"]),
         ("checkup_items", "user_id"): (0.33, [settled, settled, settled, "", f"{changed} "]),
         ("checkup_items", "status"): (0.03, [f"{SELECTED} ", ""]),
-        ("checkup_items", "frequency"): (0.1, ["every 0 years", "every 1000 months", "every 2 month", "every 1 year\n"]),
+        ("checkup_items", "frequency"): (0.1, frequencies),
         ("checkup_items", "disease_name"): (0.05, ["", 'a "quoted"\\ name\r\n']),
         ("profile_edits", "user_id"): (0.33, [busy]),
         ("profile_edits", "lastmodifiedon"): (0.2, [january(15), january(15) + timedelta(seconds=600, microseconds=1)]),

@@ -175,7 +175,8 @@ class Model:
         }
 
     def queued(self, sysflag, status):
-        return [rule for _, rule in sorted(self.rules.items()) if (rule["sysflag"], rule["status"]) == (sysflag, status)]
+        by_id = map(self.rules.get, sorted(self.rules))
+        return [rule for rule in by_id if (rule["sysflag"], rule["status"]) == (sysflag, status)]
 
     def prepare(self, now=NOW, everything=False, refresh=False):
         changed = {user for user, profile in self.profiles.items() if is_changed(profile)}

@@ -41,7 +41,8 @@ def scenario(**replaced):
 
 
 def edit(edit_id, user_id, lastmodifiedon, **fields):
-    return {"edit_id": edit_id, "user_id": user_id, "receivedon": january(30), "lastmodifiedon": lastmodifiedon, **fields}
+    times = {"receivedon": january(30), "lastmodifiedon": lastmodifiedon}
+    return {"edit_id": edit_id, "user_id": user_id, **times, **fields}
 
 
 def rule(rule_id, user_id, ruleexpression="1=1", **fields):

@@ -53,7 +53,7 @@ def test_overlap(spark, data):
 
 def test_draft_reach(spark, data):
     def users_per_rule(per_profile):
-        return Counter(key for _, rows in per_profile for key in {(row["guideline_id"], row["risktype"]) for row in rows})
+        return Counter(key for _, rows in per_profile for key in set(values(rows, "guideline_id", "risktype")))
 
     model, total = Model(data), max(len(data["profiles"]), 1)
     matched, served = users_per_rule(model.matches(None, True)), users_per_rule(model.recommendations(None, True))
@@ -122,7 +122,9 @@ def test_minimal_cover(spark, data):
         if None not in (item["user_id"], item["name"]) and item["disease_name"]:
             covers[item["user_id"]][item["name"]].add(item["disease_name"])
     expected = [
-        (user, position, *choice) for user, sets in covers.items() for position, choice in enumerate(greedy_cover(sets), 1)
+        (user, position, *choice)
+        for user, sets in covers.items()
+        for position, choice in enumerate(greedy_cover(sets), 1)
     ]
     assert_returns(minimal_exam_cover(spark, data.path), expected)
 
@@ -146,8 +148,9 @@ def test_exam_reach_is_within_five_percent(spark, data):
     for item in data["checkup_items"]:
         disease, name = item["disease_name"] or "unknown", item["name"]
         if None not in (item["user_id"], name):
-            for key in (("pair", disease, name), ("exam", "all", name), ("disease", disease, "all"), ("total", "all", "all")):
-                users[key].append(item["user_id"])
+            cells = product((disease, "all"), (name, "all"))
+            for level, cell in zip(("pair", "disease", "exam", "total"), cells, strict=True):
+                users[level, *cell].append(item["user_id"])
     for row in rows_of(approx_exam_reach(spark, data.path)):
         holders = users.pop(tuple(pick(row, "level", "disease_name", "name").values()))
         assert row["item_count"] == len(holders)

@@ -7,8 +7,10 @@ from itertools import pairwise
 from examloom.audits.drift import recommendation_drift
 from examloom.audits.explanations import explain_matches
 from examloom.audits.expressions import or_leak_audit, validate_rule_expressions
-from examloom.audits.progress import approx_stage_latency
+from examloom.audits.progress import approx_stage_latency, work_queues
 from examloom.audits.verdicts import guideline_edit_impact, stale_verdicts
+from examloom.definitions import sql_definition
+from examloom.exchange.relational import database_read_queues
 from examloom.plans.match import REJECTED_RULES
 from examloom.sources.store import TableStore
 from examloom.states import NEVER_EDITED, SELECTED
@@ -35,6 +37,10 @@ def test_validation(spark, data, settings):
     assert TableStore(spark, data.path, settings)[REJECTED_RULES].count() == blocked
 
 
+def test_the_files_hold_the_same_queues_as_a_database(spark, data):
+    assert_same_rows(work_queues(spark, data.path), data.sql(sql_definition(database_read_queues)))
+
+
 def test_or_leaks(spark, data):
     def is_outermost(word):
         before = word.string[: word.start()]
@@ -101,8 +107,8 @@ def test_drift(spark, data):
         held = {item["solution_id"] for item in by_user[user]} - {None}
         selected = {item["solution_id"] for item in by_user[user] if item["status"] == SELECTED}
         for solution in wanted ^ held:
-            drift = "missing" if solution in wanted else "obsolete"
-            expected.append({"user_id": user, "solution_id": solution, "drift": drift, "selected": solution in selected})
+            finding = {"drift": "missing" if solution in wanted else "obsolete", "selected": solution in selected}
+            expected.append({"user_id": user, "solution_id": solution, **finding})
     assert_same_rows(recommendation_drift(spark, data.path), expected)
 
 
@@ -115,7 +121,8 @@ def test_explanations_name_only_the_conditions_that_count(spark, build):
         "r5": ("u4", "age is null"),
     }
     data = build(**scenario(user_rules=[rule(name, *case, status="done") for name, case in cases.items()]))
-    assert values(explain_matches(spark, data.path), "rule_id", "position", "outcome", "condition", "profile_values") == [
+    explained = explain_matches(spark, data.path)
+    assert values(explained, "rule_id", "position", "outcome", "condition", "profile_values") == [
         ("r1", 1, "explained", "tags like '%smoker%'", "tags = smoker"),
         ("r1", 2, "explained", "weight < height", "weight = 65; height = 170"),
         ("r2", 1, "no_longer_matches", None, None),

@@ -31,7 +31,8 @@ def test_options_override_the_settings_file(tmp_path):
     (tmp_path / "job.toml").write_text(CONFIG)
     argv = f"run_cycle --source in --config {tmp_path}/job.toml --mode production --feed edits --table profiles people"
     settings = settings_from(build_parser().parse_args(argv.split()))
-    assert (settings.mode, settings.dialect, settings.now) == ("production", Dialect.MYSQL, datetime(2025, 3, 1, tzinfo=UTC))
+    assert (settings.mode, settings.dialect) == ("production", Dialect.MYSQL)
+    assert settings.now == datetime(2025, 3, 1, tzinfo=UTC)
     assert (settings.stream.feed_dir, settings.stream.redelivery_window) == ("edits", "3 days")
     assert settings.locations == {"profiles": "people"}
     assert "made-up" not in repr(settings)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, compress
 from statistics import fmean
 
 import numpy as np
@@ -39,7 +39,8 @@ def is_held_out(row):
 def test_duplicate_profiles(spark, data):
     holders = defaultdict(list)
     for profile in data["profiles"]:
-        email, phone = (profile["email"] or "").strip(" ").lower(), "".join(c for c in profile["phone"] or "" if "0" <= c <= "9")
+        email = (profile["email"] or "").strip(" ").lower()
+        phone = "".join(digit for digit in profile["phone"] or "" if "0" <= digit <= "9")
         for contact in enumerate((email, phone, profile["openid"])):
             holders[contact].append(profile["user_id"])
     groups = {profile["user_id"]: {profile["user_id"]} for profile in data["profiles"]}
@@ -122,7 +123,9 @@ def test_segments_are_stable_and_nearly_as_tight_as_the_best_of_many_starts(spar
     assert distances(segments)[np.arange(len(rows)), segments].sum() <= 1.1 * min(map(restart, range(30)))
 
 
-@pytest.mark.parametrize(("ages", "used"), [([], 0), ([30, 30], 1), ([20, 30, 30], 2), ([20] * 99 + [21, 22, 23, 90], 5)])
+@pytest.mark.parametrize(
+    ("ages", "used"), [([], 0), ([30, 30], 1), ([20, 30, 30], 2), ([20] * 99 + [21, 22, 23, 90], 5)]
+)
 def test_few_distinct_points_get_a_segment_each(spark, build, ages, used):
     data = build(profiles=[{"user_id": f"u{number}", "age": age} for number, age in enumerate(ages)])
     segments = values(segment_profiles(spark, data.path), "segment")
@@ -133,7 +136,8 @@ def test_imputed_weights_beat_the_mean_of_the_height_band(spark, larger):
     def band(profile):
         return None if profile["height"] is None else profile["height"] // 10
 
-    trusted = [p for p in larger["profiles"] if p["weight"] in range(20, 301) and (p["weight"], p["height"]) != (65, 170)]
+    plausible = [profile for profile in larger["profiles"] if profile["weight"] in range(20, 301)]
+    trusted = [profile for profile in plausible if (profile["weight"], profile["height"]) != (65, 170)]
     training, test = [p for p in trusted if not is_held_out(p)], list(filter(is_held_out, trusted))
     found = {row["user_id"]: row for row in rows_of(impute_weight(spark, larger.path))}
     assert set(found) == set(values(larger["profiles"], "user_id")) - set(values(training, "user_id"))
@@ -167,13 +171,16 @@ def test_selection_model_ranks_well_and_can_be_loaded(spark, larger, settings):
 
     found = dict(values(predict_item_selection(spark, larger.path, settings), "checkupitem_id", "probability"))
     users = set(values(larger["profiles"], "user_id"))
-    items = [item for item in larger["checkup_items"] if item["status"] in ("ready", SELECTED) and item["user_id"] in users]
+    answered = [item for item in larger["checkup_items"] if item["status"] in ("ready", SELECTED)]
+    items = [item for item in answered if item["user_id"] in users]
     assert set(found) == set(values(items, "checkupitem_id"))
     training, test = [item for item in items if not is_held_out(item)], list(filter(is_held_out, items))
-    rates = {name: rate(some) for name, some in grouped(training, lambda item: item["name"]).items() if name is not None}
+    by_name = grouped(training, lambda item: item["name"])
+    rates = {name: rate(some) for name, some in by_name.items() if name is not None}
     chosen, overall = np.array([item["status"] == SELECTED for item in test]), rate(training)
     scores = np.array([found[item["checkupitem_id"]] for item in test])
-    assert area_under_curve(scores) >= area_under_curve(np.array([rates.get(item["name"], overall) for item in test])) - 0.01
+    baseline = np.array([rates.get(item["name"], overall) for item in test])
+    assert area_under_curve(scores) >= area_under_curve(baseline) - 0.01
     assert log_loss(scores) <= log_loss(overall)
 
     store = TableStore(spark, larger.path, settings)
@@ -195,7 +202,11 @@ def test_suggestions_find_hidden_selections(spark, larger, monkeypatch, modelled
     for item in larger["checkup_items"]:
         if item["status"] == SELECTED and None not in (item["user_id"], item["name"]):
             chosen[item["user_id"]].add(item["name"])
-    hidden = {user: min((md5(f"{user}-{name}"), name) for name in names)[1] for user, names in chosen.items() if len(names) >= 3}
+    hidden = {
+        user: min((md5(f"{user}-{name}"), name) for name in names)[1]
+        for user, names in chosen.items()
+        if len(names) >= 3
+    }
     visible = {user: names - {hidden.get(user)} for user, names in chosen.items()}
     counts = Counter(name for names in visible.values() for name in names)
     popular = sorted(counts, key=lambda name: (-counts[name], name))
@@ -221,12 +232,14 @@ def test_a_planted_cause_is_learned_and_stored_as_a_draft(spark, build, settings
         age, tags = chance.randint(18, 90), chance.choice(["smoker", "runner", "ex-smoker", "x') > 0 or ('"])
         ill = chance.random() < (0.6 if age >= 60 and tags == "smoker" else 0.03)
         profiles.append({"user_id": f"u{number}", "age": age, "tags": tags, "suffereddiseases": "D1" if ill else ""})
-    data = build(profiles=profiles, diseases=[{"disease_id": "d1"}, {"disease_id": "d2"}], guidelines=[{"examguideline_id": "g"}])
+    diseases = [{"disease_id": "d1"}, {"disease_id": "d2"}]
+    data = build(profiles=profiles, diseases=diseases, guidelines=[{"examguideline_id": "g"}])
     learn_rule_drafts(spark, data.path, settings)
     (learned,) = rows_of(learn_rule_drafts(spark, data.path, settings))
     assert learned["expression"] == "age >= 60 and instr(concat(',', lower(tags), ','), ',smoker,') > 0"
     assert learned["held_out_lift"] > 3
-    assert values(TableStore(spark, data.path, settings)[GUIDELINES], "examguideline_id", "status", "highriskexpression") == [
+    guidelines = TableStore(spark, data.path, settings)[GUIDELINES]
+    assert values(guidelines, "examguideline_id", "status", "highriskexpression") == [
         ("g", None, None),
         ("learned_d1", "draft", learned["expression"]),
     ]
@@ -235,7 +248,7 @@ def test_a_planted_cause_is_learned_and_stored_as_a_draft(spark, build, settings
 def test_learned_rules_match_the_users_they_report(spark, data):
     evaluator = Evaluator(data["profiles"])
     for learned in rows_of(learn_rule_drafts(spark, data.path)):
-        matched = [profile for profile in data["profiles"] if evaluator.holds(learned["expression"], profile["user_id"])]
+        matched = list(compress(data["profiles"], evaluator.outcomes(learned["expression"])))
         sufferers = [profile for profile in matched if learned["disease_id"] in entries(profile["suffereddiseases"])]
         for noun, profiles in (("users", matched), ("sufferers", sufferers)):
             held_out = sum(map(is_held_out, profiles))

@@ -59,7 +59,8 @@ def test_forms_are_judged_strictly(spark, build, settings):
     found = {row["user_id"]: row for row in rows_of(register_profiles(spark, data.path, settings))}
     assert {account["signup_form"]: found[account["user_id"]]["outcome"] for account in accounts} == FORMS
 
-    defaults = {"height": 170, "weight": 65, "age": 0, "tags": "", "lastmodifiedon": NEVER_EDITED, "lastevaluatedon": NEVER}
+    defaults = {"height": 170, "weight": 65, "age": 0, "tags": ""}
+    defaults |= {"lastmodifiedon": NEVER_EDITED, "lastevaluatedon": NEVER}
     for account in accounts:
         row, form = found.pop(account["user_id"]), account["signup_form"]
         sent = {**defaults, **json.loads(form or "{}")} if FORMS[form] == "inserted" else {}
@@ -76,7 +77,7 @@ def test_a_refresh_leaves_nothing_to_refresh_and_loses_no_row(spark, data, setti
     job(spark, data.path, settings)
     assert job(spark, data.path, settings).isEmpty()
     store = TableStore(spark, data.path, settings)
-    assert [store[table].count() for table in (PROFILES, USER_RULES)] == [len(data["profiles"]), len(data["user_rules"])]
+    assert all(store[table].count() == len(data[table.name]) for table in (PROFILES, USER_RULES))
 
 
 def test_merging_twice_alters_nothing_and_quarantines_unusable_edits(spark, data, settings):

@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def plan_of(rows, capsys):
 
 def largest_task(rows):
     """The most rows that one task of the last stage returns."""
-    return max(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts").tolist())
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
 
 
 @pytest.fixture(scope="module")

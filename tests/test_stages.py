@@ -57,7 +57,8 @@ def test_ignoring_case_equals_matching_in_lower_case(spark, data):
 
     exact, blind = Evaluator(data["profiles"]), Evaluator(map(lowered, data["profiles"]))
     expected = [
-        {**pick(queued, "rule_id", "user_id"), "status": blind.verdict(lowered(queued)), "exact_status": exact.verdict(queued)}
+        pick(queued, "rule_id", "user_id")
+        | {"status": blind.verdict(lowered(queued)), "exact_status": exact.verdict(queued)}
         for queued in Model(data).queued("toMatch", "pending")
         if exact.is_valid(queued["ruleexpression"])
     ]

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from examloom.operators.edits import QUARANTINED_EDITS
@@ -13,7 +14,7 @@ from examloom.schemas import COUNTERS, EDITS, GUIDELINES, ITEMS, PACKAGES, PROFI
 from examloom.settings import StreamSettings
 from examloom.sources.store import TableStore
 from examloom.states import PUBLISHED
-from examloom.streaming.edits import stream_edit_sessions, stream_ingest_edits
+from examloom.streaming.edits import stream_edit_load, stream_edit_sessions, stream_ingest_edits
 from examloom.streaming.recommendations import (
     RECOMMEND_RELOADING,
     TRACED_ITEMS,
@@ -47,7 +48,8 @@ def as_if_crashed_after_writing(settings, batch_id):
     def that_batch(folder, _):
         return [str(batch_id), f".{batch_id}.crc"] if Path(folder).name == "commits" else []
 
-    copy = shutil.copytree(settings.stream.checkpoint_dir, f"{settings.stream.checkpoint_dir}-crashed", ignore=that_batch)
+    checkpoint = settings.stream.checkpoint_dir
+    copy = shutil.copytree(checkpoint, f"{checkpoint}-crashed", ignore=that_batch)
     return replace(settings, stream=replace(settings.stream, checkpoint_dir=copy))
 
 
@@ -153,6 +155,23 @@ def test_edits_land_once_by_day_despite_redelivery_and_replay(spark, build, live
     assert days == ["received_day=2024-01-02", "received_day=2024-01-30"]
 
 
+def test_a_state_folder_refuses_a_new_checkpoint(spark, build, live, tmp_path):
+    data = build(**scenario())
+    deliver(live, USER_RULES, rule("r1", "u1"))
+    stream_match_queue(spark, data.path, live)
+    forgetful = replace(live, stream=replace(live.stream, checkpoint_dir=str(tmp_path / "another")))
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        stream_match_queue(spark, data.path, forgetful)
+
+
+def test_load_counts_redeliveries_within_the_window(spark, build, live):
+    data, live = build(), replace(live, stream=replace(live.stream, redelivery_window="3 days"))
+    for edit_ids in ((1, 2), (2, 3)):
+        deliver(live, EDITS, *(edit(edit_id, "u", january(edit_id)) for edit_id in edit_ids))
+        load = stream_edit_load(spark, data.path, live)
+    assert values(load, "delivery_count", "edit_count", "user_count", "late_count") == [(4, 3, 1, 3)]
+
+
 def test_a_late_edit_joins_two_sessions(spark, build, live):
     data = build()
     deliver(live, EDITS, edit(1, "u", january(5)), edit(2, "u", january(5, 0, 20)), edit(3, "u", january(5, 0, 30, 1)))
