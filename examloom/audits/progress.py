@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from examloom.functions.dates import seconds_between, utc_date
 from examloom.functions.status import awaits_generate, awaits_match, in_state, is_changed
 from examloom.operators.queues import list_queues, scan_changed_users
-from examloom.schemas import ITEMS, PACKAGES, PROFILES, USER_RULES
+from examloom.schemas import COUNTERS, ITEMS, PACKAGES, PROFILES, USER_RULES
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.store import TableStore
 from examloom.states import DISMATCH, DONE, MATCH, NEVER_EDITED, STAGE_STAMPS, TO_GENERATE, TO_RELEASE

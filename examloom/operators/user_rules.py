@@ -85,8 +85,9 @@ def upsert_user_rules(
     changed = users.where("changed")
     located = locate_in_catalog(user_rules, catalog)
     # The id decides whose rule it is, even in the rare rows whose user_id says otherwise.
-    astray = flag(located.where("owner != user_id"), changed.select("user_id"), "owner", "owner_changed")
-    stored = located.where("owner = user_id").unionByName(astray, allowMissingColumns=True)
+    is_astray = F.expr("position IS NOT NULL AND owner != user_id")
+    astray = flag(located.where(is_astray), changed.select("user_id"), "owner", "owner_changed")
+    stored = located.where(~is_astray).unionByName(astray, allowMissingColumns=True)
     stored = stored.join(users, "user_id", "left")
 
     due = F.col("position").isNotNull() & F.coalesce("owner_changed", "changed")

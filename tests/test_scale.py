@@ -12,7 +12,7 @@ from examloom.plans.clean import clean
 from examloom.plans.cycle import cycle
 from examloom.plans.match import match
 from examloom.plans.release import release
-from examloom.schemas import EDITS, ITEMS, PROFILES, USER_RULES
+from examloom.schemas import COUNTERS, EDITS, ITEMS, PROFILES, USER_RULES
 from examloom.session import session_options
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.store import TableStore
@@ -46,8 +46,10 @@ def largest_task(rows):
 def skewed(spark, tmp_path_factory):
     """The locations of tables in which one user has a third of the rules, the items and the edits."""
     rows = spark.range(ROWS, numPartitions=8).withColumn("user_id", F.expr("md5(string(if(id % 3 = 0, 0, id)))"))
+    users = rows.select("user_id").distinct()
     tables = {
-        PROFILES: rows.select("user_id").distinct().selectExpr("*", "timestamp'2000-01-01' AS lastevaluatedon"),
+        PROFILES: users.selectExpr("user_id", "timestamp(if(user_id < '2', '1980', '2000')) AS lastevaluatedon"),
+        COUNTERS: users.toDF(COUNTERS.key),
         ITEMS: rows.selectExpr("md5(string(id)) AS checkupitem_id", "user_id"),
         USER_RULES: rows.selectExpr("md5(string(id)) AS rule_id", "user_id", "'g1' guideline_id", "'toMatch' sysflag"),
         EDITS: rows.selectExpr("id AS edit_id", "user_id", "timestamp_seconds(id) lastmodifiedon", "id % 2 * 20 age"),
