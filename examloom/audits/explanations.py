@@ -23,17 +23,16 @@ def explain_rules(rules: DataFrame, profiles: DataFrame, wholes: Conditions, dia
     paths = {expression: list(syntax.simple_conditions(expression)) for expression in wholes.valid}
     inner = {piece for each in paths.values() for path in each for piece in path}
     pieces = Conditions(spark, {*paths, *inner}, dialect)
-    fields = sorted({name for expression in paths for name in syntax.profile_columns(expression)})
+    fields = sorted({"user_id", *(name for expression in paths for name in syntax.profile_columns(expression))})
 
     def describe(path: tuple[str, ...]) -> tuple[str, list[int], list[int]]:
         condition = path[-1]
         return condition, list(map(pieces.slot, path)), list(map(fields.index, syntax.profile_columns(condition)))
 
     breakdown = [(wholes.slot(text), pieces.slot(text), list(map(describe, each))) for text, each in paths.items()]
-    shown = ", ".join(f"concat('{name} = ', coalesce(string(`{name}`), 'null'))" for name in fields)
-    evaluated = pieces.evaluate(profiles).selectExpr(
-        "user_id", "outcomes", f"CAST(array({shown}) AS array<string>) AS shown"
-    )
+    evaluated = pieces.evaluate(profiles).select("user_id", "outcomes", F.struct(*fields).alias("profile"))
+    shown = [F.expr(f"concat('{name} = ', coalesce(string(profile.`{name}`), 'null'))") for name in fields]
+    profile_values = F.array_join(F.transform("part.fields", lambda field: F.elt(field + 1, *shown)), "; ")
     outcome = (
         F.when(F.col("reason").isNotNull(), "invalid_expression")
         .when(F.col("outcomes").isNull(), "no_profile")
@@ -53,7 +52,7 @@ def explain_rules(rules: DataFrame, profiles: DataFrame, wholes: Conditions, dia
             "risktype",
             outcome.alias("outcome"),
             "part.condition",
-            F.array_join(F.transform("part.fields", lambda field: F.get("shown", field)), "; ").alias("profile_values"),
+            profile_values.alias("profile_values"),
         )
     )
 

@@ -37,7 +37,7 @@ def validate_rule_expressions(spark: SparkSession, source: str, settings: Settin
     )
     passes = condition_passes(usage, settings.dialect)
     _, rejected = reject_invalid_rules(scan_pending_rules(rules), passes)
-    store.commit("validate_rule_expressions", settings, {REJECTED_RULES: rejected})
+    store.commit("validate_rule_expressions", {REJECTED_RULES: rejected})
     return union_all(conditions.attach(usage) for conditions in passes).selectExpr(
         "ruleexpression AS expression",
         "reason IS NULL AS valid",

@@ -61,6 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     settings = settings_from(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("examloom").setLevel(logging.INFO)
     result = JOBS[arguments.job](build_session(f"examloom {arguments.job}"), arguments.source, settings)
     if arguments.output:
         result.write.parquet(arguments.output)

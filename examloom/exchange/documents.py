@@ -39,7 +39,7 @@ def export_profile_documents(spark: SparkSession, source: str, settings: Setting
     """Export each profile with a real birth date and sets in place of comma lists. Returns the export as read back."""
     store = TableStore(spark, source, settings)
     typed = {"birthday": birth_date(), **{name: list_entries(column) for name, column in PROFILE_SETS.items()}}
-    store.commit("export_profile_documents", settings, {PROFILE_DOCUMENTS: store[PROFILES].withColumns(typed)})
+    store.commit("export_profile_documents", {PROFILE_DOCUMENTS: store[PROFILES].withColumns(typed)})
     return store[PROFILE_DOCUMENTS]
 
 
@@ -60,5 +60,5 @@ def export_package_documents(spark: SparkSession, source: str, settings: Setting
     )
     documents = ready.join(contents, PACKAGES.key, "left").fillna(0, ["item_count", "selected_count"])
     documents = documents.withColumn("entries", F.coalesce("entries", F.array()))
-    store.commit("export_package_documents", settings, {PACKAGE_DOCUMENTS: documents})
+    store.commit("export_package_documents", {PACKAGE_DOCUMENTS: documents})
     return store[PACKAGE_DOCUMENTS]

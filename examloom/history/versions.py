@@ -53,7 +53,7 @@ def profile_versions(edits: DataFrame) -> DataFrame:
 def profile_history(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the edit feed into dated versions of each profile's health fields, stored as `profile_versions`."""
     store = TableStore(spark, source, settings)
-    store.commit("profile_history", settings, {PROFILE_VERSIONS: profile_versions(store[EDITS])})
+    store.commit("profile_history", {PROFILE_VERSIONS: profile_versions(store[EDITS])})
     return store[PROFILE_VERSIONS]
 
 

@@ -114,7 +114,7 @@ def learn_rule_drafts(spark: SparkSession, source: str, settings: Settings = DEF
     lift among the users it was learned from and among a held-out quarter, where chance findings fall back to 1.
     """
     store = TableStore(spark, source, settings)
-    update = store.begin("learn_rule_drafts", settings)
+    update = store.begin("learn_rule_drafts")
     learned = update.write(LEARNED_RULES, learn_conditions(store[PROFILES], store[DISEASES]))
     drafts = learned.select(
         GUIDELINES.key,

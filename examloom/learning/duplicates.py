@@ -58,5 +58,5 @@ def link_duplicate_profiles(spark: SparkSession, source: str, settings: Settings
     edited last.
     """
     store = TableStore(spark, source, settings)
-    store.commit("link_duplicate_profiles", settings, {PERSONS: group_persons(store[PROFILES])})
+    store.commit("link_duplicate_profiles", {PERSONS: group_persons(store[PROFILES])})
     return store[PERSONS]

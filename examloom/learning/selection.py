@@ -82,7 +82,7 @@ def predict_item_selection(spark: SparkSession, source: str, settings: Settings
     )
     model, path = train_selection_model(offers.where("NOT held_out")), f"{store.root}/models/selection-{uuid4().hex}"
     model.save(path)
-    store.commit("predict_item_selection", settings, {SELECTION_MODEL: small_frame(spark, [(path,)], "path string")})
+    store.commit("predict_item_selection", {SELECTION_MODEL: small_frame(spark, [(path,)], "path string")})
     return score_offers(model, offers).drop(*PREDICTORS)
 
 

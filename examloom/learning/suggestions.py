@@ -31,15 +31,20 @@ def visible_selections(items: DataFrame) -> DataFrame:
 
 
 def suggest_exams(selections: DataFrame) -> DataFrame:
-    """The five best exams that each user lacks. An exam's score is the mean, over the user's selections, of
-    the share of their choosers who also chose it."""
+    """The five best exams that each user lacks.
+
+    An exam's score is the mean, over the user's selections, of the share of their choosers who also chose it.
+    """
+    user_count, most_selections = selections.agg(F.count("*"), F.zeroifnull(F.max(F.size("names")))).first()
     popularity = selections.select(F.explode("names").alias("name")).groupBy("name").count()
-    ranked = [name for name, _ in sorted(collect_small(popularity, "exam names"), key=lambda row: (-row[1], row[0]))]
+    # No exam further down can be among anybody's five.
+    within_reach = popularity.orderBy(F.desc("count"), "name").limit(MODELLED_EXAMS + most_selections + SUGGESTIONS)
+    ranked = [name for name, _ in collect_small(within_reach, "selections of one user")]
     modelled = ranked[:MODELLED_EXAMS]
     flagged = selections.withColumn(
         "outcomes", F.transform(nested_literal(modelled, "array<string>"), lambda name: F.array_contains("names", name))
     )
-    prior, given = _choice_shares(flagged, len(modelled))
+    prior, given = _choice_shares(flagged, len(modelled), user_count)
 
     def add(total: Column, shares: Column) -> Column:
         return F.zip_with(total, shares, lambda left, right: left + right)
@@ -58,13 +63,13 @@ def suggest_exams(selections: DataFrame) -> DataFrame:
     return flagged.select("user_id", best).selectExpr("user_id", "index + 1 AS position", "exam.name", "exam.score")
 
 
-def _choice_shares(flagged: DataFrame, exam_count: int) -> tuple[list[float], list[list[float]]]:
+def _choice_shares(flagged: DataFrame, exam_count: int, user_count: int) -> tuple[list[float], list[list[float]]]:
     """The share of all users who chose each exam, and the smoothed share among the choosers of each other exam."""
     together = np.zeros((exam_count, exam_count))
     for slot, counts in collect_small(count_together(flagged, exam_count), "modelled exams"):
         together[slot] = counts
     choosers = together.diagonal()
-    prior = choosers / max(flagged.count(), 1)
+    prior = choosers / max(user_count, 1)
     return prior.tolist(), ((together + PRIOR_USERS * prior) / (choosers[:, None] + PRIOR_USERS)).tolist()
 
 

@@ -40,7 +40,7 @@ def erase_closed_accounts(spark: SparkSession, source: str, settings: Settings =
     receipts. Earlier versions hold the data until `TableStore.superseded_paths` are deleted.
     """
     store = TableStore(spark, source, settings)
-    update = store.begin("erase_closed_accounts", settings)
+    update = store.begin("erase_closed_accounts")
     receipts = update.write(ERASURE_RECEIPTS, rows_without_account(store))
     closed = receipts.select(F.col("user_id").alias("closed"))
     remaining = {table: store[table].join(closed, _owner(table) == F.col("closed"), "left_anti") for table in OWNERSHIP}

@@ -32,7 +32,7 @@ def merge_profile_edits(spark: SparkSession, source: str, settings: Settings = D
     profiles' health fields afterwards, the `action` taken and whether the profile now counts as `changed`.
     """
     store = TableStore(spark, source, settings)
-    update, edits = store.begin("merge_profile_edits", settings), store[EDITS]
+    update, edits = store.begin("merge_profile_edits"), store[EDITS]
     merged = update.write(PROFILES, merge_edits(store[PROFILES], edits))
     unusable = edits.withColumn("outcome", edit_defect()).where("outcome IS NOT NULL").distinct()
     update.commit({PROFILES: merged, QUARANTINED_EDITS: unusable})
@@ -55,7 +55,7 @@ def refresh_ages(spark: SparkSession, source: str, settings: Settings = DEFAULTS
         profiles, outdated, age=F.col("true_age"), lastmodifiedon=F.greatest("lastmodifiedon", F.lit(settings.now))
     ).withColumns({"corrected": outdated, "newly_changed": is_changed() & ~F.col("was_changed")})
 
-    update = store.begin("refresh_ages", settings)
+    update = store.begin("refresh_ages")
     written = update.write(PROFILES, refreshed.drop("born", "true_age", "was_changed"))
     update.commit({PROFILES: written})
     return written.where("corrected").select("user_id", "old_age", "age", "lastmodifiedon", "newly_changed")

@@ -47,7 +47,7 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
     """
     store, settings = TableStore(spark, source, settings), settings.pinned()
     catalog, items, changed = Catalog(store, settings), store[ITEMS], store[PROFILES].where(is_changed())
-    update = store.begin("regenerate_keeping_selections", settings)
+    update = store.begin("regenerate_keeping_selections")
     actions = update.write(ITEM_ACTIONS, plan_item_actions(changed, items, catalog))
 
     staying = actions.where(_is(RENEWED) | _is(KEPT)).select(ITEMS.key, "action")

@@ -72,7 +72,7 @@ def register_profiles(spark: SparkSession, source: str, settings: Settings = DEF
     picks them up. Returns each such account with its `outcome` and, if 'inserted', its new values.
     """
     store = TableStore(spark, source, settings)
-    update = store.begin("register_profiles", settings)
+    update = store.begin("register_profiles")
     newcomers = store[ACCOUNTS].join(store[PROFILES].select("user_id"), "user_id", "left_anti")
     forms = update.write(CHECKED_FORMS, check_forms(newcomers))
     rejected = forms.where(F.col("outcome") != INSERTED)

@@ -35,7 +35,7 @@ def refresh_stored_rules(spark: SparkSession, source: str, settings: Settings =
     rules = update_where(rules, F.col("stale"), modifiedon=settings.now)
     rules = update_where(rules, F.col("requeued"), status=PENDING, sysflag=TO_MATCH)
 
-    update = store.begin("refresh_stored_rules", settings)
+    update = store.begin("refresh_stored_rules")
     written = update.write(USER_RULES, rules.selectExpr(*USER_RULES.columns, "stale", "requeued"))
     update.commit({USER_RULES: written})
     return written.where("stale").drop("stale")
@@ -53,7 +53,7 @@ def backfill_missing_rules(spark: SparkSession, source: str, settings: Settings
     added = catalog.conditions.attach(missing_rules(store[USER_RULES], users, catalog, settings.now))
     added = USER_RULES.conform(apply_match_verdicts(added, F.when(F.col("reason").isNull(), verdict(holds()))))
 
-    update = store.begin("backfill_missing_rules", settings)
+    update = store.begin("backfill_missing_rules")
     written = update.write(USER_RULES, added)
     update.commit({USER_RULES: Append(written)})
     return written.select("rule_id", "user_id", "guideline_id", "risktype", "status", "sysflag")
@@ -71,7 +71,7 @@ def retire_withdrawn_rules(spark: SparkSession, source: str, settings: Settings
     items = flag(store[ITEMS].join(solutions, "solution_id", "left"), published, "guideline_id", "published")
     retired = F.expr("user_id IS NOT NULL AND guideline_id IS NOT NULL AND NOT published")
     remaining = {USER_RULES: rules.where("published"), ITEMS: items.where(~(retired & is_unselected()))}
-    store.commit("retire_withdrawn_rules", settings, remaining)
+    store.commit("retire_withdrawn_rules", remaining)
 
     item_fate = F.when(is_unselected(), "items_deleted").otherwise("items_kept")
     fates = rules.where("NOT published").select("user_id", "guideline_id", F.lit("rules_deleted").alias("fate"))

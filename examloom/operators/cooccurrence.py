@@ -7,8 +7,7 @@ from examloom.rules.conditions import true_slots
 
 
 def count_together(rows: DataFrame, width: int, *by: str) -> DataFrame:
-    """For each group and `slot` of the boolean array `outcomes`, the array `together`: how many rows have both
-    that slot and each other one true.
+    """Per group and `slot` of the boolean array `outcomes`, how many rows have it true `together` with each slot.
 
     Equal rows are merged first. Each task then adds up its own square table, so the last shuffle is of the
     table's size whatever the number of rows.

@@ -30,7 +30,7 @@ def bootstrap(tables: Tables, settings: Settings) -> Changes:
 def bootstrap_packages(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every account without a package a blank one. Returns the packages afterwards."""
     store, settings = TableStore(spark, source, settings), settings.pinned()
-    store.commit("bootstrap_packages", settings, bootstrap(store, settings))
+    store.commit("bootstrap_packages", bootstrap(store, settings))
     return store[PACKAGES]
 
 
@@ -38,5 +38,5 @@ def bootstrap_changed_accounts(spark: SparkSession, source: str, settings: Setti
     """Give a blank package to every changed user who has an account. Returns the inserted packages."""
     store, settings = TableStore(spark, source, settings), replace(settings.pinned(), new_users=NewUsers.CHANGED)
     before = store[PACKAGES].select(PACKAGES.key)
-    store.commit("bootstrap_packages", settings, bootstrap(store, settings))
+    store.commit("bootstrap_packages", bootstrap(store, settings))
     return store[PACKAGES].join(before, PACKAGES.key, "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The repeated texts of rules and items compress a hundredfold, so a file split holds very many rows.

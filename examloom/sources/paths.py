@@ -39,9 +39,11 @@ class SharedPath:
         """The bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int | None:
-        """When this path last changed, in epoch milliseconds; None if it doesn't exist."""
-        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else None
+    def fingerprint(self) -> tuple[str, int, int] | None:
+        """The path with its size and time of last change, to notice when it is replaced; None if it doesn't exist."""
+        if not self.exists():
+            return None
+        return self._text, self.size(), self._files.getFileStatus(self._path).getModificationTime()
 
     def glob(self, pattern: str) -> list["SharedPath"]:
         """The paths under this folder that match a pattern, sorted by name."""

@@ -11,6 +11,7 @@ folder, which is never written to.
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -26,6 +27,8 @@ from examloom.sources.paths import SharedPath
 from examloom.sources.scratch import new_folder
 from examloom.sources.small import small_frame
 
+log = logging.getLogger(__name__)
+
 # Patches are merged when there are this many, and folded into the table once they reach this share of its bytes.
 MAX_PATCHES = 8
 FOLD_SHARE = 0.25
@@ -144,15 +147,22 @@ class TableStore(Mapping[Table, DataFrame]):
         current = pick(reduce(DataFrame.union, rows)).join(latest, [stored.key, "patch"], "left_semi")
         return Patch(table.conform(current), stored.key, cleared.select(stored.key))
 
-    def begin(self, job: str, settings: Settings) -> "Update":
-        """Start, or take up again, a run that leads to the next version."""
-        inputs = [(path, SharedPath(self.spark, path).modified()) for path in self._sources.values()]
-        run = hashlib.sha256(repr((job, replace(settings, state_dir=None), inputs)).encode()).hexdigest()[:16]
-        return Update(self, job, run)
+    def begin(self, job: str) -> "Update":
+        """Start a run that leads to the next version."""
+        return Update(self, job, uuid4().hex)
+
+    def resume(self, job: str, settings: Settings) -> "Update":
+        """Like `begin`, but go on with an earlier attempt that had the same job, settings and source files.
+
+        The tables that it finished are adopted, so the job's output must depend on nothing else.
+        """
+        inputs = [SharedPath(self.spark, path).fingerprint() for path in self._sources.values()]
+        identity = repr((job, replace(settings, state_dir=None), inputs))
+        return Update(self, job, hashlib.sha256(identity.encode()).hexdigest()[:32])
 
-    def commit(self, job: str, settings: Settings, changes: Mapping[Table, Change]) -> None:
+    def commit(self, job: str, changes: Mapping[Table, Change]) -> None:
         """Write changed tables and make them the current ones, all or none."""
-        self.begin(job, settings).commit(changes)
+        self.begin(job).commit(changes)
 
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and abandoned attempts, for a retention job to delete."""
@@ -179,11 +189,7 @@ class TableStore(Mapping[Table, DataFrame]):
 
 
 class Update:
-    """The tables that one run writes before it commits.
-
-    Its folder is named after the job, its settings and its inputs. A run that stopped and is started again
-    therefore finds the tables that it had finished, and writes only the rest.
-    """
+    """The tables that one run writes before it commits. A table that the run's folder holds isn't written again."""
 
     def __init__(self, store: TableStore, job: str, run: str) -> None:
         self._store = store
@@ -220,6 +226,7 @@ class Update:
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {commit.version} of {self._store.root} already exists") from error
         self._store.head = commit
+        log.info("%s committed version %d of %s: %s", commit.job, commit.version, self._store.root, ", ".join(written))
 
     def _apply(self, table: Table, change: Change) -> Stored:
         if isinstance(change, DataFrame):

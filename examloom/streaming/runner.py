@@ -111,7 +111,7 @@ class StreamJob:
         if batch_id <= store.head.progress.get(self.name, -1):
             return
         settings = settings.pinned()
-        update = store.begin(f"{self.name} batch {batch_id}", settings)
+        update = store.begin(f"{self.name} batch {batch_id}")
         catalog = Catalog(store, settings, self.catalog_rules) if self.reloads_catalog else catalog
         outputs = self.step(Batch(rows, store, update, catalog, settings))
         feeds = {target: added for target, added in outputs.items() if isinstance(target, Feed)}

@@ -143,7 +143,7 @@ def stream_cycle(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     """
     store = TableStore(spark, source, settings)
     if store.head.version == 0:
-        store.begin("stream_cycle", settings).commit({}, emptied=DERIVED_TABLES)
+        store.begin("stream_cycle").commit({}, emptied=DERIVED_TABLES)
     CYCLE.run(store, settings)
     return store[ITEMS].select(
         ITEMS.key, "user_id", "solution_id", "risktype", "name", "frequency", "revision", "sysflag", "checkuppackage_id"

@@ -188,7 +188,7 @@ def test_a_running_stream_picks_up_catalog_changes(spark, build, live):
         deliver(live, EDITS, edit(1, "u2", january(20), age=25))
         query.processAllAvailable()
         swapped = F.when(F.col("status") == PUBLISHED, "withdrawn").otherwise(PUBLISHED)
-        editorial.commit("publish", live, {GUIDELINES: editorial[GUIDELINES].withColumn("status", swapped)})
+        editorial.commit("publish", {GUIDELINES: editorial[GUIDELINES].withColumn("status", swapped)})
         deliver(live, EDITS, edit(2, "u2", january(21), age=25))
         query.processAllAvailable()
     finally:
