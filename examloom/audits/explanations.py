@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.status import stored_verdict
-from examloom.operators.frames import union_all
 from examloom.rules import syntax
 from examloom.rules.conditions import Conditions, condition_passes, holds
 from examloom.schemas import PROFILES, USER_RULES

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.status import awaits_match
 from examloom.operators.catalog import unpivot_risk_rules
-from examloom.operators.frames import union_all
 from examloom.operators.queues import scan_pending_rules
 from examloom.plans.match import REJECTED_RULES
 from examloom.rules import syntax

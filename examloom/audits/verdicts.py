@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.status import is_changed, stored_verdict, verdict
 from examloom.operators.catalog import Catalog
-from examloom.operators.frames import union_all
 from examloom.operators.user_rules import has_own_key
 from examloom.rules.conditions import condition_passes, evaluate_rules, holds
 from examloom.schemas import PROFILES, USER_RULES

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import spread
 from examloom.operators.catalog import Catalog
 from examloom.operators.edits import EDIT_ORDER, edited_profiles, usable_edits
-from examloom.operators.frames import spread
 from examloom.operators.timelines import SLICE, across_slices, slice_timelines, with_lead_ins, within_slice
 from examloom.rules.conditions import each_outcome, holds
 from examloom.schemas import EDITED_FIELDS, EDITS, PROFILES, Table

@@ -21,8 +21,9 @@ DRAFT = "draft"
 
 AGE_STEPS = (30, 40, 50, 60, 70)
 BMI_STEPS = (25, 28, 30)
-# From each of these lists, so many of the commonest entries become candidate conditions.
-LIST_ENTRIES = {"tags": 24, "inheritdiseases": 48}
+# An entry of these lists becomes a candidate condition if at least this share of the users has it.
+CANDIDATE_LISTS = ("tags", "inheritdiseases")
+LEAST_SHARE = 0.005
 FEWEST_SUFFERERS = 5
 
 # Entries are typed by users while expressions are trusted code, so only plain words may get into one.
@@ -41,9 +42,10 @@ def candidate_conditions(profiles: DataFrame) -> list[str]:
     candidates = [f"age >= {age}" for age in AGE_STEPS]
     candidates += [f"weight * 10000 / (height * height) >= {bmi}" for bmi in BMI_STEPS]
     candidates += [f"sex in {spellings!r}" for spellings in SEX_SPELLINGS.values()]
-    for column, most in LIST_ENTRIES.items():
+    common = F.col("count") >= max(LEAST_SHARE * profiles.count(), FEWEST_SUFFERERS)
+    for column in CANDIDATE_LISTS:
         entries = profiles.select(F.explode(list_entries(column)).alias("entry")).groupBy("entry").count()
-        for entry, _ in collect_small(entries.orderBy(F.desc("count"), "entry").limit(most), "list entries"):
+        for entry, _ in collect_small(entries.where(common), "common list entries"):
             if _PLAIN_ENTRY.fullmatch(entry):
                 candidates.append(f"instr(concat(',', lower({column}), ','), ',{entry},') > 0")
     return candidates

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examloom.operators.frames import union_all
+from examloom.frames import union_all
 from examloom.schemas import ACCOUNTS, COUNTERS, ITEMS, PACKAGES, PROFILES, USER_RULES, Table, Tables
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.store import TableStore

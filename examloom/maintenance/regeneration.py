@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.keys import item_key, rule_key
 from examloom.functions.status import is_changed, is_selected
 from examloom.operators.catalog import Catalog
-from examloom.operators.frames import union_all
 from examloom.operators.items import project_items, purge_user_items
 from examloom.operators.mutations import update_where
 from examloom.schemas import ITEMS, PROFILES, Table

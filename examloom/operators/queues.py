@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.status import in_state, is_changed, is_unselected, package_readiness
-from examloom.operators.frames import union_all
 from examloom.states import MATCH, PENDING, SELECTED, TO_GENERATE, TO_MATCH
 
 

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examloom.frames import spread
 from examloom.functions.keys import rule_key
 from examloom.functions.status import awaits_generate
 from examloom.operators.catalog import Catalog
-from examloom.operators.frames import spread
 from examloom.operators.mutations import flag, update_where
 from examloom.schemas import RULE_TEXTS, USER_RULES
 from examloom.states import DONE, HIGH, LOW, PENDING, TO_GENERATE, TO_MATCH, TO_RELEASE

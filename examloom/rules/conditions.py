@@ -13,8 +13,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import union_all
 from examloom.functions.status import is_true
-from examloom.operators.frames import union_all
 from examloom.rules.validation import check_expressions, lenient
 from examloom.settings import Dialect
 from examloom.sources.small import collect_small, lookup_frame

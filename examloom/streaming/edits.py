@@ -13,12 +13,12 @@ from examloom.operators.edits import (
     usable_edits,
     with_outcome,
 )
-from examloom.operators.frames import union_all
 from examloom.schemas import EDITS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.feeds import Feed
 from examloom.sources.store import Patch, TableStore
-from examloom.streaming.runner import Batch, Outputs, StreamJob, first_deliveries
+from examloom.streaming.repeats import REDELIVERED_EDITS, Repeats
+from examloom.streaming.runner import Batch, Outputs, StreamJob
 
 SESSION_GAP_SECONDS = 600
 LATE_AFTER_SECONDS = 3_600
@@ -42,7 +42,7 @@ HOURLY_LOAD = Table(
 
 
 def _land(batch: Batch) -> Outputs:
-    judged = with_outcome(batch.rows, batch.profiles())
+    judged = with_outcome(batch.new_rows, batch.profiles())
     accepted = judged.where(F.col("outcome") == ACCEPTED).withColumn("received_day", utc_date("receivedon"))
     # Rebalancing gives few files per day, and still splits a day that is too large for one task.
     return {
@@ -51,7 +51,7 @@ def _land(batch: Batch) -> Outputs:
     }
 
 
-INGEST = StreamJob("ingest_edits", EDITS, _land, upstream=first_deliveries)
+INGEST = StreamJob("ingest_edits", EDITS, _land, repeats=REDELIVERED_EDITS)
 
 
 def stream_ingest_edits(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +75,7 @@ def _note_changed_users(batch: Batch) -> Outputs:
 
 
 # A user has a fresh edit exactly if their newest one is fresh, so one row of state per user is enough.
-DETECT_CHANGES = StreamJob("changed_users", EDITS, _note_changed_users, upstream=lambda edits, _: newest_edits(edits))
+DETECT_CHANGES = StreamJob("changed_users", EDITS, _note_changed_users, upstream=newest_edits)
 
 
 def stream_changed_users(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,10 +119,10 @@ def _merge_sessions(sessions: DataFrame, group: Column) -> DataFrame:
 
 
 def _update_sessions(batch: Batch) -> Outputs:
-    return {EDIT_SESSIONS: Patch(extend_sessions(batch.stored(EDIT_SESSIONS), batch.rows), "user_id")}
+    return {EDIT_SESSIONS: Patch(extend_sessions(batch.stored(EDIT_SESSIONS), batch.new_rows), "user_id")}
 
 
-GROUP_SESSIONS = StreamJob("edit_sessions", EDITS, _update_sessions, upstream=first_deliveries)
+GROUP_SESSIONS = StreamJob("edit_sessions", EDITS, _update_sessions, repeats=REDELIVERED_EDITS)
 
 
 def stream_edit_sessions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,28 +135,32 @@ def stream_edit_sessions(spark: SparkSession, source: str, settings: Settings =
     return store[EDIT_SESSIONS]
 
 
-def hourly_load(edits: DataFrame, settings: Settings) -> DataFrame:
-    """Exact counts per hour of arrival. Streams can't count distinct values, so each count has its own branch."""
+def _edits_and_users_by_hour(edits: DataFrame) -> DataFrame:
+    """Two rows per delivery, one for its edit and one for its user, so that one state tracks both."""
     late = seconds_between("lastmodifiedon", "receivedon") > LATE_AFTER_SECONDS
-    rows = edits.select(utc_hour("receivedon").alias("hour_start"), "edit_id", "user_id", late.alias("late"))
-    if settings.stream.redelivery_window:
-        rows = rows.withWatermark("hour_start", settings.stream.redelivery_window)
-    branches = {
-        "delivery_count": rows,
-        "edit_count": rows.dropDuplicates(["hour_start", "edit_id"]),
-        "user_count": rows.where("user_id IS NOT NULL").dropDuplicates(["hour_start", "user_id"]),
-    }
-    marks = union_all(kept.select("hour_start", "late", F.lit(name).alias("adds")) for name, kept in branches.items())
-    counts = [F.count_if(F.col("adds") == name).alias(name) for name in branches]
-    late_count = F.count_if((F.col("adds") == "edit_count") & F.col("late")).alias("late_count")
-    return marks.groupBy("hour_start").agg(*counts, late_count)
+    sightings = F.expr("stack(2, true, string(edit_id), false, user_id) AS (is_edit, id)")
+    return edits.select(utc_hour("receivedon").alias("hour_start"), late.alias("late"), sightings).dropna(subset="id")
 
 
 def _update_hours(batch: Batch) -> Outputs:
-    return {HOURLY_LOAD: Patch(batch.rows, "hour_start")}
+    added = batch.rows.groupBy("hour_start").agg(
+        F.expr("sum(if(is_edit, copies, 0)) AS delivery_count"),
+        F.expr("count_if(is_new AND is_edit) AS edit_count"),
+        F.expr("count_if(is_new AND NOT is_edit) AS user_count"),
+        F.expr("count_if(is_new AND is_edit AND late) AS late_count"),
+    )
+    stored = batch.store.lookup(HOURLY_LOAD, added.select("hour_start"))
+    sums = (F.sum(name).alias(name) for name in HOURLY_LOAD.columns[1:])
+    return {HOURLY_LOAD: Patch(stored.unionByName(added).groupBy("hour_start").agg(*sums), "hour_start")}
 
 
-MEASURE_LOAD = StreamJob("edit_load", EDITS, _update_hours, upstream=hourly_load)
+MEASURE_LOAD = StreamJob(
+    "edit_load",
+    EDITS,
+    _update_hours,
+    upstream=_edits_and_users_by_hour,
+    repeats=Repeats("hour_start", ("is_edit", "id")),
+)
 
 
 def stream_edit_load(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

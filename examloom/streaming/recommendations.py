@@ -5,17 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examloom.frames import spread
 from examloom.functions.keys import item_key
+from examloom.operators.catalog import Catalog
 from examloom.operators.counters import add_matches, count_matches, store_readiness
 from examloom.operators.edits import fresh_profiles
-from examloom.operators.frames import spread
 from examloom.rules.conditions import holds
 from examloom.schemas import EDITS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.feeds import Feed
 from examloom.sources.store import Patch, TableStore
 from examloom.states import HIGH
-from examloom.streaming.runner import Batch, Outputs, StreamJob, first_deliveries
+from examloom.streaming.repeats import REDELIVERED_EDITS
+from examloom.streaming.runner import Batch, Outputs, StreamJob
 
 RECOMMENDED_ITEMS = Feed(
     Table(
@@ -35,19 +37,21 @@ ALERTS = Table(
 )
 
 
-def _evaluate_fresh_edits(batch: Batch, profiles: DataFrame) -> DataFrame:
-    """The join brings a busy user's edits together, so they are spread out again before the real work."""
-    return batch.catalog.evaluate(spread(fresh_profiles(batch.rows, profiles), "edit_id"))
+def evaluate_fresh_edits(edits: DataFrame, profiles: DataFrame, catalog: Catalog) -> DataFrame:
+    """The edited profiles of fresh edits, with the catalog's outcomes."""
+    # The join brings a busy user's edits together, so they are spread out again before the real work.
+    return catalog.evaluate(spread(fresh_profiles(edits, profiles), "edit_id"))
 
 
 def _items_for_edits(batch: Batch) -> DataFrame:
-    catalog, evaluated = batch.catalog, _evaluate_fresh_edits(batch, batch.store[PROFILES])
+    catalog = batch.catalog
+    evaluated = evaluate_fresh_edits(batch.new_rows, batch.store[PROFILES], catalog)
     recommended = catalog.recommendations(evaluated, "edit_id", "user_id", solutions=catalog.named_solutions)
     return recommended.withColumn("checkupitem_id", item_key())
 
 
 RECOMMEND = StreamJob(
-    "recommendations", EDITS, lambda batch: {RECOMMENDED_ITEMS: _items_for_edits(batch)}, upstream=first_deliveries
+    "recommendations", EDITS, lambda batch: {RECOMMENDED_ITEMS: _items_for_edits(batch)}, repeats=REDELIVERED_EDITS
 )
 
 
@@ -76,12 +80,13 @@ def stream_catalog_reload(spark: SparkSession, source: str, settings: Settings =
 
 
 def _count(batch: Batch) -> Outputs:
-    counts = count_matches(batch.catalog.matches(_evaluate_fresh_edits(batch, batch.store[PROFILES]), "user_id"))
+    evaluated = evaluate_fresh_edits(batch.new_rows, batch.store[PROFILES], batch.catalog)
+    counts = count_matches(batch.catalog.matches(evaluated, "user_id"))
     counters = add_matches(batch.stored(RUNNING_COUNTERS, RUNNING_COUNTERS.key), counts)
     return {RUNNING_COUNTERS: Patch(store_readiness(counters), RUNNING_COUNTERS.key)}
 
 
-COUNT_MATCHES = StreamJob("rule_counters", EDITS, _count, upstream=first_deliveries)
+COUNT_MATCHES = StreamJob("rule_counters", EDITS, _count, repeats=REDELIVERED_EDITS)
 
 
 def stream_rule_counters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,7 +101,8 @@ def stream_rule_counters(spark: SparkSession, source: str, settings: Settings =
 
 def _raise_alerts(batch: Batch) -> Outputs:
     catalog = batch.catalog
-    edited = _evaluate_fresh_edits(batch, catalog.conditions.evaluate(batch.profiles(), "before"))
+    stored = catalog.conditions.evaluate(batch.profiles(), "before")
+    edited = evaluate_fresh_edits(batch.rows.distinct(), stored, catalog)
     raised = (
         catalog.matches(edited, "user_id", "edit_id", F.col("lastmodifiedon").alias("alerted_at"), "before")
         .where(~holds(outcomes="before"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from examloom.frames import for_skewed_join
 from examloom.operators.catalog import Catalog
-from examloom.operators.frames import for_skewed_join
 from examloom.schemas import PROFILES, Table
 from examloom.session import concurrently, session_options, task_count
 from examloom.settings import Settings
@@ -17,6 +17,7 @@ from examloom.sources.feeds import Feed
 from examloom.sources.paths import OwnFolder, SharedPath
 from examloom.sources.scratch import materialize, scratch_scope
 from examloom.sources.store import Patch, TableStore, Update
+from examloom.streaming.repeats import Repeats
 
 # State grows with the users or the edits, so it is kept on disk and checkpointed as a log of changes.
 STATE_STORE_OPTIONS = {
@@ -43,6 +44,11 @@ class Batch:
     catalog: Catalog
     settings: Settings
 
+    @property
+    def new_rows(self) -> DataFrame:
+        """The rows that were never delivered before."""
+        return self.rows.where("is_new").drop("copies", "is_new")
+
     def stored(self, table: Table, user_column: str = "user_id") -> DataFrame:
         """The stored rows of this batch's users."""
         return self.store.lookup(table, self.rows.select(F.col("user_id").alias(user_column)).distinct())
@@ -59,6 +65,7 @@ class StreamJob:
     source: the table whose rows arrive.
     step: turns a micro-batch into patches of tables and rows for feeds.
     upstream: the filters and stateful operators, if any, that the stream passes through first.
+    repeats: how to recognise redelivered rows, if the job must; its batches then have `new_rows`.
     catalog_rules: a condition on the catalog's rules, if the job needs only some.
     reloads_catalog: whether each micro-batch reads the catalog anew.
     """
@@ -66,13 +73,16 @@ class StreamJob:
     name: str
     source: Table
     step: Callable[[Batch], Outputs]
-    upstream: Callable[[DataFrame, Settings], DataFrame] | None = None
+    upstream: Callable[[DataFrame], DataFrame] | None = None
+    repeats: Repeats | None = None
     catalog_rules: str = "true"
     reloads_catalog: bool = False
 
     def start(self, arriving: DataFrame, store: TableStore, settings: Settings) -> StreamingQuery:
         """Start on any streaming DataFrame with the source's columns, or resume from the checkpoint."""
-        stream = self.upstream(arriving, settings) if self.upstream else arriving
+        stream = self.upstream(arriving) if self.upstream else arriving
+        if self.repeats:
+            stream = self.repeats.track(stream, settings.stream.redelivery_window)
         catalog, interval = Catalog(store, settings, self.catalog_rules), settings.stream.interval
         writer = (
             stream.writeStream.foreachBatch(partial(self._process, store, catalog, settings))
@@ -106,9 +116,9 @@ class StreamJob:
         self._check_checkpoint(store)
         # Writing the batch out runs its stateful operators once and in full, also when it is then skipped. It
         # comes back in the job's own session, with a known size and with adaptive execution against skew.
-        rows = materialize(rows, store.spark)
+        rows = materialize(self.repeats.collapse(rows) if self.repeats else rows, store.spark)
         store.refresh()
-        if batch_id <= store.head.progress.get(self.name, -1):
+        if batch_id <= store.head.progress.get(self.name, -1) or rows.isEmpty():
             return
         settings = settings.pinned()
         update = store.begin(f"{self.name} batch {batch_id}")
@@ -158,10 +168,3 @@ def read_arrivals(spark: SparkSession, table: Table, folder: str, settings: Sett
     """The Parquet files that arrive anywhere under a folder, as a stream with a table's declared schema."""
     options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(settings.stream.bytes_per_batch)}
     return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
-
-
-def first_deliveries(edits: DataFrame, settings: Settings) -> DataFrame:
-    """A stream of edits without the rows that were delivered before."""
-    if window := settings.stream.redelivery_window:
-        return edits.withWatermark("receivedon", window).dropDuplicates(["edit_id", "receivedon"])
-    return edits.dropDuplicates(["edit_id"])

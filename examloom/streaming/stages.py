@@ -45,7 +45,7 @@ def _match(batch: Batch) -> Outputs:
     return {VERDICTS: evaluated.withColumn("verdict", verdict(F.col("holds"))), RULE_QUARANTINE: rejected}
 
 
-MATCH_QUEUE = StreamJob("match_queue", USER_RULES, _match, upstream=lambda rules, _: scan_pending_rules(rules))
+MATCH_QUEUE = StreamJob("match_queue", USER_RULES, _match, upstream=scan_pending_rules)
 
 
 def stream_match_queue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,7 +84,7 @@ def _generate(batch: Batch) -> Outputs:
     return {ITEMS: Patch(items, key), ITEM_ARRIVALS: Patch(tally, key)}
 
 
-GENERATE = StreamJob("generate_items", USER_RULES, _generate, upstream=lambda rules, _: scan_matched_rules(rules))
+GENERATE = StreamJob("generate_items", USER_RULES, _generate, upstream=scan_matched_rules)
 
 
 def stream_generate_items(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,7 +16,10 @@ from examloom.schemas import COUNTERS, EDITS, ITEMS, PROFILES, USER_RULES
 from examloom.session import session_options
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.store import TableStore
-from tests.support.scenario import scenario
+from examloom.streaming.edits import EDIT_SESSIONS, GROUP_SESSIONS
+from examloom.streaming.runner import Replay
+from tests.support.datasets import january
+from tests.support.scenario import edit, scenario
 
 ROWS = 12_000
 
@@ -76,6 +79,18 @@ def test_no_task_gets_all_rows_of_a_hot_user(spark, build, skewed):
         assert [name for name, rows in results.items() if largest_task(rows) > ROWS / 6] == []
 
 
+def test_copies_of_an_edit_are_combined_before_they_reach_the_stream_state(spark, build, capsys):
+    data = build(profile_edits=[edit(1, "u", january(2))] * ROWS)
+    store = TableStore(spark, data.path)
+    replay = Replay(store, GROUP_SESSIONS)
+    list(replay.deliver())
+    query = GROUP_SESSIONS.follow(str(replay.arrived), store, DEFAULTS)
+    query.awaitTermination()
+    plan = plan_of(query, capsys)
+    assert plan.index("Exchange") < plan.index("partial_count")
+    assert store[EDIT_SESSIONS].first().edit_count == 1
+
+
 @pytest.mark.parametrize("name", ["recommend_items", "disease_risk_by_user", "next_birthday_changes"])
 def test_matching_the_catalog_needs_no_shuffle_cross_join_or_python(spark, build, capsys, name):
     plan = plan_of(JOBS[name](spark, build(**scenario()).path), capsys)
