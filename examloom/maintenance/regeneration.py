@@ -61,7 +61,7 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
         .join(catalog.named_rules, ["guideline_id", "risktype"])
         .withColumn("rule_id", rule_key())
     )
-    merged = union_all([purge_user_items(items, changed), theirs, project_items(new, settings.now)])
+    merged = union_all([purge_user_items(items, changed), theirs, ITEMS.conform(project_items(new, settings.now))])
     update.commit({ITEMS: merged, ITEM_ACTIONS: actions})
     return actions
 

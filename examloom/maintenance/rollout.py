@@ -12,7 +12,6 @@ from examloom.operators.user_rules import (
     has_own_key,
     locate_in_catalog,
     missing_rules,
-    take_current_values,
 )
 from examloom.rules.conditions import holds
 from examloom.schemas import GUIDELINES, ITEMS, PROFILES, USER_RULES
@@ -31,8 +30,9 @@ def refresh_stored_rules(spark: SparkSession, source: str, settings: Settings =
     located = locate_in_catalog(store[USER_RULES], Catalog(store, settings))
     stale = has_own_key() & is_true(F.col("current") != F.struct(*COPIED_COLUMNS))
     requeued = stale & ~F.col("ruleexpression").eqNullSafe(F.col("current.ruleexpression"))
-    rules = take_current_values(located.withColumns({"stale": stale, "requeued": requeued}), F.col("stale"))
-    rules = update_where(rules, F.col("stale"), modifiedon=settings.now)
+    current = {name: F.col(f"current.{name}") for name in COPIED_COLUMNS}
+    rules = located.withColumns({"stale": stale, "requeued": requeued})
+    rules = update_where(rules, F.col("stale"), modifiedon=settings.now, **current)
     rules = update_where(rules, F.col("requeued"), status=PENDING, sysflag=TO_MATCH)
 
     update = store.begin("refresh_stored_rules")

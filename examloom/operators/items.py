@@ -12,6 +12,9 @@ from examloom.schemas import ITEMS, RULE_TEXTS
 from examloom.sources.scratch import materialize
 from examloom.states import DONE, PENDING, READY, ROBOT, SELECTED
 
+# One user's rules that agree in these columns lead to the same items.
+USERS_RULE = ["user_id", "guideline_id", "risktype"]
+
 
 def join_rule_solutions(matched: DataFrame, solutions: DataFrame, *keep: str) -> DataFrame:
     """One row per user and solution that matched rules lead to; `keep` names further columns about the user.
@@ -19,14 +22,14 @@ def join_rule_solutions(matched: DataFrame, solutions: DataFrame, *keep: str) ->
     `arrivals` counts those rules, and the one with the smallest id gives its texts. Rules are merged before
     they multiply into solutions, so the shuffle carries the fewest rows and a user's repeats never leave the map.
     """
-    merged = matched.groupBy("user_id", "guideline_id", "risktype", *keep).agg(
-        F.count("*").alias("arrivals"), F.min(F.struct("rule_id", *RULE_TEXTS)).alias("first_rule")
+    merged = matched.groupBy(USERS_RULE).agg(
+        F.count("*").alias("arrivals"), F.min(F.struct("rule_id", *RULE_TEXTS, *keep)).alias("first_rule")
     )
     return merged.select("*", "first_rule.*").drop("first_rule").join(solutions, ["guideline_id", "risktype"])
 
 
-def project_items(rule_solutions: DataFrame, now: datetime, *keep: str) -> DataFrame:
-    """Make new items of the rows of `join_rule_solutions`. They belong to no package until they are released."""
+def project_items(rule_solutions: DataFrame, now: datetime) -> DataFrame:
+    """Complete the rows of `join_rule_solutions` to new items, which belong to no package until they are released."""
     values = {"status": READY, "worker": ROBOT, "sysflag": PENDING, "generatedtime": now}
     derived = {
         "checkupitem_id": item_key(),
@@ -34,20 +37,21 @@ def project_items(rule_solutions: DataFrame, now: datetime, *keep: str) -> DataF
         "revision": F.col("arrivals").cast("int"),
         "checkuppackage_id": F.lit(None).cast("string"),
     }
-    made = rule_solutions.withColumns(derived | {name: F.lit(value) for name, value in values.items()})
-    return made.selectExpr(*ITEMS.columns, *keep)
+    return rule_solutions.withColumns(derived | {name: F.lit(value) for name, value in values.items()})
 
 
 def upsert_items(items: DataFrame, new_items: DataFrame) -> DataFrame:
-    """Insert new items. One that is already stored only adds the new revision to its own and is pending again.
+    """Insert the rows of `project_items`. An item that is already stored only counts the arrivals in its revision.
 
-    The ids on both sides are found first, from the keys alone. They are usually few, in which case
-    neither side's wide rows are shuffled.
+    The ids on both sides are found first, from the keys alone. They are taken out of the new items by the key that
+    those are partitioned by already, so the new items are never shuffled.
     """
-    arriving = new_items.select("checkupitem_id", F.col("revision").alias("arrivals"))
-    repeats = materialize(arriving.join(items.select("checkupitem_id"), "checkupitem_id", "left_semi"))
-    stored = raise_revisions(items.join(repeats, "checkupitem_id", "left")).drop("arrivals")
-    return stored.unionByName(new_items.join(repeats, "checkupitem_id", "left_anti"))
+    arriving = new_items.select(ITEMS.key, "arrivals", "solution_id", *USERS_RULE)
+    repeats = materialize(arriving.join(items.select(ITEMS.key), ITEMS.key, "left_semi"))
+    raised = raise_revisions(items.join(repeats.select(ITEMS.key, "arrivals"), ITEMS.key, "left"))
+    held = repeats.groupBy(USERS_RULE).agg(F.collect_list("solution_id").alias("held"))
+    inserted = new_items.join(held, USERS_RULE, "left").where("array_contains(held, solution_id) IS NOT TRUE")
+    return raised.selectExpr(*items.columns).union(inserted.selectExpr(*items.columns))
 
 
 def raise_revisions(items: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Changes to the stored rules.
 
 This is the largest table, and its rows carry long texts. So it is joined only with tables of one row per
-user or of the catalog's size, and new rules get their texts after the last shuffle.
+user or of the catalog's size, and rules get the catalog's texts after the last shuffle.
 """
 
 import math
@@ -35,14 +35,11 @@ def locate_in_catalog(user_rules: DataFrame, catalog: Catalog) -> DataFrame:
 
     The last two are null if the id names no rule in use.
     """
-    known = catalog.named_rules.select(
-        rule_key(F.lit("")).alias("id_ending"), "position", F.struct(*COPIED_COLUMNS).alias("current")
-    )
     owner = F.when(has_own_key(), F.col("user_id")).otherwise(F.regexp_extract("rule_id", _OWNER_IN_RULE_ID, 1))
     return (
         user_rules.withColumn("owner", owner)
         .withColumn("id_ending", F.substr("rule_id", F.length("owner") + 1))
-        .join(known, "id_ending", "left")
+        .join(_current_values(catalog), "id_ending", "left")
         .drop("id_ending")
     )
 
@@ -71,7 +68,7 @@ def missing_rules(user_rules: DataFrame, users: DataFrame, catalog: Catalog, now
     return lacking.withColumns(
         {"rule_id": rule_key(), "worker": F.lit(None).cast("string")}
         | {name: F.lit(value) for name, value in values.items()}
-    ).select(*USER_RULES.columns, *_other_columns(users))
+    ).selectExpr(*USER_RULES.columns, *_other_columns(users))
 
 
 def upsert_user_rules(
@@ -82,27 +79,30 @@ def upsert_user_rules(
     `users` has `user_id` and `changed`; all its columns are added to that user's rules. A rule that is
     already stored keeps its expression and texts unless `refresh` is set.
     """
-    changed = users.where("changed")
-    located = locate_in_catalog(user_rules, catalog)
+    changed, copied = users.where("changed"), F.struct(*COPIED_COLUMNS)
+    # Texts that equal the catalog's are left behind for the joins, which makes most rows several times smaller.
+    light = (
+        locate_in_catalog(user_rules, catalog)
+        .withColumn("own", F.when(~copied.eqNullSafe(F.col("current")), copied))
+        .drop("current", *COPIED_COLUMNS)
+    )
     # The id decides whose rule it is, even in the rare rows whose user_id says otherwise.
     is_astray = F.expr("position IS NOT NULL AND owner != user_id")
-    astray = flag(located.where(is_astray), changed.select("user_id"), "owner", "owner_changed")
-    stored = located.where(~is_astray).unionByName(astray, allowMissingColumns=True)
-    stored = stored.join(users, "user_id", "left")
+    astray = flag(light.where(is_astray), changed.select("user_id"), "owner", "owner_changed")
+    joined = light.where(~is_astray).unionByName(astray, allowMissingColumns=True).join(users, "user_id", "left")
 
     due = F.col("position").isNotNull() & F.coalesce("owner_changed", "changed")
-    stored = update_where(stored, due, status=PENDING, sysflag=TO_MATCH, modifiedon=now)
-    if refresh:
-        stored = take_current_values(stored, due)
-    stored = stored.select(*USER_RULES.columns, *_other_columns(users))
+    forgotten = {"own": None} if refresh else {}
+    stored = (
+        update_where(joined, due, status=PENDING, sysflag=TO_MATCH, modifiedon=now, **forgotten)
+        .join(_current_values(catalog), "position", "left")
+        .withColumn("copied", F.coalesce("own", "current"))
+        .select("*", "copied.*")
+        .selectExpr(*USER_RULES.columns, *_other_columns(users))
+    )
     return stored.unionByName(missing_rules(user_rules, changed, catalog, now))
 
 
-def take_current_values(located: DataFrame, when: Column) -> DataFrame:
-    """Replace the copied texts and expression of rules from `locate_in_catalog` by the catalog's."""
-    return update_where(located, when, **{name: F.col(f"current.{name}") for name in COPIED_COLUMNS})
-
-
 def apply_match_verdicts(user_rules: DataFrame, verdict: Column) -> DataFrame:
     """Store each verdict that isn't null and hand the rule on to Generate, a dismatch too."""
     return update_where(user_rules, verdict.isNotNull(), status=verdict, sysflag=TO_GENERATE)
@@ -121,5 +121,11 @@ def settle_rules(user_rules: DataFrame) -> DataFrame:
     return update_where(user_rules, awaits_generate(), status=status, sysflag=TO_RELEASE)
 
 
+def _current_values(catalog: Catalog) -> DataFrame:
+    return catalog.named_rules.select(
+        "position", rule_key(F.lit("")).alias("id_ending"), F.struct(*COPIED_COLUMNS).alias("current")
+    )
+
+
 def _other_columns(users: DataFrame) -> list[str]:
     return [name for name in users.columns if name != "user_id"]

@@ -62,8 +62,8 @@ def stream_match_queue(spark: SparkSession, source: str, settings: Settings = DE
 
 def _generate(batch: Batch) -> Outputs:
     key, from_rule = ITEMS.key, ("subgroup", *RULE_TEXTS)
-    rule_solutions = join_rule_solutions(batch.rows, batch.catalog.named_solutions)
-    arriving = materialize(project_items(rule_solutions, batch.settings.now, "rule_id", "arrivals"))
+    new_items = project_items(join_rule_solutions(batch.rows, batch.catalog.named_solutions), batch.settings.now)
+    arriving = materialize(new_items.selectExpr(*ITEMS.columns, "rule_id", "arrivals"))
     earlier = batch.store.lookup(ITEM_ARRIVALS, arriving.select(key))
     earlier = earlier.select(key, F.struct("arrivals", "inserted", "rule_id").alias("earlier"))
     offered = arriving.select(key, "rule_id", "arrivals", F.struct(*from_rule).alias("offered"))
