@@ -14,7 +14,7 @@ from examloom.schemas import DISEASES, GUIDELINES, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.scratch import materialize, scratch_scope
 from examloom.sources.small import collect_small, nested_literal
-from examloom.sources.store import TableStore
+from examloom.sources.store import Patch, TableStore
 from examloom.states import ROBOT
 
 DRAFT = "draft"
@@ -110,7 +110,7 @@ def _count_pairs(profiles: DataFrame, conditions: Conditions, diseases: list[str
 
 @scratch_scope()
 def learn_rule_drafts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn a readable high-risk condition for each disease and store it as a draft guideline for doctors to judge.
+    """Learn a readable high-risk condition for each disease and store it as a draft guideline for doctors to check.
 
     Earlier learned drafts are replaced, unless somebody has changed their status. Returns each condition with its
     lift among the users it was learned from and among a held-out quarter, where chance findings fall back to 1.
@@ -126,7 +126,8 @@ def learn_rule_drafts(spark: SparkSession, source: str, settings: Settings = DEF
         F.col("expression").alias("highriskexpression"),
         F.lit(DRAFT).alias("status"),
     )
-    others = store[GUIDELINES].join(drafts.select(GUIDELINES.key, "status"), [GUIDELINES.key, "status"], "left_anti")
-    guidelines = insert_missing(others, GUIDELINES.with_defaults(drafts), GUIDELINES.key)
-    update.commit({GUIDELINES: guidelines, LEARNED_RULES: learned})
+    decided = store[GUIDELINES].where(~F.col("status").eqNullSafe(DRAFT)).select(GUIDELINES.key)
+    # As a patch, so that the editors' own guidelines are still read from wherever they keep them.
+    patch = Patch(GUIDELINES.with_defaults(drafts.join(decided, GUIDELINES.key, "left_anti")), GUIDELINES.key)
+    update.commit({GUIDELINES: patch, LEARNED_RULES: learned})
     return learned

@@ -73,7 +73,7 @@ def load_selection_model(store: TableStore) -> LogisticRegressionModel:
 def predict_item_selection(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn from past selections, save the model, and give every open or selected item its probability.
 
-    A fixed quarter of the users is `held_out` of the training, to judge the model by.
+    A fixed quarter of the users is `held_out` of the training, to measure the model on.
     """
     store = TableStore(spark, source, settings)
     answered = store[ITEMS].where(F.col("status").isin(READY, SELECTED))

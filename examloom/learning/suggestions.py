@@ -23,7 +23,7 @@ PRIOR_USERS = 50
 
 
 def visible_selections(items: DataFrame) -> DataFrame:
-    """Each user's distinct selected exam `names`. Users with three or more have one hidden, for judging the model."""
+    """Each user's distinct selected exam `names`. Users with three or more have one hidden, to test the model on."""
     chosen = items.where(is_selected()).dropna(subset=["user_id", "name"])
     hidden = F.expr("array_min(transform(names, name -> struct(md5(concat(user_id, '-', name)), name))).name")
     visible = F.when(F.size("names") >= FEWEST_TO_HIDE_ONE, F.array_remove("names", hidden)).otherwise(F.col("names"))

@@ -6,7 +6,8 @@ WITH owned (user_id, found_in) AS (
     UNION ALL SELECT if(user_id <> '', user_id, checkuppackage_id), 'packages' FROM checkup_packages
     UNION ALL SELECT checkuppackage_id, 'counters' FROM rule_counters
 )
-SELECT user_id, count(*) FILTER (found_in = 'profiles') AS profile_rows, count(*) FILTER (found_in = 'rules') AS rule_rows,
+SELECT user_id,
+       count(*) FILTER (found_in = 'profiles') AS profile_rows, count(*) FILTER (found_in = 'rules') AS rule_rows,
        count(*) FILTER (found_in = 'items') AS item_rows, count(*) FILTER (found_in = 'packages') AS package_rows,
        count(*) FILTER (found_in = 'counters') AS counter_rows
 FROM owned WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users)

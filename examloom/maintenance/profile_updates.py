@@ -12,7 +12,7 @@ from examloom.operators.mutations import update_where
 from examloom.schemas import EDITED_FIELDS, EDITS, PROFILES
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.scratch import materialize, scratch_scope
-from examloom.sources.store import TableStore
+from examloom.sources.store import Patch, TableStore
 
 
 def merge_edits(profiles: DataFrame, edits: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def merge_profile_edits(spark: SparkSession, source: str, settings: Settings = D
     update, edits = store.begin("merge_profile_edits"), store[EDITS]
     merged = update.write(PROFILES, merge_edits(store[PROFILES], edits))
     unusable = edits.withColumn("outcome", edit_defect()).where("outcome IS NOT NULL").distinct()
-    update.commit({PROFILES: merged, QUARANTINED_EDITS: unusable})
+    update.commit({PROFILES: merged, QUARANTINED_EDITS: Patch(unusable, "edit_id")})
     return merged.select(
         "user_id", "action", "sex", *EDITED_FIELDS, "lastmodifiedon", "lastevaluatedon", is_changed().alias("changed")
     )

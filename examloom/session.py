@@ -17,7 +17,9 @@ SESSION_OPTIONS = {
     # The repeated texts of rules and items compress a hundredfold, so a file split holds very many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
-    # Split a hot key's join partition even where that costs a later step one more shuffle.
+    # Split a hot key's join partition early, and even where that costs a later step one more shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rules and items are wide: join them by hash instead of sorting them when the per-user side is small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -18,7 +18,7 @@ def pytest_addoption(parser):
         default="awkward",
         help=f"comma list of data sets: folders of TEST_DATA_DIR, or variants of its sf0.001 ({', '.join(VARIANTS)})",
     )
-    parser.addoption("--larger-tables", default="sf0.01", help="the folder of TEST_DATA_DIR that models are judged on")
+    parser.addoption("--larger-tables", default="sf0.01", help="the folder of TEST_DATA_DIR that models are tested on")
 
 
 def pytest_generate_tests(metafunc):
