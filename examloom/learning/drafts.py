@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from examloom.functions.profile import SEX_SPELLINGS, is_held_out
 from examloom.functions.text import list_entries
 from examloom.operators.cooccurrence import count_together
-from examloom.operators.mutations import insert_missing
 from examloom.rules.conditions import Conditions
 from examloom.schemas import DISEASES, GUIDELINES, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings

@@ -86,6 +86,7 @@ MYSQL = {
     "1 || 0 && 0": True,
     "age > 40 xor weight > 40": False,
     "1 xor 1 xor 1": True,
+    " || ".join(f"age = {age % 50}" for age in range(500)): True,
     "!age = 1": False,
     "not age = 1": True,
     "career = 'a || b'": False,

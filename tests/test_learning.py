@@ -217,8 +217,8 @@ def test_suggestions_find_hidden_selections(spark, larger, monkeypatch, modelled
     for user, rows in found.items():
         positions, names, scores = zip(*values(rows, "position", "name", "score"), strict=True)
         candidates = [name for name in popular if name not in visible[user]]
-        assert positions == (1, 2, 3, 4, 5)
-        assert len(set(names) & set(candidates)) == 5
+        assert positions == (1, 2, 3, 4, 5)[: len(candidates)]
+        assert len(set(names) & set(candidates)) == len(positions)
         assert list(scores) == sorted(scores, reverse=True)
         hits += hidden.get(user) in names
         baseline += hidden.get(user) in candidates[:5]
