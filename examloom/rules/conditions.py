@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from examloom.frames import union_all
 from examloom.functions.status import is_true
-from examloom.rules.validation import check_expressions, lenient
+from examloom.rules.binding import with_rule_column
+from examloom.rules.validation import check_expressions
 from examloom.settings import Dialect
 from examloom.sources.small import collect_small, lookup_frame
 
@@ -61,8 +62,7 @@ class Conditions:
         """
         checked = check_expressions(self._spark, self.valid, dialect or self._dialect)
         outcomes = ", ".join([_UNKNOWN_FOR_ALL, *(checked[expression].sql or "NULL" for expression in self.valid)])
-        with lenient(profiles.sparkSession):
-            return profiles.selectExpr("*", f"array({outcomes}) AS {name}")
+        return with_rule_column(profiles, name, f"array({outcomes})")
 
     def attach(self, rules: DataFrame) -> DataFrame:
         """Keep the rules whose expression is in this set; add its `slot`, and the `reason` if it is invalid."""

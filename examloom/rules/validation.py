@@ -5,7 +5,7 @@ Expressions are trusted code: validation keeps a mistake from stopping a job, an
 
 import re
 from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -16,20 +16,13 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from examloom.rules import syntax
+from examloom.rules.binding import rule_session
 from examloom.rules.mysql import Respelling
 from examloom.schemas import PROFILES
-from examloom.session import session_options
 from examloom.settings import Dialect
 
 CASE_BLIND_COLLATION = "UTF8_LCASE"
 
-# In a rule, division by zero and failed conversions give null, names match in any case, and times are in UTC.
-RULE_OPTIONS = {
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.caseSensitive": "false",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _ARITHMETIC_FOLLOWS = re.compile(r"[\s)]*[-+*]")
 
@@ -44,20 +37,12 @@ class Checked(NamedTuple):
 _checked: WeakKeyDictionary[SparkContext, dict[tuple[str, Dialect], Checked]] = WeakKeyDictionary()
 
 
-def lenient(spark: SparkSession) -> AbstractContextManager[None]:
-    """Bind expressions under `RULE_OPTIONS`.
-
-    Spark fixes these in an expression when it resolves it, so the rest of the job keeps the session's own.
-    """
-    return session_options(spark, RULE_OPTIONS)
-
-
 def check_expressions(spark: SparkSession, expressions: Collection[str], dialect: Dialect) -> dict[str, Checked]:
     """Check expressions against the declared profile schema, each once per application."""
     known = _checked.setdefault(spark.sparkContext, {})
     if unseen := [expression for expression in expressions if (expression, dialect) not in known]:
-        with lenient(spark), _unlogged_errors():
-            profile = _trial_profile(spark)
+        with _unlogged_errors():
+            profile = _trial_profile(rule_session(spark))
             found = {expression: _analyse(profile, expression, dialect) for expression in unseen}
             found |= _failures_at_run_time(profile, {text: each.sql for text, each in found.items() if each.sql})
         known.update({(expression, dialect): checked for expression, checked in found.items()})

@@ -123,12 +123,12 @@ def _cycle(batch: Batch) -> Outputs:
         ITEMS: small_frame(batch.store.spark, [], ITEMS.ddl),
     }
     after = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
-    unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED).distinct()
+    unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED)
     return {
         **{table: Patch(after[table], table.key) for table in (PROFILES, PACKAGES, COUNTERS)},
         **{table: Patch(after[table], "user_id", cleared=users) for table in (USER_RULES, ITEMS)},
         APPLIED_EDITS: Patch(due, "user_id"),
-        QUARANTINED_EDITS: Patch(unusable, "edit_id"),
+        QUARANTINED_EDITS: Patch(unusable.dropDuplicates(["edit_id"]), "edit_id"),
     }
 
 

@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 
 from examloom.audits.expressions import text_after_first_or
 from examloom.rules import syntax
@@ -28,7 +29,14 @@ EXACT = {
     "not (name = 'x')": None,
     "weight / (height * height) > 0": None,
     "weight % height = 0": None,
+    "weight div height = 0": None,
+    "weight / 0.0 between 1 and 2": None,
+    "1 / 0 > 0 or age > 99": None,
     "age > 'old'": None,
+    "sex + 1 > 0": None,
+    "to_date(birthday, 'yyyy-MM-dd') is null": True,
+    "make_date(2000, age, 1) is null": True,
+    "split(tags, ',')[9] is null": True,
     "year(birthday) < 1980": None,
     "cast(sex as int) = 1": None,
     "weight * 100000000 > 2147483647": True,
@@ -37,6 +45,7 @@ EXACT = {
     "length(tags) * 1000000000 > 4000000000": True,
     "date_add(date '2000-01-01', age) > date '2000-02-01'": True,
     "lastmodifiedon - interval -1 day > lastmodifiedon": True,
+    "hour(lastmodifiedon) = 0 and lastmodifiedon = '1990-01-01'": True,
     "": INVALID,
     " \n": INVALID,
     "age >=": INVALID,
@@ -127,6 +136,7 @@ def test_outcomes(spark, dialect, cases):
     assert found == cases
     assert outcomes[conditions.slot(None)] is None
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert SparkSession.getActiveSession().conf.get("spark.sql.ansi.enabled") == "true"
 
 
 @pytest.mark.parametrize(
