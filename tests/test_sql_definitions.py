@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns what it states, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -12,8 +14,20 @@ def _layout(table: pa.Table):
     return [(field.name, field.type.id) for field in table.schema]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The selected jobs' results. They run side by side, as jobs that share a session must be able to."""
+
+    def run(name):
+        return JOBS[name](spark, data.path).toArrow()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected, reverse=True)}
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
-def test_job_returns_what_its_sql_states(spark, data, name):
-    actual, expected = JOBS[name](spark, data.path).toArrow(), data.sql(sql_definition(JOBS[name]))
+def test_job_returns_what_its_sql_states(results, data, name):
+    actual, expected = results[name].result(), data.sql(sql_definition(JOBS[name]))
     assert _layout(actual) == _layout(expected)
     assert_same_rows(actual, expected)
