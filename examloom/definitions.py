@@ -5,12 +5,12 @@ tables by name, assumes the default settings, and is what the tests compare the
 expressions have none, since SQL can't run text from a column.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(job: Callable) -> str | None:
     """The SQL that states a job's result, if it has any."""
-    package, _, _ = job.__module__.rpartition(".")
-    path = files(package) / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -21,7 +21,7 @@ BATCHES_IN_MEMORY = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two string columns: each `node` with its `root`, the smallest node of its component.
+    """For edges given as two columns of one type: each `node` with its `root`, the smallest node of its component.
 
     Roots themselves, and so nodes without edges, get no row.
     """
@@ -60,7 +60,7 @@ def _small_star(links: DataFrame) -> DataFrame:
             linked = np.flatnonzero(parent != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(linked), "root": names.take(parent[linked])})
 
-    return links.repartition("node").mapInArrow(contract, "node string, root string")
+    return links.repartition("node").mapInArrow(contract, links.schema.toNullable())
 
 
 def _are_stars(links: DataFrame) -> bool:
