@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examloom.frames import for_skewed_join, union_all
+from examloom.frames import union_all
 from examloom.llm.batches import flat_map, map_slices
 from examloom.llm.documents import checkpoint, uniform
 
@@ -75,16 +75,22 @@ class ChosenPaths:
         return 1 if found >= recall else ceil(log(1 - recall) / log(1 - found))
 
     def search_bucket(self, path: pa.Scalar, members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        """Carry a run on inside one task, as often as the depth that it reaches there calls for."""
+        """Carry a run on inside one task, as often as the depth that it reaches there calls for.
+
+        Gives each member that was found alike to another once, after its leader: the first that it is connected with.
+        """
         ids, sketches = members.values.field("set").to_numpy(), _matrix(members.values.field("sketch"))
-        found, runs, deepest = {}, 0, 0
+        labels, runs, deepest = np.arange(len(ids)), 0, 0
         while runs < self.runs_needed(deepest, _RECALL_IN_TASK):
             runs += 1
             for depth, rows in self._leaves(sketches, hash((path.as_py(), runs))):
                 deepest = max(deepest, depth)
-                if len(rows) > 1 and rows.tobytes() not in found:
-                    found[rows.tobytes()] = self._gather(ids[rows], sketches[rows])
-        return tuple(np.hstack([np.empty((2, 0), np.int64), *found.values()]))
+                if len(rows) > 1 and np.ptp(labels[rows]):
+                    for group in self._alike(rows, sketches):
+                        is_joined = np.bincount(labels[group], minlength=len(ids)) > 0
+                        labels[is_joined[labels]] = is_joined.argmax()
+        has_company = np.bincount(labels)[labels] > 1
+        return ids[labels[has_company]], ids[has_company]
 
     def is_dense(self, sample: np.ndarray) -> bool:
         """Whether the sketches sampled from a bucket are so alike that splitting it would hardly part them."""
@@ -108,14 +114,12 @@ class ChosenPaths:
                 parts = np.split(rows[np.argsort(tokens, kind="stable")], np.bincount(tokens).cumsum()[:-1])
                 buckets += [(depth + 1, hash((path, position, token)), part) for token, part in enumerate(parts)]
 
-    def _gather(self, ids: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaders and members in a final bucket: all of a dense one, else the groups that sketches connect."""
-        if len(ids) > self.brute_force_sets:
-            return np.full(len(ids), ids.min()), ids
-        order = np.argsort(ids)
-        labels = component_labels(_similarities(sketches[order]) >= self.threshold - 6 * self._deviation)
-        has_company = np.bincount(labels)[labels] > 1
-        return ids[order[labels[has_company]]], ids[order[has_company]]
+    def _alike(self, rows: np.ndarray, sketches: np.ndarray) -> list[np.ndarray]:
+        """The groups in a final bucket: all of a dense one, else those that comparing all sketches connects."""
+        if len(rows) > self.brute_force_sets:
+            return [rows]
+        labels = component_labels(_similarities(sketches[rows]) >= self.threshold - 6 * self._deviation)
+        return [rows[labels == label] for label in np.flatnonzero(np.bincount(labels) > 1)]
 
     @property
     def _deviation(self) -> float:
@@ -128,7 +132,7 @@ def neighbourhoods(sets: DataFrame, search: ChosenPaths) -> DataFrame:
 
     A set gets at most one row for each bucket that it ends in; no pairs are listed.
     """
-    found, runs, depth = [], 0, 1
+    sets, found, runs, depth = sets.select("set", "tokens", "sketch"), [], 0, 1
     while runs < (needed := search.runs_needed(depth, search.recall, _RECALL_IN_TASK)):
         roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in range(runs, needed)))
         levels = list(_levels(sets, sets.withColumn("path", F.explode(roots)), search))
@@ -138,25 +142,23 @@ def neighbourhoods(sets: DataFrame, search: ChosenPaths) -> DataFrame:
 
 def _levels(sets: DataFrame, rows: DataFrame, search: ChosenPaths) -> Iterator[DataFrame]:
     """Split buckets across the cluster, and give the neighbourhoods from those that end at each level."""
-    sketches = sets.select("set", "sketch")
     while True:
         members = _split(rows, search.threshold)
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("set").alias("leader"))
-        members = checkpoint(members.join(for_skewed_join(buckets.where("size > 1")), "path"))
-        fitting = members.where(F.col("size") <= search.task_sets).join(sketches, "set")
-        gathered = fitting.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("sketch", "set"))).alias("members"))
-        found = flat_map(gathered, search.search_bucket, "leader long, set long")
-
-        large = members.where(F.col("size") > search.task_sets)
-        if large.isEmpty():
+        too_large = checkpoint(buckets.where(F.col("size") > search.task_sets))
+        fitting = members.join(too_large, "path", "left_anti").groupBy("path")
+        gathered = fitting.agg(F.sort_array(F.collect_list(F.struct("set", "sketch"))).alias("members"))
+        found = flat_map(gathered.where(F.size("members") > 1), search.search_bucket, "leader long, set long")
+        if too_large.isEmpty():
             yield found
             return
-        dense = checkpoint(_dense_paths(large, sketches, search))
+
+        large = members.join(too_large, "path")
+        dense = checkpoint(_dense_paths(large, search))
         yield found.unionByName(large.join(dense, "path", "left_semi").select("leader", "set"))
-        sparse = large.join(dense, "path", "left_anti")
-        if sparse.isEmpty():
+        rows = checkpoint(large.join(dense, "path", "left_anti").select("path", "set").join(sets, "set"))
+        if rows.isEmpty():
             return
-        rows = checkpoint(sparse.join(sets, "set").select("path", "set", "tokens"))
 
 
 def _split(rows: DataFrame, threshold: float) -> DataFrame:
@@ -164,11 +166,12 @@ def _split(rows: DataFrame, threshold: float) -> DataFrame:
     branches = F.floor(1 / threshold + uniform("path")).cast("int")
     position = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
     longer = F.xxhash64("path", "branch", F.substring("tokens", 4 * position + 1, 4))
-    return rows.withColumn("branch", F.explode(F.sequence(F.lit(1), branches))).select(longer.alias("path"), "set")
+    branched = rows.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+    return branched.select(longer.alias("path"), "set", "sketch")
 
 
-def _dense_paths(members: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
-    sample = members.where(uniform("path", "set") * F.col("size") < _DENSITY_SAMPLE).join(sketches, "set")
+def _dense_paths(members: DataFrame, search: ChosenPaths) -> DataFrame:
+    sample = members.where(uniform("path", "set") * F.col("size") < _DENSITY_SAMPLE)
     samples = sample.groupBy("path").agg(F.collect_list("sketch").alias("sample"))
     is_dense = map_slices(
         lambda some: [search.is_dense(_matrix(each.values)) for each in some], F.col("sample"), "boolean"

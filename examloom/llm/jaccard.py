@@ -3,21 +3,21 @@
 Documents with equal shingle sets become one set first. `ChosenPaths` then gathers the sets into neighbourhoods, whose
 members are compared exactly. For that, every set gets a home block of bounded size, and is sent to one tile for each
 home among its neighbours. Two sets meet in the tile of their two homes and in no other, so each link is counted once
-although none is ever listed. A tile returns one row per set: its number of links there, and one set that it reaches.
+although none is ever listed. A tile returns one row per set: its links there, and the first that it reaches.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from examloom.frames import for_skewed_join
 from examloom.llm.batches import map_slices
 from examloom.llm.chosen_paths import ChosenPaths, component_labels, embed, neighbourhoods
-from examloom.llm.documents import checkpoint, document_key, pack, text_or_empty, unpack
+from examloom.llm.documents import checkpoint, pack, text_or_empty, unpack
 from examloom.llm.hashing import ngram_hashes, normalized, word_hashes
 from examloom.operators.components import connected_components
 
@@ -28,7 +28,7 @@ _COLUMNS_PER_PRODUCT = 4096
 def jaccard_join(
     documents: DataFrame, n: int = 5, search: ChosenPaths = ChosenPaths(), block_sets: int = 400
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_links`, `class_id` and `class_size`.
+    """One row per document: its integer `doc_id`, its `class_id` and its `n_links`.
 
     Two rows are linked if their sets of `n`-word shingles, in lower case, reach the search's Jaccard threshold. Every
     link is verified on the whole texts. A class is what links connect, and is named by its smallest id.
@@ -40,17 +40,18 @@ def jaccard_join(
     Copies cost nothing. Counting the links among m different texts that are all near each other takes m * m
     comparisons, which are made as matrix products in tiles of about 2 * `block_sets` sets.
     """
-    classes = _classes(documents, n, search, block_sets)
-    return classes.select("document.doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links")
+    rows, sets = _classify(documents, n, search, block_sets)
+    classed = rows.join(sets, "digest")
+    return classed.select(_id_in("name").alias("doc_id"), _id_in("first").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(
     documents: DataFrame, n: int = 5, search: ChosenPaths = ChosenPaths(), block_sets: int = 400
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of `jaccard_join`: the one with the smallest id, null last."""
-    firsts = _classes(documents, n, search, block_sets).where("document = first").select("document")
-    kept = pack(documents, document=document_key()).join(firsts, "document", "left_semi")
-    return unpack(kept.dropDuplicates(["document"]))
+    _, sets = _classify(documents, n, search, block_sets)
+    firsts = sets.where("is_first").select(F.col("first").alias("name"))
+    return unpack(pack(documents, name=_name()).dropDuplicates(["name"]).join(firsts, "name", "left_semi"))
 
 
 def shingle_set(text: str, n: int) -> np.ndarray:
@@ -60,35 +61,42 @@ def shingle_set(text: str, n: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
-def _classes(documents: DataFrame, n: int, search: ChosenPaths, block_sets: int) -> DataFrame:
-    """Each row's `document` key and `n_links`, with the `first` key and the `class_size` of its class."""
-    texts = documents.select(document_key().alias("document"), text_or_empty().alias("text"))
+def _name() -> Column:
+    """A text that is equal only for repeated rows, sorts like their ids with null last, and ends in the id."""
+    unsigned = F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(2**63)))
+    place = F.coalesce(F.lpad(F.hex(unsigned), 16, "0"), F.lit("~"))
+    return F.format_string("%s %x %s", place, F.xxhash64("text"), "doc_id")
+
+
+def _id_in(name: str) -> Column:
+    return F.substring_index(name, " ", -1).try_cast("long")
+
+
+def _classify(documents: DataFrame, n: int, search: ChosenPaths, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """The `name` of each row with the `digest` of its set; and by digest, `n_links` and the class's `first` name."""
+    texts = documents.select(_name().alias("name"), text_or_empty().alias("text"))
     summary = map_slices(
         lambda some: [_summary(shingle_set(text, n)) for text in some.to_pylist()],
         F.col("text"),
         "struct<digest: binary, shingles: long, tokens: binary, sketch: binary>",
     )
-    summaries = checkpoint(texts.select("document", summary.alias("summary")).select("document", "summary.*"))
+    rows = checkpoint(texts.select("name", summary.alias("summary")).select("name", "summary.*"))
     alike = [F.first(name).alias(name) for name in ("shingles", "tokens", "sketch")]
-    first, copies = F.min("document").alias("document"), F.count("*").alias("copies")
-    distinct = summaries.groupBy("digest").agg(first, copies, *alike)
+    distinct = rows.groupBy("digest").agg(F.min("name").alias("name"), F.count("*").alias("copies"), *alike)
     sets = checkpoint(distinct.withColumn("set", F.monotonically_increasing_id()))
 
-    visitors = checkpoint(_visitors(neighbourhoods(sets, search), sets, block_sets))
-    compared = checkpoint(_compare(visitors, texts, n, search.threshold))
-    roots = connected_components(compared.select("set", "reached")).withColumnRenamed("node", "set")
-    linked = compared.groupBy("set").agg(F.sum("links").alias("links")).join(roots, "set", "left").join(sets, "set")
-    linked = checkpoint(linked.select("digest", "document", "copies", "links", F.coalesce("root", "set").alias("root")))
-    totals = linked.groupBy("root").agg(F.min("document").alias("first"), F.sum("copies").alias("class_size"))
-    in_classes = linked.join(for_skewed_join(totals), "root").select("digest", "links", "first", "class_size")
-
-    by_digest = sets.join(in_classes, "digest", "left").select(
-        "digest",
-        F.coalesce("first", "document").alias("first"),
-        F.coalesce("class_size", "copies").alias("class_size"),
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+    compared = _compare(_visitors(neighbourhoods(sets, search), sets, block_sets), texts, n, search.threshold)
+    found = compared.groupBy("name").agg(F.sum("links").alias("links"), F.collect_set("reached").alias("reached"))
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    node = F.coalesce(F.array_min("reached"), "name").alias("node")
+    linked = checkpoint(sets.join(found, "name", "left").select("digest", "name", n_links, node, "reached"))
+
+    # Tiles have joined up all that lies within one. Only a set that reached different ones is left to join theirs.
+    roots = connected_components(linked.select("node", F.explode("reached").alias("other")))
+    first = F.coalesce("root", "node")
+    return rows.select("name", "digest"), linked.join(roots, "node", "left").select(
+        "digest", "n_links", first.alias("first"), (first == F.col("name")).alias("is_first")
     )
-    return summaries.select("document", "digest").join(for_skewed_join(by_digest), "digest")
 
 
 def _summary(shingles: np.ndarray) -> tuple[bytes, int, bytes, bytes]:
@@ -101,44 +109,41 @@ def _visitors(neighbours: DataFrame, sets: DataFrame, block_sets: int) -> DataFr
     Sets with the same smallest leader live together, in as many blocks as their number and their size call for.
     """
     gathered = neighbours.groupBy("set").agg(F.collect_set("leader").alias("leaders"))
-    members = gathered.join(sets.select("set", "document", "copies", "shingles"), "set")
+    members = gathered.join(sets.select("set", "name", "copies", "shingles"), "set")
     members = checkpoint(members.withColumn("label", F.array_min("leaders")))
     needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("shingles") / _BLOCK_SHINGLES))
     crowded = checkpoint(members.groupBy("label").agg(needed.alias("blocks")).where("blocks > 1"))
     home = F.xxhash64("label", F.pmod(F.xxhash64("set"), F.coalesce("blocks", F.lit(1))))
     housed = members.join(crowded, "label", "left").select(
-        "set", "document", "copies", home.alias("home"), F.explode("leaders").alias("leader")
+        "name", "copies", home.alias("home"), F.explode("leaders").alias("leader")
     )
     homes = housed.groupBy("leader").agg(F.collect_set("home").alias("homes"))
-    return (
-        housed.join(for_skewed_join(homes), "leader")
-        .groupBy("set", "document", "copies", "home")
-        .agg(F.array_distinct(F.flatten(F.collect_list("homes"))).alias("homes"))
-    )
+    own = [F.first(name).alias(name) for name in ("copies", "home")]
+    all_homes = F.array_distinct(F.flatten(F.collect_list("homes"))).alias("homes")
+    return housed.join(for_skewed_join(homes), "leader").groupBy("name").agg(*own, all_homes)
 
 
 def _compare(visitors: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """For each tile in which a `set` has any: its `links` to documents, and the first set `reached` through them."""
+    """For each tile in which a set has any: its `links` to documents, and the first name `reached` through them."""
     shingles = map_slices(
         lambda some: [shingle_set(text, n).tobytes() for text in some.to_pylist()], F.col("text"), "binary"
     )
-    with_shingles = texts.dropDuplicates(["document"]).join(visitors, "document").withColumn("shingles", shingles)
-    visits = with_shingles.select("set", "copies", "shingles", "home", F.explode("homes").alias("host"))
+    with_shingles = texts.dropDuplicates(["name"]).join(visitors, "name").withColumn("shingles", shingles)
+    visits = with_shingles.select("name", "copies", "shingles", "home", F.explode("homes").alias("host"))
     tiles = visits.groupBy(F.least("home", "host").alias("low"), F.greatest("home", "host").alias("high"))
-    return tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), "set long, links long, reached long")
+    return tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), "name string, links long, reached string")
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    ids, copies, homes, hosts = (tile[name].to_numpy() for name in ("set", "copies", "home", "host"))
+    tile = tile.sort_by("name")
+    copies, homes, hosts = (tile[name].to_numpy() for name in ("copies", "home", "host"))
     sets = list(map(partial(np.frombuffer, dtype=np.uint64), tile["shingles"].to_pylist()))
     sizes = np.array([len(shingles) for shingles in sets])
     shared = _intersections(sets, sizes)
     linked = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (hosts[:, None] == homes)
     np.fill_diagonal(linked, False)
-    links, order = linked @ copies, np.argsort(ids)
-    reached = ids[order][component_labels(linked[order][:, order])]
-    found = links[order] > 0
-    return pa.table({"set": ids[order][found], "links": links[order][found], "reached": reached[found]})
+    found = {"name": tile["name"], "links": linked @ copies, "reached": tile["name"].take(component_labels(linked))}
+    return pa.table(found).filter(linked.any(axis=1))
 
 
 def _intersections(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
