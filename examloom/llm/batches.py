@@ -3,7 +3,7 @@
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-# Working arrays take ten to twenty times the text that they come from, so a task works on this much at a time.
-SLICE_BYTES = 10 << 20
+# Working arrays take some twenty times the text that they come from, so a task works on this much at a time.
+SLICE_BYTES = 3 << 20
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array | Sequence], values: Column, returns: str) -> Column:
@@ -21,7 +21,7 @@ def map_slices(function: Callable[[pa.Array], pa.Array | Sequence], values: Colu
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in chain.from_iterable(map(_slices, batches)):
+        for some in _slices(batches):
             yield pa.array(function(some), kind)
 
     # The flag keeps the optimizer from copying the call into every filter and projection that uses its result.
@@ -40,7 +40,7 @@ def flat_map(
     schema = StructType([*(rows.schema[name] for name in keep), *made])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in chain.from_iterable(map(_slices, batches)):
+        for some in _slices(batches):
             parts = list(zip(*map(function, *some.drop_columns(list(keep)).columns)))
             origins = np.repeat(np.arange(len(some)), [len(part) for part in parts[0]])
             columns = [pa.array(np.concatenate(part), kind) for part, kind in zip(parts, kinds, strict=True)]
@@ -70,9 +70,11 @@ def each_list(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
 
 
-def _slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    if len(values) > 1 and values.nbytes > SLICE_BYTES:
-        yield from _slices(values[: len(values) // 2])
-        yield from _slices(values[len(values) // 2 :])
-    elif len(values):
-        yield values
+def _slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    for values in batches:
+        if len(values) > 1 and values.nbytes > SLICE_BYTES:
+            yield from _slices([values[: len(values) // 2], values[len(values) // 2 :]])
+        elif len(values):
+            yield values
+            # Workers are reused, and an idle one would otherwise hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
