@@ -44,10 +44,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its `token_ids` in place of the text, and tell whether they decode to it."""
+    """Give every row, repeats included, its `token_ids` in place of the text, and tell whether they decode to it.
+
+    The ids are decoded as read back from storage, so a task never needs an encoding and a decoding worker at once.
+    """
     vocabulary = BytePairVocabulary.load(vocabulary_file(BYTE_RANKS))
     rows = docs.select("doc_id", "lang", "source", "text", F.sha2(text_or_empty(), 256).alias("text_sha256"))
-    encoded = encode_documents(rows, vocabulary).drop("text")
+    encoded = checkpoint(encode_documents(rows, vocabulary).drop("text"))
     return encoded.withColumn("decoded", decode_tokens(F.col("token_ids"), vocabulary)).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
