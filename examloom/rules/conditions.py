@@ -31,6 +31,11 @@ EXPRESSIONS_PER_PASS = 1_000
 NOBODY = 0
 _UNKNOWN_FOR_ALL = "exists(array(user_id), anyone -> boolean(NULL))"
 
+# Some functions fail on certain values even outside ANSI mode, as LIKE does on a malformed pattern from a profile.
+# `try_add` on a date gives null for any error in its operands, and so makes such an outcome unknown. The `if` never
+# fires; it keeps Spark from computing a part that two conditions share ahead of them both, outside that guard.
+_UNKNOWN_ON_ERROR = "boolean(unix_date(try_add(DATE '1970-01-01', if(octet_length(user_id) < 0, NULL, int({})))))"
+
 
 class Conditions:
     """A set of expressions, each valid one with its slot in the `outcomes` array."""
@@ -61,12 +66,14 @@ class Conditions:
         Another `dialect` gives a second reading of the same expressions, in the same slots.
         """
         checked = check_expressions(self._spark, self.valid, dialect or self._dialect)
-        outcomes = ", ".join([_UNKNOWN_FOR_ALL, *(checked[expression].sql or "NULL" for expression in self.valid)])
+        guarded = (_UNKNOWN_ON_ERROR.format(checked[expression].sql or "NULL") for expression in self.valid)
+        outcomes = ", ".join([_UNKNOWN_FOR_ALL, *guarded])
         return with_rule_column(profiles, name, f"array({outcomes})")
 
-    def attach(self, rules: DataFrame) -> DataFrame:
+    def attach(self, rules: DataFrame, keep_others: bool = False) -> DataFrame:
         """Keep the rules whose expression is in this set; add its `slot`, and the `reason` if it is invalid."""
-        return rules.join(self._lookup, F.col("ruleexpression").eqNullSafe(F.col("known"))).drop("known")
+        is_known = F.col("ruleexpression").eqNullSafe(F.col("known"))
+        return rules.join(self._lookup, is_known, "left" if keep_others else "inner").drop("known")
 
     def warn_of_invalid(self) -> None:
         """Log every invalid expression with its reason."""

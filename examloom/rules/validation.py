@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examloom.rules import syntax
 from examloom.rules.binding import rule_session
-from examloom.rules.mysql import Respelling
+from examloom.rules.mysql import Unsupported, respell_condition
 from examloom.schemas import PROFILES
 from examloom.settings import Dialect
 
@@ -25,6 +25,11 @@ CASE_BLIND_COLLATION = "UTF8_LCASE"
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _ARITHMETIC_FOLLOWS = re.compile(r"[\s)]*[-+*]")
+# What stands before and after a literal that is a whole side of a comparison, or a bound of BETWEEN.
+_RIGHT_SIDE = r"((?<![<>-])[<>]|<>|=|\bbetween|\band)[\s(]*\Z", r"\s*(\Z|[),]|(and|or|then|else|end|when)\b)"
+_LEFT_SIDE = r"(\A|[(,]|\b(and|or|not|when|then|else))\s*\Z", r"\s*([<>](?![<>])|<>|!?=|(not\s+)?between\b)"
+# A quoted number that a cast to an integer type would cut short or refuse.
+_QUOTED_WIDE_NUMBER = re.compile(r"""(['"]) *(?![+-]?\d{1,9} *\1)([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *\1""")
 
 
 class Checked(NamedTuple):
@@ -42,17 +47,17 @@ def check_expressions(spark: SparkSession, expressions: Collection[str], dialect
     known = _checked.setdefault(spark.sparkContext, {})
     if unseen := [expression for expression in expressions if (expression, dialect) not in known]:
         with _unlogged_errors():
-            profile = _trial_profile(rule_session(spark))
+            profile = _no_profiles(rule_session(spark))
             found = {expression: _analyse(profile, expression, dialect) for expression in unseen}
-            found |= _failures_at_run_time(profile, {text: each.sql for text, each in found.items() if each.sql})
+            found |= _faults_in_constants(profile, {text: each.sql for text, each in found.items() if each.sql})
         known.update({(expression, dialect): checked for expression, checked in found.items()})
     return {expression: known[expression, dialect] for expression in expressions}
 
 
-def _trial_profile(spark: SparkSession) -> DataFrame:
-    """One row with the profile's columns, whose values the optimizer can't know."""
+def _no_profiles(spark: SparkSession) -> DataFrame:
+    """The profile's columns without a row. The optimizer can't know that, so it still compiles what it is asked."""
     columns = (f"CAST(id AS {kind}) AS `{name}`" for name, kind in PROFILES.types.items())
-    return spark.range(1, numPartitions=1).selectExpr(*columns).alias("trial_profile")
+    return spark.range(1, numPartitions=1).where("id < 0").selectExpr(*columns).alias("no_profiles")
 
 
 def _analyse(profile: DataFrame, expression: str, dialect: Dialect) -> Checked:
@@ -62,24 +67,44 @@ def _analyse(profile: DataFrame, expression: str, dialect: Dialect) -> Checked:
         return Checked(reason="the parentheses don't pair up")
     try:
         if dialect is Dialect.MYSQL:
-            respelling = Respelling(lambda sql: profile.selectExpr(sql).schema[0].dataType.typeName())
-            expression = respelling.condition(expression)
+            expression = respell_condition(expression)
         as_written = f"({expression}\n)"
         profile.where(as_written)
-    except _SPARK_ERRORS as error:
+    except (Unsupported, *_SPARK_ERRORS) as error:
         return Checked(reason=_first_line(error))
-    for sql in _spellings(as_written, ignore_case=dialect is not Dialect.EXACT):
-        try:
-            profile.where(sql)
-        except _SPARK_ERRORS:
-            continue
-        return Checked(sql)
-    return Checked(as_written)
+    spellings = _spellings(_unquote_numbers(profile, as_written), ignore_case=dialect is Dialect.IGNORE_CASE)
+    return Checked(next((sql for sql in spellings if _resolves(profile, sql)), as_written))
+
+
+def _resolves(profile: DataFrame, sql: str) -> bool:
+    try:
+        profile.where(sql)
+    except _SPARK_ERRORS:
+        return False
+    return True
+
+
+def _unquote_numbers(profile: DataFrame, expression: str) -> str:
+    """Take the quotes off fractions and long integers where they are used as numbers, as in `age >= '44.5'`.
+
+    Spark converts between dates and texts but not between dates and numbers. So a number is wanted wherever one can
+    stand and a date can't.
+    """
+
+    def unquoted(token: syntax.Token) -> str:
+        def fits(literal: str) -> bool:
+            return _resolves(profile, f"{expression[: token.start()]} {literal} {expression[token.end() :]}")
+
+        quoted = _QUOTED_WIDE_NUMBER.fullmatch(token[0])
+        return f" {quoted[2]} " if quoted and fits(quoted[2]) and not fits("DATE '2000-01-01'") else token[0]
+
+    return syntax.respell(expression, unquoted)
 
 
 def _spellings(expression: str, ignore_case: bool) -> Iterator[str]:
     """Give integers 64 bits and, if asked, texts a collation that ignores case.
 
+    A compared number becomes a double, because Spark would cut a text on the other side down to the literal's type.
     The second spelling leaves literals alone, for the few places such as ESCAPE that take only plain ones.
     """
 
@@ -92,19 +117,27 @@ def _spellings(expression: str, ignore_case: bool) -> Iterator[str]:
     def column_or_literal(token: syntax.Token) -> str:
         if token.lastgroup == "text" and ignore_case:
             return f"{token[0]} COLLATE {CASE_BLIND_COLLATION} "
-        return f"{token[0]}L" if token[0].isdigit() and _is_in_arithmetic(token) else column(token)
+        if token[0].isdigit() and _is_in_arithmetic(token):
+            return f"{token[0]}L"
+        fits_a_double = token.lastgroup == "number" and float(token[0]) < 2**53
+        return f"{token[0]}D" if fits_a_double and _is_compared(token) else column(token)
 
     yield syntax.respell(expression, column_or_literal)
     yield syntax.respell(expression, column)
 
 
+def _is_compared(token: syntax.Token) -> bool:
+    before, after = token.string[: token.start()].rstrip()[-40:].lower(), token.string[token.end() :].lower()
+    return any(re.search(start, before) and re.match(end, after) for start, end in (_LEFT_SIDE, _RIGHT_SIDE))
+
+
 def _is_in_arithmetic(token: syntax.Token) -> bool:
     before = token.string[: token.start()].rstrip("( \t\r\n")
     return before.endswith(("-", "+", "*")) or bool(_ARITHMETIC_FOLLOWS.match(token.string, token.end()))
 
 
-def _failures_at_run_time(profile: DataFrame, sql_by_expression: dict[str, str]) -> dict[str, Checked]:
-    """Find, by halving, the expressions that pass analysis but can't run, such as a malformed pattern."""
+def _faults_in_constants(profile: DataFrame, sql_by_expression: dict[str, str]) -> dict[str, Checked]:
+    """Find, by halving, the expressions that pass analysis but can't be compiled, as with a malformed pattern."""
     try:
         profile.selectExpr(f"array({', '.join(sql_by_expression.values())})").first()
         return {}
@@ -115,7 +148,7 @@ def _failures_at_run_time(profile: DataFrame, sql_by_expression: dict[str, str])
     if len(sql_by_expression) <= 1:
         return dict.fromkeys(sql_by_expression, Checked(reason=reason))
     pairs = list(sql_by_expression.items())
-    return _failures_at_run_time(profile, dict(pairs[::2])) | _failures_at_run_time(profile, dict(pairs[1::2]))
+    return _faults_in_constants(profile, dict(pairs[::2])) | _faults_in_constants(profile, dict(pairs[1::2]))
 
 
 def _first_line(error: Exception) -> str:

@@ -46,6 +46,21 @@ EXACT = {
     "date_add(date '2000-01-01', age) > date '2000-02-01'": True,
     "lastmodifiedon - interval -1 day > lastmodifiedon": True,
     "hour(lastmodifiedon) = 0 and lastmodifiedon = '1990-01-01'": True,
+    "age >= '45.5'": False,
+    "age = '45.9' or age in ('45.1', 3)": False,
+    "age between '4.5e1' and ' 45.5'": True,
+    "length(tags) < '3000000000'": True,
+    "phone > 0 and 2147483647 < phone": True,
+    "phone between 1 and 20000000000": True,
+    "phone < '2.5'": True,
+    "concat(age, '.9') = 45": False,
+    "age & 1 = 1 and 1 << 3 = 8": True,
+    "tags like concat('%', alias, '%')": None,
+    "tags like concat('%', alias, '%') or tags like concat('%', alias, '%')": None,
+    "tags rlike concat(alias, '(')": None,
+    "element_at(array(1,2,3,4,5), int(age/10)) = 4": True,
+    "element_at(array(1,2,3,4,5), int(height)) = 4": None,
+    "element_at(array(1), 0) = 1": INVALID,
     "": INVALID,
     " \n": INVALID,
     "age >=": INVALID,
@@ -118,6 +133,31 @@ MYSQL = {
     "length('男') = 3": True,
     "lastmodifiedon > '1985-01-01'": True,
     "case when age > 40 then 1 else 0 end": True,
+    "case when sex = 'F ' and age = '45 y' then 1 else 0 end": True,
+    "case when age then 1 else 0 end": True,
+    "case sex when 'f ' then age - 45 when 'm' then 1 end": False,
+    "case when height then 1 end": None,
+    "if(sex = 'f', age >= 43, weight) + if(height, 'x', 2) = 3": True,
+    "cast(age as signed) > 1 && cast('44.9 y' as signed) = 44": True,
+    "date_format(' 1980/03/09', '%m') = '03'": True,
+    "date_format('19800309', '%Y%m%d') = 19800309": True,
+    "year(birthday) is null && month('1980-02-30') is null && month('1980-02') is null": True,
+    "30 < age < 40": True,
+    "age = 45 between 1 and 2": True,
+    "!(name <=> 'x') && (name = 'x') is not true": True,
+    "tags regexp '^SMOKER|x$' && locate('CAFÉ', tags) = 8": True,
+    "sex like 'f '": False,
+    "'_' > 'a'": True,
+    "substr(tags, 0, 3) = '' && substr(tags, -4) = 'café' && substr(birthday, 1, 4) + 2 = 1980": True,
+    "-45 mod -7 = -3 && -45 div 7 = -6": True,
+    "null": None,
+    "date_format(birthday, '%W') = 'Monday'": INVALID,
+    "greatest(age, name) > 1": INVALID,
+    "concat(age / 2) = '22.5000'": INVALID,
+    "lastmodifiedon > 19850101": INVALID,
+    "age--1": INVALID,
+    "case when age end": INVALID,
+    "sex = 'F": INVALID,
     "age >= ": INVALID,
     "waistline && 1": INVALID,
     "avg(age)": INVALID,
@@ -128,8 +168,10 @@ MYSQL = {
     ("dialect", "cases"), [(Dialect.EXACT, EXACT), (Dialect.IGNORE_CASE, IGNORE_CASE), (Dialect.MYSQL, MYSQL)]
 )
 def test_outcomes(spark, dialect, cases):
+    # The person, their phone number included, is made up.
     columns = "user_id string, age int, height int, weight int, sex string, tags string, career string, birthday string"
     person = small_frame(spark, [("u1", 45, 0, 70, "F", "Smoker,Café", "cook", "1978年")], columns)
+    person = person.selectExpr("*", "'13800138000' AS phone", r"r'a\b' AS alias")
     conditions = Conditions(spark, [*cases, None], dialect)
     outcomes = conditions.evaluate(PROFILES.with_defaults(person).repartition(1)).first().outcomes
     found = {text: INVALID if conditions.reasons.get(text) else outcomes[conditions.slot(text)] for text in cases}
