@@ -1,6 +1,6 @@
 """Which exams are needed and wanted, for planning capacity and campaigns."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examloom.functions.profile import age_band, sex_group
@@ -10,7 +10,7 @@ from examloom.operators.catalog import Catalog
 from examloom.schemas import ITEMS, PROFILES
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.scratch import materialize, scratch_scope
-from examloom.sources.small import collect_small, small_frame
+from examloom.sources.small import small_frame
 from examloom.sources.store import TableStore
 from examloom.states import HIGH
 
@@ -99,21 +99,20 @@ def campaign_exam_choice(spark: SparkSession, source: str, settings: Settings =
     """
     store = TableStore(spark, source, settings)
     catalog = Catalog(store, settings, only=f"risktype = '{HIGH}'")
-    exam_sets = catalog.evaluate(store[PROFILES]).select(catalog.recommended("examitem_id").alias("exams"))
-    unreached = materialize(exam_sets.groupBy("exams").agg(F.count("*").alias("users")))
-
-    choices, total = [], 0
-    reach = gains = _users_per_exam(unreached)
-    while gains:
-        exam = min(gains, key=lambda candidate: (-gains[candidate], candidate))
-        total += gains[exam]
-        choices.append((len(choices) + 1, exam, reach[exam], gains[exam], total))
-        unreached = unreached.where(~F.array_contains("exams", exam))
-        gains = _users_per_exam(unreached) if len(choices) < CAMPAIGN_EXAMS else {}
+    exam_sets = catalog.recommended(catalog.evaluate(store[PROFILES]), "examitem_id", "user_id")
+    exam_sets = materialize(exam_sets.groupBy(F.col("ids").alias("exams")).agg(F.count("*").alias("users")))
+
+    choices, total, is_reached = [], 0, F.lit(False)
+    while len(choices) < CAMPAIGN_EXAMS and (best := _best_exam(exam_sets, is_reached)):
+        total += best.gain
+        choices.append((len(choices) + 1, best.exam, best.reach, best.gain, total))
+        is_reached |= F.array_contains("exams", best.exam)
     schema = "position int, examitem_id string, exam_users bigint, new_users bigint, total_users bigint"
     return small_frame(spark, choices, schema)
 
 
-def _users_per_exam(exam_sets: DataFrame) -> dict[str, int]:
-    counts = exam_sets.select(F.explode("exams").alias("exam"), "users").groupBy("exam").agg(F.sum("users"))
-    return dict(collect_small(counts, "exams"))
+def _best_exam(exam_sets: DataFrame, is_reached: Column) -> Row | None:
+    """The `exam` with the greatest `gain` of users not reached yet, and its whole `reach`; None if none gains."""
+    offers = exam_sets.withColumns({"exam": F.explode("exams"), "new": F.when(~is_reached, F.col("users"))})
+    gains = offers.groupBy("exam").agg(F.sum("users").alias("reach"), F.sum("new").alias("gain"))
+    return gains.where("gain > 0").orderBy(F.desc("gain"), "exam").first()

@@ -7,21 +7,24 @@ from examloom.functions.profile import PLAUSIBLE_RANGES, is_plausible, sex_group
 from examloom.functions.text import UNKNOWN, list_entries
 from examloom.schemas import DISEASE_LISTS, DISEASES, PROFILES
 from examloom.settings import DEFAULTS, Settings
-from examloom.sources.small import collect_small
+from examloom.sources.small import broadcast_if_small
 from examloom.sources.store import TableStore
 
 
 def profile_quality_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count per field how often it is missing, still at its default, or implausible, in one scan of the profiles."""
+    """Count per field how often it is missing, still at its default, or implausible."""
     store = TableStore(spark, source, settings)
-    disease_ids = [row[0] for row in collect_small(store[DISEASES].select(F.lower(DISEASES.key)), "diseases")]
+    known = broadcast_if_small(store[DISEASES].select(F.lower(DISEASES.key).alias("entry")))
+    lists = store[PROFILES].unpivot("user_id", DISEASE_LISTS, "field", "typed")
+    unknown = lists.withColumn("entry", F.explode(list_entries("typed"))).join(known, "entry", "left_anti")
+    faulty = unknown.groupBy("user_id").agg(F.collect_set("field").alias("faulty_lists"))
     implausible = {
         **{measure: ~is_plausible(measure) for measure in PLAUSIBLE_RANGES},
         "sex": sex_group() == UNKNOWN,
-        **{name: F.exists(list_entries(name), lambda entry: ~entry.isin(disease_ids)) for name in DISEASE_LISTS},
+        **{name: F.array_contains("faulty_lists", name) for name in DISEASE_LISTS},
     }
     tallies = F.array(*(_tally(field, is_bad) for field, is_bad in implausible.items()))
-    return store[PROFILES].agg(tallies.alias("tallies")).select(F.inline("tallies"))
+    return store[PROFILES].join(faulty, "user_id", "left").agg(tallies.alias("tallies")).select(F.inline("tallies"))
 
 
 def _tally(field: str, is_bad: Column) -> Column:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from examloom.jobs import JOBS
+from examloom.plans.polling import STAGES
 from examloom.session import build_session
 from examloom.settings import Dialect, Settings, load_settings
 
@@ -29,6 +30,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--feed", dest="feed_dir", help="folder that a stream's Parquet files arrive in")
     common.add_argument("--checkpoint", dest="checkpoint_dir", help="a stream's checkpoint folder")
     common.add_argument("--interval", help="keep a stream running with this trigger, such as '1 minute'")
+    common.add_argument("--start-empty", action="store_const", const=True, help="let a new stream rebuild its tables")
+    common.add_argument("--stage", choices=list(STAGES), help="the stage that poll_stage runs")
+    common.add_argument("--poll", dest="poll_seconds", type=float, help="keep a stage polling, every so many seconds")
     common.add_argument("--output", help="new folder to write the job's result to (default: print its first rows)")
 
     parser = argparse.ArgumentParser(prog="examloom", description="Guideline matching and check-up packages on Spark.")
@@ -51,8 +55,8 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
     return replace(
         settings,
         locations={**settings.locations, **dict(arguments.table)},
-        stream=replace(settings.stream, **given("feed_dir", "checkpoint_dir", "interval")),
-        **given("state_dir", "now", "mode", "dialect"),
+        stream=replace(settings.stream, **given("feed_dir", "checkpoint_dir", "interval", "start_empty")),
+        **given("state_dir", "now", "mode", "dialect", "stage", "poll_seconds"),
     )
 
 

@@ -5,8 +5,8 @@ from examloom.audits import drift, explanations, expressions, integrity, profile
 from examloom.exchange import documents, relational
 from examloom.history import feed_checks, replay, versions
 from examloom.learning import drafts, duplicates, patterns, peers, segments, selection, suggestions, weights
-from examloom.maintenance import erasure, profile_updates, regeneration, registration, rollout
-from examloom.plans import bootstrap, clean, cycle, generate, match, prepare, recommend, release
+from examloom.maintenance import erasure, profile_updates, recovery, regeneration, registration, rollout
+from examloom.plans import bootstrap, clean, cycle, generate, match, polling, prepare, recommend, release
 from examloom.streaming import edits, recommendations, stages
 
 _ALL = (
@@ -17,6 +17,7 @@ _ALL = (
     match.match_rules,
     match.match_rules_ignoring_case,
     match.match_legacy_dialect_rules,
+    match.match_imported_rules,
     generate.generate_items,
     generate.settle_matched_rules,
     generate.advance_rule_counters,
@@ -30,6 +31,9 @@ _ALL = (
     cycle.run_cycle,
     cycle.preview_cycle,
     cycle.resume_cycle_after_stop,
+    polling.poll_stage,
+    polling.run_stages_side_by_side,
+    recovery.recover_lost_work,
     erasure.erase_closed_accounts,
     profile_updates.merge_profile_edits,
     profile_updates.refresh_ages,
@@ -54,6 +58,7 @@ _ALL = (
     stages.stream_match_queue,
     stages.stream_generate_items,
     stages.stream_cycle,
+    stages.stream_rules_to_packages,
     feed_checks.missed_edits,
     feed_checks.approx_heavy_editors,
     replay.recommendations_as_of,

@@ -1,25 +1,30 @@
 """A gentler way to renew packages than Prepare's purge, which also throws away what users have selected."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examloom.frames import union_all
 from examloom.functions.keys import item_key, rule_key
 from examloom.functions.status import is_changed, is_selected
 from examloom.operators.catalog import Catalog
-from examloom.operators.items import project_items, purge_user_items
-from examloom.operators.mutations import update_where
+from examloom.operators.items import project_items
+from examloom.operators.mutations import flag, update_where
 from examloom.schemas import ITEMS, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
-from examloom.sources.store import TableStore
+from examloom.sources.scratch import materialize, scratch_scope
+from examloom.sources.store import Patch, TableStore
 from examloom.states import READY
 
-INSERTED, RENEWED, KEPT, DELETED = "inserted", "renewed", "kept", "deleted"
+log = logging.getLogger(__name__)
+
+INSERTED, RENEWED, KEPT, DELETED, CONFLICT = "inserted", "renewed", "kept", "deleted", "conflict"
 
 ITEM_ACTIONS = Table(
     "item_actions",
     "user_id string, checkupitem_id string, solution_id string, action string, status string, revision int",
 )
+ITEM_CONFLICTS = Table("item_conflicts", "user_id string, checkupitem_id string, solution_id string")
 
 
 def plan_item_actions(profiles: DataFrame, items: DataFrame, catalog: Catalog) -> DataFrame:
@@ -36,33 +41,40 @@ def plan_item_actions(profiles: DataFrame, items: DataFrame, catalog: Catalog) -
     )
     compared = wanted.join(held, ["user_id", "checkupitem_id"], "full").withColumn("action", action)
     compared = update_where(compared, _is(INSERTED), solution_id=F.col("wanted"), status=READY, revision=1)
-    return ITEM_ACTIONS.conform(_renew(compared))
+    planned = materialize(ITEM_ACTIONS.conform(_renew(compared)))
+
+    staying = items.select(ITEMS.key).join(planned.where(_is(DELETED)), ITEMS.key, "left_anti")
+    planned = flag(planned, staying, ITEMS.key, "is_taken")
+    blocked = update_where(planned, _is(INSERTED) & F.col("is_taken"), action=CONFLICT, status=None, revision=None)
+    return ITEM_ACTIONS.conform(blocked)
 
 
+@scratch_scope()
 def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge each changed user's current recommendations into their items, so that no selection is lost.
 
     Returns one row per item of those users with what was done: 'inserted', 'renewed' if it is still recommended,
-    'kept' if it no longer is but was selected, or 'deleted'.
+    'kept' if it no longer is but was selected, or 'deleted'. A recommended item whose id stays stored under another
+    user, or under none, can't be inserted: it is a 'conflict', which is logged and listed in `item_conflicts`.
     """
     store, settings = TableStore(spark, source, settings), settings.pinned()
     catalog, items, changed = Catalog(store, settings), store[ITEMS], store[PROFILES].where(is_changed())
     update = store.begin("regenerate_keeping_selections")
     actions = update.write(ITEM_ACTIONS, plan_item_actions(changed, items, catalog))
 
-    staying = actions.where(_is(RENEWED) | _is(KEPT)).select(ITEMS.key, "action")
-    theirs = _renew(items.join(changed, "user_id", "left_semi").join(staying, ITEMS.key)).drop("action")
+    renewed = _renew(items.join(actions.where(_is(RENEWED)).select(ITEMS.key, "action"), ITEMS.key)).drop("action")
     new = (
         actions.where(_is(INSERTED))
-        # An id can be taken by a row that is filed under another user, or under none. That row stays.
-        .join(items.select(ITEMS.key), ITEMS.key, "left_anti")
         .select("user_id", "solution_id", F.col("revision").alias("arrivals"))
         .join(catalog.named_solutions, "solution_id")
         .join(catalog.named_rules, ["guideline_id", "risktype"])
         .withColumn("rule_id", rule_key())
     )
-    merged = union_all([purge_user_items(items, changed), theirs, ITEMS.conform(project_items(new, settings.now))])
-    update.commit({ITEMS: merged, ITEM_ACTIONS: actions})
+    written = renewed.unionByName(ITEMS.conform(project_items(new, settings.now)))
+    patch = Patch(written, ITEMS.key, cleared=actions.where(_is(INSERTED) | _is(RENEWED) | _is(DELETED)))
+    update.commit({ITEMS: patch, ITEM_ACTIONS: actions, ITEM_CONFLICTS: actions.where(_is(CONFLICT))})
+    if conflicts := store[ITEM_CONFLICTS].count():
+        log.warning("%d recommended items weren't inserted, as other rows have their ids", conflicts)
     return actions
 
 

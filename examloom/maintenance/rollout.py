@@ -50,7 +50,8 @@ def backfill_missing_rules(spark: SparkSession, source: str, settings: Settings
     catalog = Catalog(store, settings)
     catalog.warn_of_invalid()
     users = catalog.evaluate(store[PROFILES]).select("user_id", "outcomes")
-    added = catalog.conditions.attach(missing_rules(store[USER_RULES], users, catalog, settings.now))
+    located = locate_in_catalog(store[USER_RULES], catalog)
+    added = catalog.conditions.attach(missing_rules(located, users, catalog, settings.now))
     added = USER_RULES.conform(apply_match_verdicts(added, F.when(F.col("reason").isNull(), verdict(holds()))))
 
     update = store.begin("backfill_missing_rules")

@@ -3,17 +3,15 @@
 import hashlib
 import logging
 from functools import cached_property
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from examloom.functions.lambdas import computed_once
 from examloom.functions.status import is_outside_age_range, is_published
-from examloom.rules.conditions import Conditions, true_slots
+from examloom.rules.conditions import NOBODY, Conditions, each_outcome, true_slots
 from examloom.schemas import DISEASES, EXAMS, FREQUENCIES, GUIDELINES, SOLUTIONS, Tables
 from examloom.settings import DEFAULTS, PRODUCTION, Settings
-from examloom.sources.small import broadcast_if_small, collect_small, lookup_frame, nested_literal, small_frame
+from examloom.sources.small import broadcast_if_small, collect_small, lookup_frame, small_frame
 from examloom.states import RISK_TYPES
 
 log = logging.getLogger(__name__)
@@ -131,15 +129,14 @@ class Catalog:
         offered = self.matches(evaluated, "age", *keep).join(solutions, ["guideline_id", "risktype"])
         return offered.where(~is_outside_age_range())
 
-    def recommended(self, column: str) -> Column:
-        """The `recommendations` of a profile within its own row: the sorted distinct values of a solution column."""
-        offers = self.solutions.join(self.slotted_rules, ["guideline_id", "risktype"])
-        offers = offers.selectExpr(f"{column} AS id", "slot", "startage", "endage").where("id IS NOT NULL")
-        listed = sorted(collect_small(offers, "solutions"), key=itemgetter("id"))
-        constant = nested_literal(listed, "array<struct<id: string, slot: int, startage: int, endage: int>>")
-        matching = computed_once("outcomes", lambda found: F.filter(constant, lambda offer: found[offer["slot"]]))
-        in_range = F.filter(matching, lambda offer: ~is_outside_age_range(offer["startage"], offer["endage"]))
-        return F.array_distinct(in_range["id"])
+    def recommended(self, evaluated: DataFrame, column: str, *key: str) -> DataFrame:
+        """One row per profile, named by `key`, with the sorted distinct `ids` in a column of its `recommendations`."""
+        offers = self.solutions.join(self.slotted_rules.where(F.col("slot") != NOBODY), ["guideline_id", "risktype"])
+        offers = broadcast_if_small(offers.selectExpr(f"{column} AS offered", "slot", "startage", "endage"))
+        # The slot that holds for nobody keeps a profile in the result when nothing matches it.
+        slots = each_outcome(evaluated, *key, "age").where(F.col("outcome") | (F.col("slot") == NOBODY))
+        ids = F.sort_array(F.collect_set(F.when(~is_outside_age_range(), F.col("offered"))))
+        return slots.join(offers, "slot", "left").groupBy(*key).agg(ids.alias("ids"))
 
     def warn_of_invalid(self) -> None:
         """Log every rule in use whose expression is invalid and so matches nobody."""

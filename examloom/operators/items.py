@@ -40,15 +40,17 @@ def project_items(rule_solutions: DataFrame, now: datetime) -> DataFrame:
     return rule_solutions.withColumns(derived | {name: F.lit(value) for name, value in values.items()})
 
 
-def upsert_items(items: DataFrame, new_items: DataFrame) -> DataFrame:
+def upsert_items(items: DataFrame, new_items: DataFrame, only_changed: bool = False) -> DataFrame:
     """Insert the rows of `project_items`. An item that is already stored only counts the arrivals in its revision.
 
     The ids on both sides are found first, from the keys alone. They are taken out of the new items by the key that
-    those are partitioned by already, so the new items are never shuffled.
+    those are partitioned by already, so the new items are never shuffled. With `only_changed`, stored items
+    without arrivals are left out of the result.
     """
     arriving = new_items.select(ITEMS.key, "arrivals", "solution_id", *USERS_RULE)
     repeats = materialize(arriving.join(items.select(ITEMS.key), ITEMS.key, "left_semi"))
-    raised = raise_revisions(items.join(repeats.select(ITEMS.key, "arrivals"), ITEMS.key, "left"))
+    how = "inner" if only_changed else "left"
+    raised = raise_revisions(items.join(repeats.select(ITEMS.key, "arrivals"), ITEMS.key, how))
     held = repeats.groupBy(USERS_RULE).agg(F.collect_list("solution_id").alias("held"))
     inserted = new_items.join(held, USERS_RULE, "left").where("array_contains(held, solution_id) IS NOT TRUE")
     return raised.selectExpr(*items.columns).union(inserted.selectExpr(*items.columns))
@@ -60,9 +62,9 @@ def raise_revisions(items: DataFrame) -> DataFrame:
     return update_where(items, arrivals.isNotNull(), revision=F.col("revision") + arrivals, sysflag=PENDING)
 
 
-def purge_user_items(items: DataFrame, users: DataFrame) -> DataFrame:
-    """Delete all items of some users, selected ones too."""
-    return items.join(users.select("user_id"), "user_id", "left_anti")
+def items_to_purge(items: DataFrame, users: DataFrame) -> DataFrame:
+    """All items of some users, selected ones too."""
+    return items.join(users.select("user_id"), "user_id", "left_semi")
 
 
 def join_item_age(items: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -81,6 +83,11 @@ def delete_out_of_age_items(items: DataFrame, selected: str = SELECTED, null_as_
     return items.where(~is_out_of_age(selected, null_as_zero))
 
 
+def is_filed() -> Column:
+    """Whether an item is already as `finalize_items` would leave it."""
+    return F.col("checkuppackage_id").eqNullSafe(F.col("user_id")) & F.col("sysflag").eqNullSafe(DONE)
+
+
 def finalize_items(items: DataFrame, when: Column) -> DataFrame:
     """File items under their user's package, whatever package they named before."""
     return update_where(items, when, checkuppackage_id=F.col("user_id"), sysflag=DONE)

@@ -1,4 +1,4 @@
-"""UPDATE and INSERT IGNORE for DataFrames."""
+"""Conditional and keyed updates of DataFrames."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,3 @@ def flag(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFrame:
     """Add a column that tells whether a row's value in `on` is among `keys`, a single column without repeats."""
     marks = keys.toDF(on).withColumn(name, F.lit(True))
     return rows.join(marks, on, "left").withColumn(name, F.col(name).isNotNull())
-
-
-def insert_missing(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Add the new rows whose key isn't taken."""
-    return stored.unionByName(new.join(stored.select(key), key, "left_anti"))

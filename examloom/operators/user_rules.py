@@ -44,16 +44,16 @@ def locate_in_catalog(user_rules: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def missing_rules(user_rules: DataFrame, users: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
+def missing_rules(located: DataFrame, users: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
     """The catalog rules that some users lack, as new pending rules that also carry the users' other columns.
 
-    What a user holds is shuffled as one bit per catalog rule, so only the missing rules ever become rows.
+    The stored rules come from `locate_in_catalog`. What a user holds is shuffled as one bit per catalog rule, so
+    only the missing rules ever become rows.
     """
     word = F.expr(f"position div {_WORD_BITS}").alias("word")
     bit = F.expr(f"shiftleft(1L, position % {_WORD_BITS})")
     held = (
-        locate_in_catalog(user_rules, catalog)
-        .where("position IS NOT NULL")
+        located.where("position IS NOT NULL")
         .groupBy(F.col("owner").alias("user_id"), word)
         .agg(F.bit_or(bit).alias("held"))
     )
@@ -71,36 +71,44 @@ def missing_rules(user_rules: DataFrame, users: DataFrame, catalog: Catalog, now
     ).selectExpr(*USER_RULES.columns, *_other_columns(users))
 
 
-def upsert_user_rules(
-    user_rules: DataFrame, users: DataFrame, catalog: Catalog, now: datetime, refresh: bool = False
-) -> DataFrame:
-    """Queue every catalog rule for the changed users, adding those that aren't stored.
+def find_due_rules(user_rules: DataFrame, changed: DataFrame, catalog: Catalog) -> DataFrame:
+    """Tell in `due` whether Prepare queues a stored rule again: its id names a changed user and a rule in use.
 
-    `users` has `user_id` and `changed`; all its columns are added to that user's rules. A rule that is
-    already stored keeps its expression and texts unless `refresh` is set.
+    The id decides, even in the rare rows whose `user_id` says otherwise. Texts that equal the catalog's are left
+    behind, which makes most rows several times smaller; `with_texts` brings them back.
     """
-    changed, copied = users.where("changed"), F.struct(*COPIED_COLUMNS)
-    # Texts that equal the catalog's are left behind for the joins, which makes most rows several times smaller.
+    copied = F.struct(*COPIED_COLUMNS)
     light = (
         locate_in_catalog(user_rules, catalog)
         .withColumn("own", F.when(~copied.eqNullSafe(F.col("current")), copied))
         .drop("current", *COPIED_COLUMNS)
     )
-    # The id decides whose rule it is, even in the rare rows whose user_id says otherwise.
-    is_astray = F.expr("position IS NOT NULL AND owner != user_id")
-    astray = flag(light.where(is_astray), changed.select("user_id"), "owner", "owner_changed")
-    joined = light.where(~is_astray).unionByName(astray, allowMissingColumns=True).join(users, "user_id", "left")
+    # Ids that name no rule in use stand for themselves, so that they don't all meet under one empty owner.
+    in_use = F.col("position").isNotNull()
+    owned = light.withColumn("owner", F.when(in_use, F.col("owner")).otherwise(F.col("rule_id")))
+    return flag(owned, changed.select("user_id"), "owner", "due").withColumn("due", F.col("due") & in_use)
+
+
+def with_texts(found: DataFrame, catalog: Catalog) -> DataFrame:
+    """Make whole rules of the rows of `find_due_rules` again."""
+    copied = found.join(_current_values(catalog), "position", "left").withColumn("copied", F.coalesce("own", "current"))
+    return copied.select("*", "copied.*")
+
 
-    due = F.col("position").isNotNull() & F.coalesce("owner_changed", "changed")
+def upsert_user_rules(
+    found: DataFrame, users: DataFrame, catalog: Catalog, now: datetime, refresh: bool = False
+) -> DataFrame:
+    """Queue every catalog rule for the changed users, adding those that aren't stored.
+
+    `found` has at least the due rows of `find_due_rules`. `users` has `user_id` and `changed`; any other columns are
+    added to that user's rules. A stored rule keeps its expression and texts unless `refresh` is set.
+    """
     forgotten = {"own": None} if refresh else {}
-    stored = (
-        update_where(joined, due, status=PENDING, sysflag=TO_MATCH, modifiedon=now, **forgotten)
-        .join(_current_values(catalog), "position", "left")
-        .withColumn("copied", F.coalesce("own", "current"))
-        .select("*", "copied.*")
-        .selectExpr(*USER_RULES.columns, *_other_columns(users))
-    )
-    return stored.unionByName(missing_rules(user_rules, changed, catalog, now))
+    queued = update_where(found, F.col("due"), status=PENDING, sysflag=TO_MATCH, modifiedon=now, **forgotten)
+    if carried := _other_columns(users.drop("changed")):
+        queued = queued.join(users, "user_id", "left")
+    added = missing_rules(found, users.where("changed").withColumnRenamed("changed", "due"), catalog, now)
+    return with_texts(queued, catalog).selectExpr(*USER_RULES.columns, "due", *carried).unionByName(added)
 
 
 def apply_match_verdicts(user_rules: DataFrame, verdict: Column) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from examloom.operators.packages import insert_missing_packages, lookup_app_users, users_without_package
 from examloom.operators.queues import scan_changed_users
 from examloom.plans.overrides import run_stage_query
-from examloom.schemas import ACCOUNTS, PACKAGES, PROFILES, Changes, Tables
+from examloom.schemas import ACCOUNTS, PACKAGES, PROFILES, Table, Tables
 from examloom.settings import DEFAULTS, NewUsers, Settings
-from examloom.sources.store import TableStore
+from examloom.sources.store import Append, TableStore
 
 
 def new_users(tables: Tables, settings: Settings) -> DataFrame:
@@ -22,9 +22,9 @@ def new_users(tables: Tables, settings: Settings) -> DataFrame:
     return users_without_package(tables[ACCOUNTS], tables[PACKAGES])
 
 
-def bootstrap(tables: Tables, settings: Settings) -> Changes:
-    """The packages after the bootstrap. Stored packages never change."""
-    return {PACKAGES: insert_missing_packages(tables[PACKAGES], new_users(tables, settings), settings.now)}
+def bootstrap(tables: Tables, settings: Settings) -> dict[Table, Append]:
+    """The packages that the bootstrap adds. Stored packages never change."""
+    return {PACKAGES: Append(insert_missing_packages(tables[PACKAGES], new_users(tables, settings), settings.now))}
 
 
 def bootstrap_packages(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

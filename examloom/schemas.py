@@ -15,12 +15,16 @@ _COMMA_BETWEEN_COLUMNS = re.compile(r",(?![^<]*>)")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL text, its column defaults and its file format."""
+    """A table's name, its columns as DDL text, its column defaults and its file format.
+
+    `owner` is SQL for the id, usually of a user, by whose hash a large table is laid out in buckets.
+    """
 
     name: str
     ddl: str = field(repr=False)
     defaults: Mapping[str, object] = field(default_factory=dict, compare=False, repr=False)
     format: str = "parquet"
+    owner: str | None = field(default=None, repr=False)
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -73,6 +77,7 @@ PROFILES = Table(
         "lastmodifiedon": NEVER_EDITED,
         **dict.fromkeys((*STAGE_STAMPS.values(), "lastevaluatedon"), NEVER),
     },
+    owner="user_id",
 )
 
 USER_RULES = Table(
@@ -89,6 +94,7 @@ USER_RULES = Table(
         "createdon": NEVER,
         "modifiedon": NEVER,
     },
+    owner="user_id",
 )
 
 ITEMS = Table(
@@ -97,18 +103,22 @@ ITEMS = Table(
     originate string, description string, generatedtime timestamp, worker string, revision int, sysflag string,
     checkuppackage_id string, user_id string, concernedfactors string, disease_name string, risktype string,
     solution_id string, riskdefine string, startage int, endage int""",
+    # An item whose id isn't made of its user has no owner, so that it is found both by its user and by its id.
+    owner="if(checkupitem_id = md5(concat(user_id, '-', solution_id)), user_id, NULL)",
 )
 
 PACKAGES = Table(
     "checkup_packages",
     """checkuppackage_id string, user_id string, status string, sysflag string, createby string, revision int,
     createon timestamp, generatedtime timestamp""",
+    owner="checkuppackage_id",
 )
 
 COUNTERS = Table(
     "rule_counters",
     "checkuppackage_id string, matchedrules int, generatedrules int, status string",
     defaults={"matchedrules": 0, "generatedrules": 0, "status": IN_PROCESS},
+    owner="checkuppackage_id",
 )
 
 ACCOUNTS = Table("app_users", "user_id string, signup_form string")
@@ -119,6 +129,10 @@ EDITS = Table(
     age int, suffereddiseases string, inheritdiseases string, concerndiseases string, tags string""",
 )
 
+LEGACY_RULES = Table(
+    "legacy_rules", "legacy_rule_id bigint, user_id string, ruleexpression string, status string, sysflag string"
+)
+
 GUIDELINES = Table(
     "guidelines",
     """examguideline_id string, disease_id string, originate string, concernedfactors string, description string,
@@ -139,4 +153,4 @@ FREQUENCIES = Table("exam_frequencies", "examfrequency_id string, name string")
 DERIVED_TABLES = (USER_RULES, ITEMS, PACKAGES, COUNTERS)
 STATE_TABLES = (PROFILES, *DERIVED_TABLES)
 CATALOG_TABLES = (GUIDELINES, SOLUTIONS, DISEASES, EXAMS, FREQUENCIES)
-SOURCE_TABLES = (*STATE_TABLES, *CATALOG_TABLES, ACCOUNTS, EDITS)
+SOURCE_TABLES = (*STATE_TABLES, *CATALOG_TABLES, ACCOUNTS, EDITS, LEGACY_RULES)

@@ -64,15 +64,15 @@ class StreamSettings:
     checkpoint_dir: where the stream records its progress; by default inside the state folder.
     bytes_per_batch: the most input that one micro-batch takes.
     interval: such as "1 minute", to keep running; without one the stream stops once it has caught up.
-    redelivery_window: such as "3 days", to forget older edit ids. That is exact for a feed that is
-        read in order of arrival. Without one, ids are remembered for ever and any order is fine.
+    start_empty: whether a stream that builds state tables empties them when it first starts on a state
+        folder, to rebuild them from its feed alone. Otherwise it goes on from what is stored.
     """
 
     feed_dir: str | None = None
     checkpoint_dir: str | None = None
     bytes_per_batch: int = 64 * 1024**3
     interval: str | None = None
-    redelivery_window: str | None = None
+    start_empty: bool = False
 
 
 @dataclass(frozen=True)
@@ -100,6 +100,8 @@ class Settings:
     refresh_rules: whether Prepare copies a guideline's current texts into rules that are already stored.
     selected_status: the item status that protects an item from Clean.
     null_as_zero: whether Clean reads missing ages and age bounds as zero.
+    stage: the stage that the job `poll_stage` runs.
+    poll_seconds: how often a polling stage looks for new work; without it the stage stops once none is left.
     """
 
     state_dir: str | None = None
@@ -110,6 +112,8 @@ class Settings:
     refresh_rules: bool = False
     selected_status: str = SELECTED
     null_as_zero: bool = False
+    stage: str = "prepare"
+    poll_seconds: float | None = None
     new_users: NewUsers = NewUsers.WITHOUT_PACKAGE
     queries: StageQueries = StageQueries()
     database: DatabaseSettings = field(default_factory=DatabaseSettings)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
+MAX_SMALL_BYTES = 64 * 1024**2
 
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
@@ -35,7 +36,7 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | St
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a table once and mark it for broadcast; beyond the size bound, leave it to a shuffle join."""
     found = rows.limit(MAX_SMALL_ROWS + 1).toArrow()
-    if found.num_rows > MAX_SMALL_ROWS:
+    if found.num_rows > MAX_SMALL_ROWS or found.nbytes > MAX_SMALL_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
 

@@ -6,21 +6,23 @@ therefore see all of a job's changes or none. Tables that no job has changed are
 folder, which is never written to.
 
     <state>/commits/00000007.json
-    <state>/data/00000007-<run>/<table>-<attempt>/part-*.parquet
+    <state>/data/00000007-<run>/<table>-<attempt>/[bucket=<n>/]part-*.parquet
 """
 
 import hashlib
 import json
 import logging
+import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examloom.schemas import SOURCE_TABLES, Table
+from examloom.schemas import SOURCE_TABLES, Changes, Table, Tables
 from examloom.session import concurrently
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.paths import SharedPath
@@ -33,6 +35,14 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 8
 FOLD_SHARE = 0.25
 
+# A table that takes patches is partitioned by the hash of its owner, into buckets of about this size.
+BUCKET_BYTES = 128 * 1024**2
+MAX_BUCKETS = 16_384
+NO_OWNER = -1
+
+# A local file system's rename overwrites, so jobs in one process take turns to add their commit files.
+_COMMIT_LOCK = threading.Lock()
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
@@ -50,7 +60,7 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Patch:
-    """A change that costs its own size to write instead of the table's, for micro-batches.
+    """A change that costs its own size to write instead of the table's.
 
     `rows` replace the stored rows with the same value in column `key`. If some keys may lose all their
     rows, `cleared` holds every replaced key.
@@ -60,6 +70,11 @@ class Patch:
     key: str
     cleared: DataFrame | None = None
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The whole table after this change."""
+        replaced = (self.rows if self.cleared is None else self.cleared).select(self.key)
+        return self.rows.select(*stored.columns).unionByName(stored.join(replaced, self.key, "left_anti"))
+
 
 @dataclass(frozen=True)
 class Append:
@@ -71,13 +86,25 @@ class Append:
 Change = DataFrame | Append | Patch
 
 
+def applied(tables: Tables, changes: Mapping[Table, DataFrame | Patch]) -> Changes:
+    """The changed tables in full, without writing them."""
+    return {
+        table: change.applied_to(tables[table]) if isinstance(change, Patch) else change
+        for table, change in changes.items()
+    }
+
+
 @dataclass(frozen=True)
 class Stored:
-    """Where a table lies: the paths of its base, and those of each later patch's rows and keys."""
+    """Where a table lies: the paths of its base, and those of each later patch's rows and keys.
+
+    With more than one of `buckets`, the first path of the base is partitioned into them.
+    """
 
     base: list[str] = field(default_factory=list)
     key: str | None = None
     patches: list[tuple[str, str]] = field(default_factory=list)
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -95,17 +122,27 @@ def _whole(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _bucket(owner: Column, buckets: int) -> Column:
+    return F.when(owner.isNull(), NO_OWNER).otherwise(F.pmod(F.hash(owner), F.lit(buckets)))
+
+
 class TableStore(Mapping[Table, DataFrame]):
     """The tables as of the newest commit, by their declaration: `store[PROFILES]`."""
 
     def __init__(self, spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
-        self.root = SharedPath(spark, settings.state_dir or str(new_folder(spark, "state")))
+        self._state_dir = settings.state_dir
         self._sources = {
             table: settings.locations.get(table.name, f"{source}/{table.name}.parquet") for table in SOURCE_TABLES
         }
         self.head = Commit()
-        self.refresh()
+        if settings.state_dir:
+            self.refresh()
+
+    @cached_property
+    def root(self) -> SharedPath:
+        """The state folder. Unless one is configured, a new one is named when a job first needs it."""
+        return SharedPath(self.spark, self._state_dir or str(new_folder(self.spark, "state")))
 
     def __iter__(self) -> Iterator[Table]:
         return iter(SOURCE_TABLES)
@@ -116,12 +153,13 @@ class TableStore(Mapping[Table, DataFrame]):
     def __getitem__(self, table: Table) -> DataFrame:
         return self._assemble(table, _whole)
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, keys: DataFrame, owners: DataFrame | None = None) -> DataFrame:
         """A table's rows with some values in the columns of `keys`.
 
-        They are picked before patches are applied, so while the keys are few the table is scanned but not shuffled.
+        They are picked before patches are applied, so while the keys are few the table isn't shuffled. Given their
+        `owners`, as a single column, only the buckets of those are read.
         """
-        return self._assemble(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        return self._assemble(table, lambda rows: rows.join(keys, keys.columns, "left_semi"), owners)
 
     def refresh(self) -> None:
         """Move on to the newest commit. DataFrames read before keep showing their own version."""
@@ -144,7 +182,9 @@ class TableStore(Mapping[Table, DataFrame]):
             keys.append(self._read(keys_only, keys_path).withColumn("patch", F.lit(number)))
         cleared = reduce(DataFrame.union, keys)
         latest = cleared.groupBy(stored.key).agg(F.max("patch").alias("patch"))
-        current = pick(reduce(DataFrame.union, rows)).join(latest, [stored.key, "patch"], "left_semi")
+        current = pick(reduce(DataFrame.union, rows))
+        if len(rows) > 1:
+            current = current.join(latest, [stored.key, "patch"], "left_semi")
         return Patch(table.conform(current), stored.key, cleared.select(stored.key))
 
     def begin(self, job: str) -> "Update":
@@ -164,8 +204,22 @@ class TableStore(Mapping[Table, DataFrame]):
         """Write changed tables and make them the current ones, all or none."""
         self.begin(job).commit(changes)
 
+    def commit_when_current(self, job: str, work: Callable[[], Mapping[Table, Change]]) -> None:
+        """Work changes out and commit them; whenever another job commits first, start again from its state."""
+        while True:
+            try:
+                return self.commit(job, work())
+            except ConcurrentCommit:
+                self.refresh()
+
+    def keep_result(self, job: str, rows: DataFrame) -> DataFrame:
+        """Write out the result of a job that commits nothing, so that its scratch files can go."""
+        path = f"{self.root}/results/{job}-{uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def superseded_paths(self) -> list[str]:
-        """The folders of earlier versions and abandoned attempts, for a retention job to delete."""
+        """The folders of earlier versions, abandoned attempts and kept results, for a retention job to delete."""
         stored = self.head.tables.values()
         paths = [path for table in stored for path in table.base]
         paths += [path for table in stored for patch in table.patches for path in patch]
@@ -174,15 +228,24 @@ class TableStore(Mapping[Table, DataFrame]):
             str(folder)
             for folder in self.root.glob("data/*/*")
             if folder.name not in current and int(folder.parent.name.partition("-")[0]) <= self.head.version
-        ]
+        ] + [str(folder) for folder in self.root.glob("results/*")]
 
-    def _assemble(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _assemble(
+        self, table: Table, pick: Callable[[DataFrame], DataFrame], owners: DataFrame | None = None
+    ) -> DataFrame:
+        base = pick(self._base(table, owners))
+        return table.conform(self.merged_patches(table, pick).applied_to(base)) if self.locate(table).patches else base
+
+    def _base(self, table: Table, owners: DataFrame | None) -> DataFrame:
         stored = self.locate(table)
-        base = pick(self._read(table, *stored.base)) if stored.base else small_frame(self.spark, [], table.ddl)
-        if not stored.patches:
-            return base
-        patch = self.merged_patches(table, pick)
-        return table.conform(base.join(patch.cleared, patch.key, "left_anti").unionByName(patch.rows))
+        if stored.buckets == 1:
+            return self._read(table, *stored.base) if stored.base else small_frame(self.spark, [], table.ddl)
+        partitioned, *appended = stored.base
+        rows = self._read(replace(table, ddl=f"{table.ddl}, bucket int"), partitioned)
+        if owners is not None:
+            wanted = owners.select(_bucket(owners[0], stored.buckets)).distinct().collect()
+            rows = rows.where(F.col("bucket").isin(NO_OWNER, *(bucket for (bucket,) in wanted)))
+        return rows.drop("bucket").union(self._read(table, *appended)) if appended else rows.drop("bucket")
 
     def _read(self, table: Table, *paths: str) -> DataFrame:
         return self.spark.read.load(list(paths), table.format, table.ddl, **FORMAT_OPTIONS[table.format])
@@ -221,8 +284,10 @@ class Update:
             tables=self._next.tables | {table.name: Stored() for table in emptied} | written,
             progress={**self._next.progress, **(progress or {})},
         )
+        commit_file = self._store.root / f"commits/{commit.version:08d}.json"
         try:
-            (self._store.root / f"commits/{commit.version:08d}.json").create_text(json.dumps(asdict(commit), indent=1))
+            with _COMMIT_LOCK:
+                commit_file.create_text(json.dumps(asdict(commit), indent=1))
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {commit.version} of {self._store.root} already exists") from error
         self._store.head = commit
@@ -234,13 +299,17 @@ class Update:
         stored = self._store.locate(table)
         if stored == Stored():
             return self._apply(table, change.rows)
-        if stored.patches and (isinstance(change, Append) or change.key != stored.key):
-            stored = self._fold(table)
         if isinstance(change, Append):
-            return Stored(stored.base + self._apply(table, change.rows).base)
+            stored = self._fold(table) if stored.patches else stored
+            return replace(stored, base=stored.base + self._apply(table, change.rows).base)
+        rows_path, keys_path = self._save_patch(table.name, table, change)
+        if self._store.spark.read.load(keys_path, table.format, table.ddl).isEmpty():
+            return stored
+        if stored.key not in (None, change.key) or stored.buckets == 1 < self._buckets_for(table):
+            stored = self._fold(table)
         if len(stored.patches) >= MAX_PATCHES:
             stored = self._compact(table, stored)
-        return Stored(stored.base, change.key, [*stored.patches, self._save_patch(table.name, table, change)])
+        return replace(stored, key=change.key, patches=[*stored.patches, (rows_path, keys_path)])
 
     def _compact(self, table: Table, stored: Stored) -> Stored:
         if self._size(rows_path for rows_path, _ in stored.patches) >= FOLD_SHARE * self._size(stored.base):
@@ -249,7 +318,15 @@ class Update:
         return replace(stored, patches=[self._save_patch(f"{table.name}.merged", table, merged)])
 
     def _fold(self, table: Table) -> Stored:
-        return Stored([self._save(f"{table.name}.folded", table.format, self._store[table])])
+        rows, buckets = self._store[table], self._buckets_for(table)
+        if buckets == 1:
+            return Stored([self._save(f"{table.name}.folded", table.format, rows)])
+        rows = rows.withColumn("bucket", _bucket(F.expr(table.owner), buckets)).hint("rebalance", "bucket")
+        return Stored([self._save(f"{table.name}.folded", table.format, rows, by="bucket")], buckets=buckets)
+
+    def _buckets_for(self, table: Table) -> int:
+        size = self._size(self._store.locate(table).base) if table.owner else 0
+        return min(max(1, math.ceil(size / BUCKET_BYTES)), MAX_BUCKETS)
 
     def _size(self, paths: Iterable[str]) -> int:
         return sum(SharedPath(self._store.spark, path).size() for path in paths)
@@ -260,12 +337,13 @@ class Update:
             return rows_path, rows_path
         return rows_path, self._save(f"{name}.keys", table.format, patch.cleared.select(patch.key).distinct())
 
-    def _save(self, name: str, file_format: str, rows: DataFrame) -> str:
+    def _save(self, name: str, file_format: str, rows: DataFrame, by: str | None = None) -> str:
         if name not in self._written:
             if finished := self._folder.last(f"{name}-*/_SUCCESS"):
                 self._written[name] = str(finished.parent)
             else:
                 attempt = f"{name}-{uuid4().hex}"
-                rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(f"{self._folder}/{attempt}")
+                writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+                writer.save(f"{self._folder}/{attempt}", partitionBy=by)
                 self._written[name] = str(self._folder.last(attempt))
         return self._written[name]

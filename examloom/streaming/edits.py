@@ -34,6 +34,7 @@ CHANGED_USERS = Table(
 EDIT_SESSIONS = Table(
     "edit_sessions",
     "user_id string, session_start timestamp, session_end timestamp, edit_count bigint, last_edit_id bigint",
+    owner="user_id",
 )
 HOURLY_LOAD = Table(
     "hourly_edit_load",

@@ -30,10 +30,14 @@ TRACED_ITEMS = Feed(
     Table("traced_items", f"{RECOMMENDED_ITEMS.table.ddl}, guideline_id string, catalog_version string")
 )
 RUNNING_COUNTERS = Table(
-    "running_rule_counters", "checkuppackage_id string, matchedrules bigint, generatedrules bigint, status string"
+    "running_rule_counters",
+    "checkuppackage_id string, matchedrules bigint, generatedrules bigint, status string",
+    owner="checkuppackage_id",
 )
 ALERTS = Table(
-    "high_risk_alerts", "user_id string, guideline_id string, disease_id string, edit_id bigint, alerted_at timestamp"
+    "high_risk_alerts",
+    "user_id string, guideline_id string, disease_id string, edit_id bigint, alerted_at timestamp",
+    owner="user_id",
 )
 
 

@@ -18,10 +18,9 @@ class Repeats:
     time: str
     identity: tuple[str, ...]
 
-    def track(self, stream: DataFrame, window: str | None) -> DataFrame:
-        """Add the running counts to a stream. With a `window`, older rows are forgotten and taken for repeats."""
-        remembered = stream.withWatermark(self.time, window) if window else stream
-        counts = remembered.groupBy(self.time, *self.identity).agg(F.count("*").alias("copies_ever"))
+    def track(self, stream: DataFrame) -> DataFrame:
+        """Add the running counts to a stream. None is ever forgotten, since a first delivery may be of any age."""
+        counts = stream.groupBy(self.time, *self.identity).agg(F.count("*").alias("copies_ever"))
         return stream.unionByName(counts, allowMissingColumns=True)
 
     def collapse(self, batch: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading a feed, committing micro-batches exactly once, and replaying a table."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +17,11 @@ from examloom.settings import Settings
 from examloom.sources.feeds import Feed
 from examloom.sources.paths import OwnFolder, SharedPath
 from examloom.sources.scratch import materialize, scratch_scope
-from examloom.sources.store import Patch, TableStore, Update
+from examloom.sources.store import ConcurrentCommit, Patch, TableStore, Update
 from examloom.streaming.repeats import Repeats
 
+log = logging.getLogger(__name__)
+
 # State grows with the users or the edits, so it is kept on disk and checkpointed as a log of changes.
 STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +54,8 @@ class Batch:
 
     def stored(self, table: Table, user_column: str = "user_id") -> DataFrame:
         """The stored rows of this batch's users."""
-        return self.store.lookup(table, self.rows.select(F.col("user_id").alias(user_column)).distinct())
+        users = self.rows.select(F.col("user_id").alias(user_column)).distinct()
+        return self.store.lookup(table, users, owners=users)
 
     def profiles(self) -> DataFrame:
         """The profiles of this batch's users, for joining to its rows, of which one user may have very many."""
@@ -68,6 +72,7 @@ class StreamJob:
     repeats: how to recognise redelivered rows, if the job must; its batches then have `new_rows`.
     catalog_rules: a condition on the catalog's rules, if the job needs only some.
     reloads_catalog: whether each micro-batch reads the catalog anew.
+    builds: the state tables that the setting `start_empty` empties.
     """
 
     name: str
@@ -77,12 +82,15 @@ class StreamJob:
     repeats: Repeats | None = None
     catalog_rules: str = "true"
     reloads_catalog: bool = False
+    builds: tuple[Table, ...] = ()
 
     def start(self, arriving: DataFrame, store: TableStore, settings: Settings) -> StreamingQuery:
         """Start on any streaming DataFrame with the source's columns, or resume from the checkpoint."""
+        if settings.stream.start_empty and self.builds and self.name not in store.head.progress:
+            store.begin(f"{self.name} start").commit({}, emptied=self.builds, progress={self.name: -1})
         stream = self.upstream(arriving) if self.upstream else arriving
         if self.repeats:
-            stream = self.repeats.track(stream, settings.stream.redelivery_window)
+            stream = self.repeats.track(stream)
         catalog, interval = Catalog(store, settings, self.catalog_rules), settings.stream.interval
         writer = (
             stream.writeStream.foreachBatch(partial(self._process, store, catalog, settings))
@@ -117,8 +125,16 @@ class StreamJob:
         # Writing the batch out runs its stateful operators once and in full, also when it is then skipped. It
         # comes back in the job's own session, with a known size and with adaptive execution against skew.
         rows = materialize(self.repeats.collapse(rows) if self.repeats else rows, store.spark)
+        while not rows.isEmpty():
+            try:
+                return self._attempt(store, catalog, settings, rows, batch_id)
+            except ConcurrentCommit:
+                log.info("%s was overtaken in batch %d, and starts it again from the newer state", self.name, batch_id)
+
+    @scratch_scope()
+    def _attempt(self, store: TableStore, catalog: Catalog, settings: Settings, rows: DataFrame, batch_id: int) -> None:
         store.refresh()
-        if batch_id <= store.head.progress.get(self.name, -1) or rows.isEmpty():
+        if batch_id <= store.head.progress.get(self.name, -1):
             return
         settings = settings.pinned()
         update = store.begin(f"{self.name} batch {batch_id}")

@@ -1,11 +1,14 @@
 """The stages as streams: Match and Generate on arriving rules, and the whole cycle on arriving edits."""
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examloom.functions.status import verdict
+from examloom.operators.counters import COUNTED_MATCHES, item_tallies, rule_tallies
 from examloom.operators.edits import (
     ACCEPTED,
     EDIT_ORDER,
@@ -14,28 +17,36 @@ from examloom.operators.edits import (
     newest_edits,
     with_outcome,
 )
-from examloom.operators.items import join_rule_solutions, project_items, raise_revisions
+from examloom.operators.items import is_filed, join_rule_solutions, project_items, raise_revisions
 from examloom.operators.mutations import flag, update_where
 from examloom.operators.queues import scan_matched_rules, scan_pending_rules
+from examloom.operators.user_rules import with_solution_count
+from examloom.plans.clean import clean
 from examloom.plans.cycle import cycle_within
-from examloom.plans.match import REJECTED, REJECTED_RULES
+from examloom.plans.generate import take_matches
+from examloom.plans.match import REJECTED, REJECTED_RULES, match
+from examloom.plans.release import release
 from examloom.rules.conditions import condition_passes, evaluate_rules, reject_invalid_rules
 from examloom.schemas import COUNTERS, DERIVED_TABLES, EDITS, ITEMS, PACKAGES, PROFILES, RULE_TEXTS, USER_RULES, Table
-from examloom.settings import DEFAULTS, Settings
+from examloom.settings import DEFAULTS, Settings, StreamSettings
 from examloom.sources.feeds import Feed
 from examloom.sources.scratch import materialize
-from examloom.sources.small import small_frame
-from examloom.sources.store import Patch, TableStore
+from examloom.sources.store import Patch, TableStore, applied
+from examloom.states import DISMATCH, DONE, GENERATED, MATCH, MATCHED, PENDING, RELEASED, STAGE_STAMPS
 from examloom.streaming.runner import Batch, Outputs, StreamJob
 
+FROM_SCRATCH = Settings(stream=StreamSettings(start_empty=True))
+
 VERDICTS = Feed(Table("verdicts", "rule_id string, user_id string, verdict string"))
 RULE_QUARANTINE = Feed(REJECTED_RULES)
 
 # Per item that the Generate stream has touched: its arrivals, whether the stream made it, and its first rule by id.
-ITEM_ARRIVALS = Table("item_arrivals", "checkupitem_id string, arrivals bigint, inserted boolean, rule_id string")
+ITEM_ARRIVALS = Table(
+    "item_arrivals", "checkupitem_id string, arrivals bigint, inserted boolean, rule_id string", owner="checkupitem_id"
+)
 
 # Per user, the edit that the cycle stream applied last.
-APPLIED_EDITS = Table("applied_edits", "user_id string, lastmodifiedon timestamp, edit_id bigint")
+APPLIED_EDITS = Table("applied_edits", "user_id string, lastmodifiedon timestamp, edit_id bigint", owner="user_id")
 
 
 def _match(batch: Batch) -> Outputs:
@@ -64,10 +75,10 @@ def _generate(batch: Batch) -> Outputs:
     key, from_rule = ITEMS.key, ("subgroup", *RULE_TEXTS)
     new_items = project_items(join_rule_solutions(batch.rows, batch.catalog.named_solutions), batch.settings.now)
     arriving = materialize(new_items.selectExpr(*ITEMS.columns, "rule_id", "arrivals"))
-    earlier = batch.store.lookup(ITEM_ARRIVALS, arriving.select(key))
+    earlier = batch.store.lookup(ITEM_ARRIVALS, arriving.select(key), owners=arriving.select(key))
     earlier = earlier.select(key, F.struct("arrivals", "inserted", "rule_id").alias("earlier"))
     offered = arriving.select(key, "rule_id", "arrivals", F.struct(*from_rule).alias("offered"))
-    repeated = materialize(batch.store.lookup(ITEMS, arriving.select(key)))
+    repeated = materialize(batch.store.lookup(ITEMS, arriving.select(key), owners=arriving.select("user_id")))
 
     # An item that this stream made takes the texts of its first rule by id, in whichever batch that arrives.
     takes_over = F.expr("earlier.inserted AND rule_id < earlier.rule_id")
@@ -113,38 +124,86 @@ def _due_profiles(batch: Batch) -> DataFrame:
 
 def _cycle(batch: Batch) -> Outputs:
     due = materialize(_due_profiles(batch))
-    users = due.select("user_id")
+    of_due_users = replace(batch, rows=due)
     theirs = {
         PROFILES: PROFILES.conform(due),
-        USER_RULES: materialize(batch.store.lookup(USER_RULES, users)),
-        PACKAGES: batch.store.lookup(PACKAGES, users.toDF(PACKAGES.key)),
-        COUNTERS: batch.store.lookup(COUNTERS, users.toDF(COUNTERS.key)),
-        # Their items would all be purged, so they aren't even read.
-        ITEMS: small_frame(batch.store.spark, [], ITEMS.ddl),
+        **{table: of_due_users.stored(table) for table in (USER_RULES, ITEMS)},
+        **{table: of_due_users.stored(table, table.key) for table in (PACKAGES, COUNTERS)},
+        COUNTED_MATCHES: batch.store[COUNTED_MATCHES],
     }
-    after = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
+    changes = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
+    rejected = changes.pop(REJECTED_RULES, batch.store[REJECTED_RULES].limit(0))
+    if not isinstance(changes[ITEMS], Patch):
+        changes[ITEMS] = Patch(changes[ITEMS], ITEMS.key, cleared=changes[ITEMS].unionByName(theirs[ITEMS]))
     unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED)
     return {
-        **{table: Patch(after[table], table.key) for table in (PROFILES, PACKAGES, COUNTERS)},
-        **{table: Patch(after[table], "user_id", cleared=users) for table in (USER_RULES, ITEMS)},
+        **{table: rows if isinstance(rows, Patch) else Patch(rows, table.key) for table, rows in changes.items()},
+        REJECTED_RULES: Patch(rejected, "user_id", cleared=due),
         APPLIED_EDITS: Patch(due, "user_id"),
         QUARANTINED_EDITS: Patch(unusable.dropDuplicates(["edit_id"]), "edit_id"),
     }
 
 
-CYCLE = StreamJob("cycle", EDITS, _cycle, reloads_catalog=True)
+CYCLE = StreamJob("cycle", EDITS, _cycle, reloads_catalog=True, builds=DERIVED_TABLES)
 
 
-def stream_cycle(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_cycle(spark: SparkSession, source: str, settings: Settings = FROM_SCRATCH) -> DataFrame:
     """Apply edits as they arrive and take their users, and only those, through all five stages.
 
-    Each micro-batch patches the five state tables in one commit. In a new state folder all but the profiles start
-    empty. Unusable edits go to the table `quarantined_edits`. Returns the stored items afterwards.
+    Each micro-batch patches the five state tables in one commit. With `stream.start_empty`, as in the default
+    settings of a library call, all but the profiles start empty. Unusable edits go to the table `quarantined_edits`,
+    and rules with an invalid expression to `rejected_rules`. Returns the stored items afterwards.
     """
     store = TableStore(spark, source, settings)
-    if store.head.version == 0:
-        store.begin("stream_cycle").commit({}, emptied=DERIVED_TABLES)
     CYCLE.run(store, settings)
     return store[ITEMS].select(
         ITEMS.key, "user_id", "solution_id", "risktype", "name", "frequency", "revision", "sysflag", "checkuppackage_id"
     )
+
+
+def _rules_to_packages(batch: Batch) -> Outputs:
+    store, catalog, settings = batch.store, batch.catalog, batch.settings
+    state = {
+        USER_RULES: batch.rows,
+        PROFILES: materialize(batch.stored(PROFILES)),
+        **{table: batch.stored(table, table.key) for table in (PACKAGES, COUNTERS)},
+    }
+    state |= applied(state, match(state, settings))
+    state[USER_RULES] = materialize(state[USER_RULES])
+
+    matched = scan_matched_rules(state[USER_RULES])
+    generated = _generate(replace(batch, rows=matched))
+    taken = with_solution_count(matched, catalog.named_solutions)
+    state |= applied(state, take_matches(state | {COUNTED_MATCHES: store[COUNTED_MATCHES]}, taken, settings))
+    state[ITEMS] = materialize(generated[ITEMS].applied_to(batch.stored(ITEMS).where(~is_filed())))
+    state[COUNTERS] = materialize(state[COUNTERS])
+
+    state |= applied(state, release(state, settings))
+    return generated | {table: Patch(rows, table.key) for table, rows in state.items()}
+
+
+RULES_TO_PACKAGES = StreamJob("rules_to_packages", USER_RULES, _rules_to_packages, builds=(USER_RULES,))
+
+
+def stream_rules_to_packages(spark: SparkSession, source: str, settings: Settings = FROM_SCRATCH) -> DataFrame:
+    """Store rules as they arrive, take them through Match and Generate, and release their users' packages.
+
+    Each micro-batch is one commit, so a replayed one counts nothing twice. Rules with an invalid expression are listed
+    in `rejected_rules`. With `stream.start_empty`, as in the default settings of a library call, the stored rules start
+    empty. Once the stream has caught up, Clean and Release run on everything. Returns where each user of a rule ends.
+    """
+    store = TableStore(spark, source, settings)
+    RULES_TO_PACKAGES.run(store, settings)
+    for stage in (clean, release):
+        store.commit_when_current(stage.__name__, partial(stage, store, settings.pinned()))
+
+    stamps = [STAGE_STAMPS[stage] for stage in (MATCHED, GENERATED, RELEASED)]
+    packages = store[PACKAGES].selectExpr(f"{PACKAGES.key} AS user_id", "status AS package_status")
+    return (
+        rule_tallies(store[USER_RULES], PENDING, DISMATCH, MATCH, DONE)
+        .join(item_tallies(store[ITEMS]), "user_id", "left")
+        .fillna(0)
+        .join(store[COUNTERS].drop("status").withColumnRenamed(COUNTERS.key, "user_id"), "user_id", "left")
+        .join(packages, "user_id", "left")
+        .join(store[PROFILES].selectExpr("user_id", "status AS profile_status", *stamps), "user_id", "left")
+    )

@@ -21,6 +21,7 @@ REQUIRED = {
     "user_rules": {"user_id", "guideline_id", "createdon", "modifiedon"},
     "rule_counters": {"matchedrules", "generatedrules", "status"},
     "profile_edits": {"receivedon"},
+    "legacy_rules": {"user_id"},
 }
 
 
@@ -55,8 +56,8 @@ class Dataset:
 
     def sql(self, query):
         with duckdb.connect() as connection:
-            for table in SOURCE_TABLES:
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{self.path}/{table.name}.parquet'")
+            for path in Path(self.path).glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
             return connection.sql(query).to_arrow_table()
 
     @cached_property

@@ -108,6 +108,21 @@ class Model:
         for table, rows in zip(STATE_TABLES, state, strict=True):
             assert_same_rows(store[table], [{name: row.get(name) for name in table.columns} for row in rows.values()])
 
+    def end_of(self, user):
+        """Where a user stands in all five tables."""
+        statuses = [rule["status"] for rule in self.rules.values() if rule["user_id"] == user]
+        revisions = [item.get("revision") or 0 for item in self.items.values() if item["user_id"] == user]
+        return {
+            **self.profiles.get(user, {}),
+            **self.counters.get(user, {}),
+            **{f"{status}_rules": statuses.count(status) for status in ("pending", "dismatch", "match", "done")},
+            "user_id": user,
+            "item_count": len(revisions),
+            "revision_sum": sum(revisions),
+            "profile_status": self.profiles.get(user, {}).get("status"),
+            "package_status": self.packages.get(user, {}).get("status"),
+        }
+
     def catalog_rules(self, everything=False):
         return [
             {

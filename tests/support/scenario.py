@@ -4,12 +4,12 @@ from examloom.states import PUBLISHED
 from tests.support.datasets import january
 
 
-def _rows(columns, *rows):
+def rows_from(columns, *rows):
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
 def scenario(**replaced):
-    profiles = _rows(
+    profiles = rows_from(
         "user_id age sex tags lastmodifiedon",
         ("u1", 50, "F", "smoker", january(10)),
         ("u2", 30, "M", "", january(10)),
@@ -20,22 +20,22 @@ def scenario(**replaced):
     profiles[2]["lastevaluatedon"] = january(10)
     return {
         "profiles": profiles,
-        "guidelines": _rows(
+        "guidelines": rows_from(
             "examguideline_id disease_id status highriskexpression lowriskexpression",
             ("g1", "d1", PUBLISHED, "tags like '%smoker%'", "age >= 18"),
             ("g2", "d9", PUBLISHED, "age > 55 or sex = 'F'", None),
             ("g3", "d1", "draft", "1=1", "1=1"),
         ),
-        "exam_solutions": _rows(
+        "exam_solutions": rows_from(
             "examsolution_id examguideline_id risktype startage endage subgroup examfrequency_id examitem_id",
             ("s1", "g1", "high", 50, 74, "A", "f1", "i1"),
             ("s2", "g1", "low", 40, 80, None, "f9", "i2"),
             ("s3", "g1", "low", 18, 30, "A", "f1", "i9"),
             ("s4", "g3", "high", 0, 120, "B", "f1", "i1"),
         ),
-        "diseases": _rows("disease_id name", ("d1", "cough")),
-        "exam_items": _rows("examitem_id name", ("i1", "scan"), ("i2", "blood count")),
-        "exam_frequencies": _rows("examfrequency_id name", ("f1", "every 1 year")),
+        "diseases": rows_from("disease_id name", ("d1", "cough")),
+        "exam_items": rows_from("examitem_id name", ("i1", "scan"), ("i2", "blood count")),
+        "exam_frequencies": rows_from("examfrequency_id name", ("f1", "every 1 year")),
         **replaced,
     }
 

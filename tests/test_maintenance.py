@@ -1,12 +1,14 @@
 """What the maintenance jobs return and what they leave in the tables."""
 
 import json
+from collections import Counter, defaultdict
 
 import pytest
 
 from examloom.maintenance.erasure import erase_closed_accounts
 from examloom.maintenance.profile_updates import merge_profile_edits, refresh_ages
-from examloom.maintenance.regeneration import regenerate_keeping_selections
+from examloom.maintenance.recovery import recover_lost_work
+from examloom.maintenance.regeneration import ITEM_CONFLICTS, regenerate_keeping_selections
 from examloom.maintenance.registration import QUARANTINED_FORMS, register_profiles
 from examloom.maintenance.rollout import backfill_missing_rules, refresh_stored_rules, retire_withdrawn_rules
 from examloom.operators.edits import QUARANTINED_EDITS
@@ -14,7 +16,7 @@ from examloom.schemas import ITEMS, PROFILES, STATE_TABLES, USER_RULES
 from examloom.sources.store import TableStore
 from examloom.states import NEVER, NEVER_EDITED, SELECTED
 from tests.support.compare import assert_same_rows, rows_of, values
-from tests.support.model import NOW, Evaluator, Model, grouped, is_changed, pick
+from tests.support.model import NOW, Evaluator, Model, excludes, grouped, is_changed, pick
 
 # Made-up forms, most of them damaged on purpose.
 FORMS = {
@@ -120,7 +122,7 @@ def test_backfill(spark, data, settings):
 def test_regeneration_keeps_selections(spark, data, settings):
     result = regenerate_keeping_selections(spark, data.path, settings)
     model, expected = Model(data), []
-    taken, by_user = set(model.items), grouped(model.items.values(), lambda item: item["user_id"])
+    lacking, by_user = [], grouped(model.items.values(), lambda item: item["user_id"])
     for profile, recommended in model.recommendations(filter(is_changed, data["profiles"])):
         wanted = {item["checkupitem_id"]: item for item in recommended}
         for item in by_user[profile["user_id"]]:
@@ -131,7 +133,38 @@ def test_regeneration_keeps_selections(spark, data, settings):
                 action = "deleted"
                 del model.items[item["checkupitem_id"]]
             expected.append({**item, "action": action})
-        expected += [{**item, "action": "inserted"} for item in wanted.values()]
-        model.items |= {key: item for key, item in wanted.items() if key not in taken}
+        lacking += wanted.values()
+    conflicts = [item for item in lacking if model.items.setdefault(item["checkupitem_id"], item) is not item]
+    expected += [{**item, "action": "conflict", "status": None, "revision": None} for item in conflicts]
+    expected += [{**item, "action": "inserted"} for item in lacking if item not in conflicts]
     assert_same_rows(result, [pick(row, *result.columns) for row in expected])
+    store = TableStore(spark, data.path, settings)
+    model.assert_stored_in(store)
+    assert_same_rows(store[ITEM_CONFLICTS], [pick(item, *ITEM_CONFLICTS.columns) for item in conflicts])
+
+
+def test_lost_work_is_finished_once(spark, data, settings):
+    result, model = recover_lost_work(spark, data.path, settings), Model(data)
+    repairs = defaultdict(Counter)
+    for user, profile in model.profiles.items():
+        if profile["lastevaluatedon"] > max(NEVER, profile["lastpreparedon"]) and not is_changed(profile):
+            profile["lastevaluatedon"], repairs[user]["change_requeued"] = NEVER, True
+    for claimed in filter(model.solutions_of, model.queued("toRelease", "match")):
+        user, claimed["status"] = claimed["user_id"], "done"
+        repairs[user]["rules_completed"] += 1
+        for item in (model.item_for(claimed, solution) for solution in model.solutions_of(claimed)):
+            if not excludes(item, model.profiles.get(user, {}).get("age")):
+                repairs[user]["items_inserted"] += model.items.setdefault(item["checkupitem_id"], item) is item
+    counters = model.counters
+    for user, counter in counters.items():
+        if (lag := counter["matchedrules"] - counter["generatedrules"]) > 0:
+            counter["generatedrules"], repairs[user]["counter_raised_by"] = counter["matchedrules"], lag
+    finished = {user for user, own in repairs.items() if own["rules_completed"] or own["counter_raised_by"]}
+    model.counters = {user: counters[user] for user in finished & counters.keys()}
+    model.release()
+    model.counters = counters
+
     model.assert_stored_in(TableStore(spark, data.path, settings))
+    ends = [dict.fromkeys(result.columns, 0) | model.end_of(user) | dict(own) for user, own in repairs.items()]
+    assert_same_rows(result, [pick(end, *result.columns) for end in ends])
+    assert recover_lost_work(spark, data.path, settings).isEmpty()

@@ -9,7 +9,7 @@ from examloom.history.versions import verdict_transitions
 from examloom.jobs import JOBS
 from examloom.operators.catalog import Catalog
 from examloom.plans.clean import clean
-from examloom.plans.cycle import cycle
+from examloom.plans.cycle import cycle, cycle_changes
 from examloom.plans.match import match
 from examloom.plans.release import release
 from examloom.schemas import COUNTERS, EDITS, ITEMS, PROFILES, USER_RULES
@@ -51,9 +51,9 @@ def skewed(spark, tmp_path_factory):
     rows = spark.range(ROWS, numPartitions=8).withColumn("user_id", F.expr("md5(string(if(id % 3 = 0, 0, id)))"))
     users = rows.select("user_id").distinct()
     tables = {
-        PROFILES: users.selectExpr("user_id", "timestamp(if(user_id < '2', '1980', '2000')) AS lastevaluatedon"),
+        PROFILES: users.selectExpr("user_id", "timestamp(if(user_id < '2', '1980', '2000')) lastevaluatedon", "9 age"),
         COUNTERS: users.toDF(COUNTERS.key),
-        ITEMS: rows.selectExpr("md5(string(id)) AS checkupitem_id", "user_id"),
+        ITEMS: rows.selectExpr("md5(string(id)) AS checkupitem_id", "user_id", "'ready' AS status"),
         USER_RULES: rows.selectExpr("md5(string(id)) AS rule_id", "user_id", "'g1' guideline_id", "'toMatch' sysflag"),
         EDITS: rows.selectExpr("id AS edit_id", "user_id", "timestamp_seconds(id) lastmodifiedon", "id % 2 * 20 age"),
     }
@@ -69,9 +69,9 @@ def test_no_task_gets_all_rows_of_a_hot_user(spark, build, skewed):
     with session_options(spark, AS_IF_LARGE):
         after_cycle = cycle(store, Catalog(store), DEFAULTS, lambda rules: rules_to_write.append(rules) or rules)
         results = {
-            "match": match(store, DEFAULTS)[USER_RULES],
-            "clean": clean(store, DEFAULTS)[ITEMS],
-            "release": release(store, DEFAULTS)[ITEMS],
+            "match": match(store, DEFAULTS)[USER_RULES].rows,
+            "clean": clean(store, Settings(null_as_zero=True))[ITEMS].cleared,
+            "release": release(store, DEFAULTS)[ITEMS].rows,
             "rules of a cycle": rules_to_write[0],
             "items of a cycle": after_cycle[ITEMS],
             "transitions": verdict_transitions(spark, source, skewed),
@@ -112,3 +112,10 @@ def test_more_rules_than_bits_in_a_word_or_expressions_in_a_method(spark, build)
     store = TableStore(spark, build(**scenario(guidelines=guidelines)).path)
     rules = cycle(store, Catalog(store), DEFAULTS)[USER_RULES].where("user_id = 'u2' AND risktype = 'high'")
     assert (rules.count(), rules.where("status = 'dismatch'").count()) == (400, 249)
+
+
+def test_a_cycle_scans_the_stored_rules_once(spark, build):
+    store, to_write = TableStore(spark, build(**scenario()).path), []
+    changes = cycle_changes(store, Catalog(store), DEFAULTS, lambda rules: to_write.append(rules) or rules)
+    for rows in (*to_write, changes[ITEMS].rows, changes[PROFILES]):
+        assert not any("user_rules.parquet" in path for path in rows.inputFiles())

@@ -4,13 +4,20 @@ import pytest
 
 from examloom.plans.bootstrap import bootstrap_changed_accounts, bootstrap_packages
 from examloom.plans.clean import clean_items
+from examloom.plans.cycle import run_cycle
 from examloom.plans.generate import advance_rule_counters, generate_items, override_stage_queries, settle_matched_rules
-from examloom.plans.match import REJECTED_RULES, match_legacy_dialect_rules, match_rules, match_rules_ignoring_case
+from examloom.plans.match import (
+    REJECTED_RULES,
+    match_imported_rules,
+    match_legacy_dialect_rules,
+    match_rules,
+    match_rules_ignoring_case,
+)
 from examloom.plans.overrides import InvalidStageQuery
 from examloom.plans.prepare import prepare_rules
 from examloom.plans.recommend import preview_unpublished_guidelines, recommend_items
 from examloom.plans.release import release_packages
-from examloom.schemas import PROFILES
+from examloom.schemas import COUNTERS, PROFILES
 from examloom.settings import Settings, StageQueries
 from examloom.sources.store import TableStore
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -140,3 +147,30 @@ def test_without_a_replacement_the_built_in_lookup_is_used(spark, build):
 def test_an_unfit_replacement_is_rejected(spark, build, sql):
     with pytest.raises(InvalidStageQuery):
         generate_items(spark, build().path, Settings(queries=StageQueries(solutions=sql)))
+
+
+def test_one_profile_s_values_stop_no_other_verdict(spark, build):
+    profiles = [{"user_id": "u1", "tags": "a cook", "career": "cook"}, {"user_id": "u2", "tags": "x", "career": "a\\b"}]
+    from_career = "tags like concat('%', career, '%')"
+    rules = [rule("r1", "u1", from_career), rule("r2", "u2"), rule("r3", "u2", from_career)]
+    verdicts = match_rules(spark, build(profiles=profiles, user_rules=rules).path)
+    assert values(verdicts, "rule_id", "status") == [("r1", "match"), ("r2", "match"), ("r3", "dismatch")]
+
+
+def test_imported_rules_are_decided_or_rejected_with_a_reason(spark, build):
+    expressions = ["sex = 'f ' && age", "age > '50.5 y'", None, "soundex(sex)"]
+    imported = [{**rule(None, "u1", text), "legacy_rule_id": number} for number, text in enumerate(expressions)]
+    imported.append({**imported[0], "legacy_rule_id": 9, "status": "done"})
+    verdicts = match_imported_rules(spark, build(**scenario(legacy_rules=imported)).path)
+    assert values(verdicts, "legacy_rule_id", "status", "reason") == [
+        *[(0, "match", None), (1, "dismatch", None), (2, "dismatch", None)],
+        (3, "rejected", "soundex(sex) isn't supported"),
+    ]
+
+
+@pytest.mark.parametrize("job", [generate_items, run_cycle])
+def test_a_match_that_was_counted_ahead_is_not_counted_again(spark, build, settings, job):
+    data = build(user_rules=[rule("r1", "u3", status="match", sysflag="toGenerate")])
+    advance_rule_counters(spark, data.path, settings)
+    job(spark, data.path, settings)
+    assert values(TableStore(spark, data.path, settings)[COUNTERS], "matchedrules", "generatedrules") == [(1, 1)]

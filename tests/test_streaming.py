@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from examloom.operators.edits import QUARANTINED_EDITS
+from examloom.plans.match import REJECTED_RULES
 from examloom.schemas import COUNTERS, EDITS, GUIDELINES, ITEMS, PACKAGES, PROFILES, USER_RULES
 from examloom.settings import StreamSettings
 from examloom.sources.store import TableStore
 from examloom.states import PUBLISHED
-from examloom.streaming.edits import stream_edit_load, stream_edit_sessions, stream_ingest_edits
+from examloom.streaming.edits import stream_changed_users, stream_edit_load, stream_edit_sessions, stream_ingest_edits
 from examloom.streaming.recommendations import (
     RECOMMEND_RELOADING,
     TRACED_ITEMS,
@@ -22,7 +23,13 @@ from examloom.streaming.recommendations import (
     stream_recommendations,
     stream_rule_counters,
 )
-from examloom.streaming.stages import stream_cycle, stream_generate_items, stream_match_queue
+from examloom.streaming.stages import (
+    GENERATE,
+    stream_cycle,
+    stream_generate_items,
+    stream_match_queue,
+    stream_rules_to_packages,
+)
 from tests.support.compare import assert_same_rows, values
 from tests.support.datasets import january, write_table
 from tests.support.model import NOW, Evaluator, Model, pick
@@ -140,9 +147,8 @@ def test_a_replayed_batch_raises_no_revision_twice(spark, build, live):
     assert values(TableStore(spark, data.path, live)[ITEMS], "description") == ["a"]
 
 
-@pytest.mark.parametrize("window", [None, "3 days"])
-def test_edits_land_once_by_day_despite_redelivery_and_replay(spark, build, live, window):
-    data, live = build(**scenario()), replace(live, stream=replace(live.stream, redelivery_window=window))
+def test_edits_land_once_by_day_despite_redelivery_and_replay(spark, build, live):
+    data = build(**scenario())
     first = edit(1, "u1", january(2), receivedon=january(2, 23))
     deliver(live, EDITS, first, first)
     stream_ingest_edits(spark, data.path, live)
@@ -164,8 +170,8 @@ def test_a_state_folder_refuses_a_new_checkpoint(spark, build, live, tmp_path):
         stream_match_queue(spark, data.path, forgetful)
 
 
-def test_load_counts_redeliveries_within_the_window(spark, build, live):
-    data, live = build(), replace(live, stream=replace(live.stream, redelivery_window="3 days"))
+def test_load_counts_redeliveries(spark, build, live):
+    data = build()
     for edit_ids in ((1, 2), (2, 3)):
         deliver(live, EDITS, *(edit(edit_id, "u", january(edit_id)) for edit_id in edit_ids))
         load = stream_edit_load(spark, data.path, live)
@@ -195,3 +201,66 @@ def test_a_running_stream_picks_up_catalog_changes(spark, build, live):
         query.stop()
     assert values(TRACED_ITEMS.read(store), "edit_id", "solution_id") == [(1, "s3"), (2, "s4")]
     assert len(set(values(TRACED_ITEMS.read(store), "catalog_version"))) == 2
+
+
+def test_a_first_delivery_lands_however_old_it_is(spark, build, live):
+    data = build(**scenario())
+    for day in (30, 2):
+        deliver(live, EDITS, edit(day, "u1", january(day), receivedon=january(day)))
+        landed = stream_ingest_edits(spark, data.path, live)
+    assert values(landed, "edit_id") == [2, 30]
+
+
+def test_changed_users_survive_a_late_edit_and_a_replayed_batch(spark, build, live):
+    data = build(**scenario())
+    deliver(live, EDITS, edit(1, "u1", january(20)), edit(2, "u2", january(20)), edit(3, "u3", january(9)))
+    stream_changed_users(spark, data.path, live)
+    deliver(live, EDITS, edit(4, "u1", january(15)), edit(5, "u2", january(21)))
+    stream_changed_users(spark, data.path, live)
+    changed = stream_changed_users(spark, data.path, as_if_crashed_after_writing(live, 1))
+    assert values(changed, "user_id", "edit_id") == [("u1", 1), ("u2", 5)]
+
+
+@pytest.mark.parametrize("start_empty", [False, True])
+def test_the_cycle_stream_starts_empty_only_if_told_to_and_lists_rejected_rules(spark, build, live, start_empty):
+    broken = [{"examguideline_id": "g", "status": PUBLISHED, "highriskexpression": "see notes"}]
+    data = build(**scenario(guidelines=broken, checkup_items=[{"checkupitem_id": "stored", "user_id": "u3"}]))
+    TableStore(spark, data.path, live).commit("another job", {})
+    deliver(live, EDITS, edit(1, "u1", january(20)))
+    items = stream_cycle(spark, data.path, replace(live, stream=replace(live.stream, start_empty=start_empty)))
+    assert values(items, "checkupitem_id") == ([] if start_empty else ["stored"])
+    assert values(TableStore(spark, data.path, live)[REJECTED_RULES], "rule_id") == ["u1-high-g"]
+
+
+def test_a_batch_that_another_job_overtakes_is_done_again(spark, build, live):
+    data, attempts = build(**scenario()), []
+
+    def overtaken_once(batch):
+        attempts.append(batch.store.head.version)
+        if len(attempts) == 1:
+            TableStore(spark, data.path, live).commit("another job", {PROFILES: batch.store[PROFILES].limit(1)})
+        return GENERATE.step(batch)
+
+    deliver(live, USER_RULES, rule("r1", "u1", status="match", sysflag="toGenerate"))
+    store = TableStore(spark, data.path, live)
+    replace(GENERATE, step=overtaken_once).run(store, live)
+    assert (attempts, store[PROFILES].count(), values(store[ITEMS], "revision")) == ([0, 1], 1, [1])
+
+
+def test_streamed_rules_end_as_after_the_four_stages(spark, data, settings):
+    result = stream_rules_to_packages(spark, data.path, replace(settings, stream=StreamSettings(start_empty=True)))
+    model, store = Model(data), TableStore(spark, data.path, settings)
+    for stage in (model.match, model.generate, model.clean, model.release):
+        stage()
+    model.assert_stored_in(store)
+    assert values(store[REJECTED_RULES], "rule_id") == values(model.queued("toMatch", "pending"), "rule_id")
+    ends = map(model.end_of, set(values(data["user_rules"], "user_id")))
+    assert_same_rows(result, [{name: end.get(name) for name in result.columns} for end in ends])
+
+
+def test_a_replayed_batch_of_rules_doubles_no_counter_or_revision(spark, build, live):
+    data = build(**scenario(checkup_packages=[{"checkuppackage_id": "u1", "status": "pending"}]))
+    deliver(live, USER_RULES, rule("r1", "u1"))
+    stream_rules_to_packages(spark, data.path, live)
+    ends = stream_rules_to_packages(spark, data.path, as_if_crashed_after_writing(live, 0))
+    assert values(ends, "done_rules", "revision_sum", "matchedrules", "package_status") == [(1, 1, 1, "ready")]
