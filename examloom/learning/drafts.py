@@ -1,18 +1,17 @@
 """Draft guidelines, learned from who suffers from what."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examloom.functions.profile import SEX_SPELLINGS, is_held_out
-from examloom.functions.text import list_entries
+from examloom.functions.text import LIST_SEPARATOR, list_entries
 from examloom.operators.cooccurrence import count_together
+from examloom.operators.mutations import flag
 from examloom.rules.conditions import Conditions
 from examloom.schemas import DISEASES, GUIDELINES, PROFILES, Table
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.scratch import materialize, scratch_scope
-from examloom.sources.small import collect_small, nested_literal
+from examloom.sources.small import broadcast_if_small, collect_small, nested_literal
 from examloom.sources.store import Patch, TableStore
 from examloom.states import ROBOT
 
@@ -25,8 +24,6 @@ CANDIDATE_LISTS = ("tags", "inheritdiseases")
 LEAST_SHARE = 0.005
 FEWEST_SUFFERERS = 5
 
-# Entries are typed by users while expressions are trusted code, so only plain words may get into one.
-_PLAIN_ENTRY = re.compile(r"[\w -]+")
 _EVERYBODY = "true"
 
 LEARNED_RULES = Table(
@@ -44,12 +41,26 @@ def candidate_conditions(profiles: DataFrame) -> list[str]:
     common = F.col("count") >= max(LEAST_SHARE * profiles.count(), FEWEST_SUFFERERS)
     for column in CANDIDATE_LISTS:
         entries = profiles.select(F.explode(list_entries(column)).alias("entry")).groupBy("entry").count()
-        for entry, _ in collect_small(entries.where(common), "common list entries"):
-            if _PLAIN_ENTRY.fullmatch(entry):
-                candidates.append(f"instr(concat(',', lower({column}), ','), ',{entry},') > 0")
+        found = collect_small(entries.where(common), "common list entries")
+        candidates += [has_entry(column, entry) for entry, _ in found]
     return candidates
 
 
+def has_entry(column: str, entry: str) -> str:
+    """The condition that a list has an entry, as `list_entries` reads it.
+
+    Entries are typed by users while expressions are trusted code, so all punctuation is escaped.
+    """
+
+    def escaped(character: str) -> str:
+        if character.isalnum() or character in " -_":
+            return character
+        return f"[{character}]" if character in ".+*?()/:#" else rf"\\x{{{ord(character):x}}}"
+
+    pattern = f"{LIST_SEPARATOR} *{''.join(map(escaped, entry))} *{LIST_SEPARATOR}"
+    return f"regexp_extract(concat(',', lower({column}), ','), '{pattern}', 0) <> ''"
+
+
 def learn_conditions(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
     """For each disease, the one or two conditions under which it is most significantly more common.
 
@@ -59,7 +70,7 @@ def learn_conditions(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
     conditions = Conditions(profiles.sparkSession, [_EVERYBODY, *candidate_conditions(profiles.where(~is_held_out()))])
     everybody = conditions.slot(_EVERYBODY)
     known = diseases.select("disease_id", F.lower("disease_id").alias("suffered"))
-    counts = _count_pairs(profiles, conditions, [row.suffered for row in collect_small(known, "diseases")])
+    counts = _count_pairs(profiles, conditions, known)
 
     pair = ["slot", "other_slot"]
     users = counts.where("suffered IS NULL").selectExpr(*pair, "training AS matched_users", "test AS held_out_users")
@@ -90,16 +101,16 @@ def learn_conditions(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
     return LEARNED_RULES.conform(best)
 
 
-def _count_pairs(profiles: DataFrame, conditions: Conditions, diseases: list[str]) -> DataFrame:
+def _count_pairs(profiles: DataFrame, conditions: Conditions, known: DataFrame) -> DataFrame:
     """The `training` and `test` users who meet both of two conditions, per `suffered` disease and, as null, overall."""
-    suffered = F.array_intersect(list_entries("suffereddiseases"), nested_literal(diseases, "array<string>"))
     groups = (
         conditions.evaluate(profiles)
-        .select("outcomes", is_held_out().alias("held_out"), suffered.alias("diseases"))
+        .select("outcomes", is_held_out().alias("held_out"), list_entries("suffereddiseases").alias("diseases"))
         .selectExpr("outcomes", "held_out", "explode_outer(array_append(diseases, string(NULL))) AS suffered")
     )
+    groups = flag(groups, broadcast_if_small(known.select("suffered").distinct()), "suffered", "is_known")
     return materialize(
-        count_together(groups, conditions.slot_count, "suffered", "held_out")
+        count_together(groups.where("is_known OR suffered IS NULL"), conditions.slot_count, "suffered", "held_out")
         .selectExpr("suffered", "held_out", "slot", "posexplode(together) AS (other_slot, users)")
         .where("slot <= other_slot AND users > 0")
         .groupBy("suffered", "slot", "other_slot")
@@ -111,22 +122,25 @@ def _count_pairs(profiles: DataFrame, conditions: Conditions, diseases: list[str
 def learn_rule_drafts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn a readable high-risk condition for each disease and store it as a draft guideline for doctors to check.
 
-    Earlier learned drafts are replaced, unless somebody has changed their status. Returns each condition with its
-    lift among the users it was learned from and among a held-out quarter, where chance findings fall back to 1.
+    Returns each condition with its lift among the users it was learned from and among a held-out quarter, where
+    chance findings fall back to 1. Only those that stay above 1 there are stored. They replace the drafts learned
+    earlier, unless somebody has changed the status of those.
     """
     store = TableStore(spark, source, settings)
     update = store.begin("learn_rule_drafts")
     learned = update.write(LEARNED_RULES, learn_conditions(store[PROFILES], store[DISEASES]))
-    drafts = learned.select(
+    drafts = learned.where("held_out_lift > 1").select(
         GUIDELINES.key,
         "disease_id",
         F.lit(ROBOT).alias("originate"),
-        F.format_string("%.1f times as common as among all users", "lift").alias("highriskdefine"),
+        F.format_string("%.1f times as common as among all users", "held_out_lift").alias("highriskdefine"),
         F.col("expression").alias("highriskexpression"),
         F.lit(DRAFT).alias("status"),
     )
     decided = store[GUIDELINES].where(~F.col("status").eqNullSafe(DRAFT)).select(GUIDELINES.key)
+    undecided = GUIDELINES.with_defaults(drafts.join(decided, GUIDELINES.key, "left_anti"))
+    earlier = store[LEARNED_RULES].select(GUIDELINES.key).join(decided, GUIDELINES.key, "left_anti")
     # As a patch, so that the editors' own guidelines are still read from wherever they keep them.
-    patch = Patch(GUIDELINES.with_defaults(drafts.join(decided, GUIDELINES.key, "left_anti")), GUIDELINES.key)
+    patch = Patch(undecided, GUIDELINES.key, cleared=earlier.union(undecided.select(GUIDELINES.key)))
     update.commit({GUIDELINES: patch, LEARNED_RULES: learned})
     return learned

@@ -10,7 +10,7 @@ from examloom.functions.profile import traits
 from examloom.schemas import PROFILES
 from examloom.session import task_count
 from examloom.settings import DEFAULTS, Settings
-from examloom.sources.scratch import materialize
+from examloom.sources.scratch import materialize, scratch_scope
 from examloom.sources.store import TableStore
 
 # A combination is frequent if one profile in this many has it, and at least so many do.
@@ -18,17 +18,19 @@ ONE_IN = 200
 FEWEST_HOLDERS = 3
 
 
+@scratch_scope()
 def frequent_condition_sets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every combination of traits that half a percent of the profiles hold, as ideas for new guidelines.
 
     Parallel FP-growth finds sets of any size in two passes, and shuffles prefix trees instead of profiles.
     """
-    baskets = materialize(TableStore(spark, source, settings)[PROFILES].select(traits().alias("items")))
+    store = TableStore(spark, source, settings)
+    baskets = materialize(store[PROFILES].select(traits().alias("items")))
     total = baskets.count()
     needed = max(math.ceil(total / ONE_IN), FEWEST_HOLDERS)
     # The miner multiplies the share back and takes the ceiling; half a profile less keeps that exact.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(total, needed), numPartitions=task_count(spark))
-    return (
+    frequent = (
         miner.fit(baskets)
         .freqItemsets.where(F.col("freq") >= needed)
         .select(
@@ -38,3 +40,4 @@ def frequent_condition_sets(spark: SparkSession, source: str, settings: Settings
             (F.col("freq") / total).alias("support"),
         )
     )
+    return store.keep_result("frequent_condition_sets", frequent)

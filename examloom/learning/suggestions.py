@@ -1,78 +1,86 @@
 """Further exams for a user, from what people with the same selections also chose."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examloom.functions.lambdas import computed_once
+from examloom.frames import for_skewed_join, spread, union_all
 from examloom.functions.status import is_selected
-from examloom.operators.cooccurrence import count_together
 from examloom.schemas import ITEMS
 from examloom.settings import DEFAULTS, Settings
-from examloom.sources.scratch import materialize
-from examloom.sources.small import collect_small, nested_literal
+from examloom.sources.scratch import materialize, scratch_scope
 from examloom.sources.store import TableStore
 
 SUGGESTIONS = 5
 FEWEST_TO_HIDE_ONE = 3
 
-# The most selected exams are related to each other; any further ones follow in order of popularity.
-MODELLED_EXAMS = 256
 # What an exam's choosers also chose is blended with as many average users, which steadies rare exams.
-PRIOR_USERS = 50
+PRIOR_USERS = 5
+# A user's selections are paired in blocks of about this many, so that many tasks share a user who has very many.
+BLOCK_SELECTIONS = 256
 
 
 def visible_selections(items: DataFrame) -> DataFrame:
-    """Each user's distinct selected exam `names`. Users with three or more have one hidden, to test the model on."""
-    chosen = items.where(is_selected()).dropna(subset=["user_id", "name"])
-    hidden = F.expr("array_min(transform(names, name -> struct(md5(concat(user_id, '-', name)), name))).name")
-    visible = F.when(F.size("names") >= FEWEST_TO_HIDE_ONE, F.array_remove("names", hidden)).otherwise(F.col("names"))
-    return chosen.groupBy("user_id").agg(F.collect_set("name").alias("names")).withColumn("names", visible)
+    """Each distinct `user_id` and selected `name`, with the user's number of `selections` that stay visible.
 
-
-def suggest_exams(selections: DataFrame) -> DataFrame:
-    """The five best exams that each user lacks.
-
-    An exam's score is the mean, over the user's selections, of the share of their choosers who also chose it.
+    Users with three or more have one hidden, to test the model on.
     """
-    user_count, most_selections = selections.agg(F.count("*"), F.zeroifnull(F.max(F.size("names")))).first()
-    popularity = selections.select(F.explode("names").alias("name")).groupBy("name").count()
-    # No exam further down can be among anybody's five.
-    within_reach = popularity.orderBy(F.desc("count"), "name").limit(MODELLED_EXAMS + most_selections + SUGGESTIONS)
-    ranked = [name for name, _ in collect_small(within_reach, "selections of one user")]
-    modelled = ranked[:MODELLED_EXAMS]
-    flagged = selections.withColumn(
-        "outcomes", F.transform(nested_literal(modelled, "array<string>"), lambda name: F.array_contains("names", name))
+    chosen = materialize(items.where(is_selected()).select("user_id", "name").dropna().distinct())
+    drawn = F.min(F.struct(F.md5(F.concat_ws("-", "user_id", "name")), "name"))["name"]
+    hides = F.count("*") >= FEWEST_TO_HIDE_ONE
+    users = chosen.groupBy("user_id").agg(
+        F.when(hides, drawn).alias("hidden"), (F.count("*") - hides.cast("int")).alias("selections")
     )
-    prior, given = _choice_shares(flagged, len(modelled), user_count)
+    return chosen.join(for_skewed_join(users), "user_id").where("NOT name <=> hidden").drop("hidden")
 
-    def add(total: Column, shares: Column) -> Column:
-        return F.zip_with(total, shares, lambda left, right: left + right)
 
-    def candidate(exam: Column, rank: Column) -> Column:
-        score = F.coalesce(exam["total"], F.lit(0.0)) / (F.size("names") + 1)
-        return F.struct(score.alias("score"), (-rank).alias("popularity"), exam["name"].alias("name"))
+def count_chosen_together(selections: DataFrame) -> DataFrame:
+    """For each two different exams, `name` and `other`, how many users chose them `together`."""
+    blocks = F.ceil(F.col("selections") / BLOCK_SELECTIONS)
+    others = selections.groupBy("user_id", F.pmod(F.xxhash64("name"), blocks).alias("block"))
+    others = others.agg(F.collect_list("name").alias("others"))
+    meeting = spread(selections, "user_id", "name").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    pairs = meeting.join(others, ["user_id", "block"]).select("name", F.explode("others").alias("other"))
+    return pairs.where("name != other").groupBy("name", "other").agg(F.count("*").alias("together"))
 
-    all_rows = nested_literal(given, "array<array<double>>")
-    own_rows = computed_once("outcomes", lambda chosen: F.filter(all_rows, lambda _, rank: chosen[rank]))
-    considered = F.slice(nested_literal(ranked, "array<string>"), 1, F.size("names") + len(modelled) + SUGGESTIONS)
-    totals = F.aggregate(own_rows, nested_literal(prior, "array<double>"), add)
-    exams = F.zip_with(considered, totals, lambda name, total: F.struct(name.alias("name"), total.alias("total")))
-    lacking = F.filter(F.transform(exams, candidate), lambda exam: ~F.array_contains("names", exam["name"]))
-    best = F.posexplode(F.slice(F.sort_array(lacking, asc=False), 1, SUGGESTIONS)).alias("index", "exam")
-    return flagged.select("user_id", best).selectExpr("user_id", "index + 1 AS position", "exam.name", "exam.score")
 
+def suggest_exams(selections: DataFrame) -> DataFrame:
+    """The five best exams that each user lacks, out of all that anybody selected.
 
-def _choice_shares(flagged: DataFrame, exam_count: int, user_count: int) -> tuple[list[float], list[list[float]]]:
-    """The share of all users who chose each exam, and the smoothed share among the choosers of each other exam."""
-    together = np.zeros((exam_count, exam_count))
-    for slot, counts in collect_small(count_together(flagged, exam_count), "modelled exams"):
-        together[slot] = counts
-    choosers = together.diagonal()
-    prior = choosers / max(user_count, 1)
-    return prior.tolist(), ((together + PRIOR_USERS * prior) / (choosers[:, None] + PRIOR_USERS)).tolist()
+    An exam's score is the mean, over the user's selections, of the smoothed share of their choosers who also chose it.
+    That is its `support` from real co-selections plus its popularity times the user's `smoothing`. Without support only
+    popularity counts, so of those exams only the most popular need scoring.
+    """
+    user_count = selections.select("user_id").distinct().count()
+    exams = selections.groupBy("name").agg(F.count("*").alias("choosers"))
+    exams = materialize(exams.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("choosers"), "name"))))
+    weights = exams.select("name", (1 / (F.col("choosers") + PRIOR_USERS)).alias("weight"))
+    shares = count_chosen_together(selections).join(weights, "name")
+    shares = materialize(shares.selectExpr("name", "other", "together * weight AS support"))
+    smoothing = (PRIOR_USERS * F.sum("weight")).alias("smoothing")
+    users = materialize(selections.join(weights, "name").groupBy("user_id", "selections").agg(smoothing))
+
+    within_reach = F.explode(F.sequence(F.lit(1), F.col("selections") + SUGGESTIONS)).alias("rank")
+    evidence = (
+        spread(selections, "user_id", "name").join(shares, "name").selectExpr("user_id", "other", "support", "false"),
+        users.select("user_id", within_reach).join(exams, "rank").selectExpr("user_id", "name", "0D", "false"),
+        selections.selectExpr("user_id", "name", "0D", "true"),
+    )
+    lacking = (
+        union_all(rows.toDF("user_id", "name", "support", "is_held") for rows in evidence)
+        .groupBy("user_id", "name")
+        .agg(F.sum("support").alias("support"), F.bool_or("is_held").alias("is_held"))
+        .where("NOT is_held")
+    )
+    score = (F.col("support") + F.col("smoothing") * F.col("choosers") / user_count) / F.col("selections")
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "rank"))
+    # Rounding keeps the order in which a sum was added up from breaking ties.
+    scored = lacking.join(exams, "name").join(users, "user_id").withColumn("score", F.round(score, 12))
+    return scored.select("user_id", position.alias("position"), "name", "score").where(F.col("position") <= SUGGESTIONS)
 
 
+@scratch_scope()
 def suggest_exams_from_selections(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Suggest five further exams to every user who has selected any, by item-based collaborative filtering."""
-    return suggest_exams(materialize(visible_selections(TableStore(spark, source, settings)[ITEMS])))
+    store = TableStore(spark, source, settings)
+    suggested = suggest_exams(materialize(visible_selections(store[ITEMS])))
+    return store.keep_result("suggest_exams_from_selections", suggested)

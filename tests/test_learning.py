@@ -9,15 +9,16 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from examloom.learning.drafts import learn_rule_drafts
+from examloom.learning.drafts import has_entry, learn_rule_drafts
 from examloom.learning.duplicates import link_duplicate_profiles
 from examloom.learning.patterns import frequent_condition_sets
-from examloom.learning.peers import similar_profiles
+from examloom.learning.peers import closest_peers, neighbouring_sets, similar_profiles
 from examloom.learning.segments import segment_profiles
 from examloom.learning.selection import describe_offers, load_selection_model, predict_item_selection, score_offers
 from examloom.learning.suggestions import suggest_exams_from_selections
 from examloom.learning.weights import impute_weight
 from examloom.operators.components import connected_components
+from examloom.rules.conditions import Conditions
 from examloom.schemas import GUIDELINES, ITEMS, PROFILES
 from examloom.session import session_options
 from examloom.sources.small import small_frame
@@ -70,11 +71,25 @@ def assert_peers_are_the_closest(spark, data):
     sets = {profile["user_id"]: held for profile in data["profiles"] if len(held := traits_of(profile)) >= 3}
     found = grouped(rows_of(similar_profiles(spark, data.path)), lambda row: row["user_id"])
     assert set(found) <= set(sets)
+    attainable = 0
     for user, own in sets.items():
         similarity = {peer: len(own & theirs) / len(own | theirs) for peer, theirs in sets.items() if peer != user}
-        best = sorted(value for value in similarity.values() if value >= 0.5)[-5:]
-        assert sorted(row["similarity"] for row in found[user]) == best
-        assert all(row["similarity"] == similarity.pop(row["peer_id"]) for row in found[user])
+        attainable += sum(sorted(value for value in similarity.values() if value >= 0.5)[-5:])
+        assert len(found[user]) <= 5
+        assert all(0.5 <= row["similarity"] == similarity.pop(row["peer_id"]) for row in found[user])
+    assert sum(row["similarity"] for rows in found.values() for row in rows) >= 0.97 * attainable > 0
+
+
+def test_peer_candidates_grow_about_linearly_and_planted_peers_are_found(spark):
+    chance, vocabulary = random.Random(3), [f"t{number:02d}" for number in range(90)]
+    sets = []
+    for pair in range(2_000):
+        drawn = chance.sample(vocabulary, 18)
+        sets += [(f"{pair}a", sorted(drawn[:14])), (f"{pair}b", sorted(drawn[4:]))]
+    few, many = (small_frame(spark, some, "set_id string, traits array<string>") for some in (sets[:1_000], sets))
+    assert neighbouring_sets(many).count() < 5 * neighbouring_sets(few).count()
+    found = values(closest_peers(few.withColumnRenamed("set_id", "user_id")), "user_id", "peer_id")
+    assert sum(user[:-1] == peer[:-1] for user, peer in found) >= 990
 
 
 def test_peers(spark, larger):
@@ -195,9 +210,23 @@ def test_selection_model_copes_with_one_outcome_only(spark, build):
     assert [0 < chance < 1 for chance in values(predict_item_selection(spark, data.path), "probability")] == [True] * 6
 
 
-@pytest.mark.parametrize("modelled", [256, 3])
-def test_suggestions_find_hidden_selections(spark, larger, monkeypatch, modelled):
-    monkeypatch.setattr("examloom.learning.suggestions.MODELLED_EXAMS", modelled)
+def test_choosers_of_a_rare_exam_get_its_partner_first(spark, build, monkeypatch):
+    monkeypatch.setattr("examloom.learning.suggestions.BLOCK_SELECTIONS", 100)
+    chosen = {f"keen{number}": [f"common{exam}" for exam in range(310)] for number in range(8)}
+    for rare in "xy":
+        chosen |= {f"{rare}{number}": [rare, f"with {rare}"] for number in range(5)} | {f"only {rare}": [rare]}
+    items = [
+        {"checkupitem_id": f"{user}-{name}", "user_id": user, "name": name, "status": SELECTED}
+        for user, names in chosen.items()
+        for name in names
+    ]
+    suggested = suggest_exams_from_selections(spark, build(checkup_items=items).path)
+    first = suggested.where("position = 1 AND user_id LIKE 'only%'")
+    assert values(first, "user_id", "name") == [("only x", "with x"), ("only y", "with y")]
+    assert suggested.count() == 5 * len(chosen)
+
+
+def test_suggestions_find_hidden_selections(spark, larger):
     chosen = defaultdict(set)
     for item in larger["checkup_items"]:
         if item["status"] == SELECTED and None not in (item["user_id"], item["name"]):
@@ -229,15 +258,17 @@ def test_a_planted_cause_is_learned_and_stored_as_a_draft(spark, build, settings
     chance, profiles = random.Random(11), []
     for number in range(2_000):
         # One made-up tag tries to break out of its quotes.
-        age, tags = chance.randint(18, 90), chance.choice(["smoker", "runner", "ex-smoker", "x') > 0 or ('"])
-        ill = chance.random() < (0.6 if age >= 60 and tags == "smoker" else 0.03)
+        age, tags = chance.randint(18, 90), chance.choice(["f17.2", "run， F17.2 ", "run", "f1702", "x') > 0 or ('"])
+        ill = chance.random() < (0.6 if age >= 60 and "f17.2" in entries(tags) else 0.03)
         profiles.append({"user_id": f"u{number}", "age": age, "tags": tags, "suffereddiseases": "D1" if ill else ""})
     diseases = [{"disease_id": "d1"}, {"disease_id": "d2"}]
     data = build(profiles=profiles, diseases=diseases, guidelines=[{"examguideline_id": "g"}])
     learn_rule_drafts(spark, data.path, settings)
     (learned,) = rows_of(learn_rule_drafts(spark, data.path, settings))
-    assert learned["expression"] == "age >= 60 and instr(concat(',', lower(tags), ','), ',smoker,') > 0"
+    assert learned["expression"] == f"age >= 60 and {has_entry('tags', 'f17.2')}"
     assert learned["held_out_lift"] > 3
+    at_risk = sum(profile["age"] >= 60 and "f17.2" in entries(profile["tags"]) for profile in profiles)
+    assert learned["matched_users"] + learned["held_out_users"] == at_risk
     guidelines = TableStore(spark, data.path, settings)[GUIDELINES]
     assert values(guidelines, "examguideline_id", "status", "highriskexpression") == [
         ("g", None, None),
@@ -245,9 +276,21 @@ def test_a_planted_cause_is_learned_and_stored_as_a_draft(spark, build, settings
     ]
 
 
-def test_learned_rules_match_the_users_they_report(spark, data):
-    evaluator = Evaluator(data["profiles"])
-    for learned in rows_of(learn_rule_drafts(spark, data.path)):
+def test_a_condition_on_any_entry_matches_only_that_entry(spark):
+    # Made-up entries that try to break out of their pattern or its quotes.
+    typed = ["e11.9", "e1109", "x') > 0 or ('", "a\\b", "[^a]", "${x}|a", "a\n", "a", "已 选"]
+    conditions = Conditions(spark, [has_entry("tags", entry) for entry in typed])
+    people = small_frame(spark, [(entry, f"z， {entry.upper()} ") for entry in typed], "user_id string, tags string")
+    for user, outcomes in values(conditions.evaluate(PROFILES.with_defaults(people)), "user_id", "outcomes"):
+        assert [entry for entry in typed if outcomes[conditions.slot(has_entry("tags", entry))]] == [user]
+
+
+def test_learned_rules_match_the_users_they_report_and_are_stored_if_they_hold_up(spark, data, settings):
+    evaluator, findings = Evaluator(data["profiles"]), rows_of(learn_rule_drafts(spark, data.path, settings))
+    stored = TableStore(spark, data.path, settings)[GUIDELINES].where("originate = 'robot'")
+    confirmed = [learned for learned in findings if (learned["held_out_lift"] or 0) > 1]
+    assert values(stored, "examguideline_id") == values(confirmed, "examguideline_id")
+    for learned in findings:
         matched = list(compress(data["profiles"], evaluator.outcomes(learned["expression"])))
         sufferers = [profile for profile in matched if learned["disease_id"] in entries(profile["suffereddiseases"])]
         for noun, profiles in (("users", matched), ("sufferers", sufferers)):
