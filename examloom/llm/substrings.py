@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from examloom.frames import for_skewed_join
 from examloom.llm.batches import flat_map, map_slices
 from examloom.llm.documents import WORD, checkpoint, document_key, pack, text_or_empty, unpack
 from examloom.llm.hashing import ngram_hashes, normalized, sliding, word_hashes
@@ -49,7 +48,8 @@ class Units:
         parts = [part.split() for part in _SEPARATORS[self.kind].split(normalized(text.as_py()))]
         words = word_hashes(list(chain.from_iterable(parts)))
         spans = {*pairwise(accumulate(map(len, parts), initial=0)), (0, len(words))}
-        units = [(xxh3_64_intdigest(words[a:b]), a, b) for a, b in spans if b - a >= max(1, self.min_words)]
+        fewest = max(1, min(self.min_words, self.passage_words or self.min_words))
+        units = [(xxh3_64_intdigest(words[start:end]), start, end) for start, end in spans if end - start >= fewest]
         found = np.hstack([np.array(units, np.uint64).reshape(-1, 3).view(np.int64).T, self._anchors(words)])
         return [*found, np.arange(found.shape[1]) >= len(units)]
 
@@ -106,15 +106,19 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("document", "start", "end")).alias("earliest")
     repeated = occurrences.groupBy("digest").agg(earliest, F.count("*").alias("times")).where("times > 1")
     is_later = (F.col("document") != F.col("earliest.document")) | (F.col("start") >= F.col("earliest.end"))
-    return occurrences.join(for_skewed_join(repeated), "digest").where(is_later).select("document", "start", "end")
+    return occurrences.join(checkpoint(repeated), "digest").where(is_later).select("document", "start", "end")
 
 
 def _suspect_passages(texts: DataFrame, anchors: DataFrame, repeats: DataFrame, units: Units) -> DataFrame:
-    """The passages that may occur twice. Those inside a repeated unit are left out, as that unit goes anyway."""
+    """The passages that may occur twice, apart from those whose repeats go anyway with a whole unit.
+
+    These are the passages inside a repeated unit, and those whose anchor only ever stands at one place of one text.
+    """
+    place = F.xxhash64("document.content", "start")
     # An anchor that stays the smallest for longer than a passage has occurred again within its own span.
-    times = F.sum(F.when(F.col("end") - F.col("start") > units.passage_words, 2).otherwise(1))
-    repeated = anchors.groupBy("digest").agg(times.alias("times")).where("times > 1")
-    suspect = _spans_by_document(anchors.join(for_skewed_join(repeated), "digest", "left_semi"), "suspect")
+    recurs = (F.min(place) != F.max(place)) | F.bool_or(F.col("end") - F.col("start") > units.passage_words)
+    repeated = anchors.groupBy("digest").agg(recurs.alias("recurs")).where("recurs").select("digest")
+    suspect = _spans_by_document(anchors.join(checkpoint(repeated), "digest", "left_semi"), "suspect")
     inside_repeats = repeats.withColumn("end", F.col("end") - units.passage_words + 1).where("start < end")
     marks = checkpoint(suspect.join(_spans_by_document(inside_repeats, "settled"), "document", "left"))
     return flat_map(texts.join(marks, "document"), units.passages, _OCCURRENCE, keep=["document"])
