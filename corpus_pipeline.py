@@ -15,6 +15,7 @@ from examloom.llm.mixing import cycle_weights, mix_sources, repeat_copies
 from examloom.llm.quality import keep_good_documents
 from examloom.llm.queries import BYTE_RANKS, GOOD_SCORE, SOURCE_WEIGHTS, read_table, trained_quality_model
 from examloom.llm.substrings import remove_repeats
+from examloom.sources.scratch import new_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's documents through all stages. Each result is written to the shared folder and read again."""
+    """Take a folder's documents through all stages.
+
+    Each stage's result is written to the shared folder under its name, and read again. Its scratch files then go.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = str(new_folder(spark, name))
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
