@@ -14,14 +14,18 @@ from pyspark.sql.types import DataType, StructType
 
 # Working arrays take some twenty times the text that they come from, so a task works on this much at a time.
 SLICE_BYTES = 3 << 20
+# Work that is done once for each distinct word of a slice is worth the memory of a larger one.
+LARGE_SLICE_BYTES = 18 << 20
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array | Sequence], values: Column, returns: str) -> Column:
+def map_slices(
+    function: Callable[[pa.Array], pa.Array | Sequence], values: Column, returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply a function that gives one result per value to slices of a column. Pass a struct for several columns."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in _slices(batches):
+        for some in _slices(batches, slice_bytes):
             yield pa.array(function(some), kind)
 
     # The flag keeps the optimizer from copying the call into every filter and projection that uses its result.
@@ -40,7 +44,7 @@ def flat_map(
     schema = StructType([*(rows.schema[name] for name in keep), *made])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _slices(batches):
+        for some in _slices(batches, SLICE_BYTES):
             parts = list(zip(*map(function, *some.drop_columns(list(keep)).columns)))
             origins = np.repeat(np.arange(len(some)), [len(part) for part in parts[0]])
             columns = [pa.array(np.concatenate(part), kind) for part, kind in zip(parts, kinds, strict=True)]
@@ -70,10 +74,10 @@ def each_list(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
 
 
-def _slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+def _slices(batches: Iterable[pa.Array | pa.RecordBatch], most_bytes: int) -> Iterator[pa.Array | pa.RecordBatch]:
     for values in batches:
-        if len(values) > 1 and values.nbytes > SLICE_BYTES:
-            yield from _slices([values[: len(values) // 2], values[len(values) // 2 :]])
+        if len(values) > 1 and values.nbytes > most_bytes:
+            yield from _slices([values[: len(values) // 2], values[len(values) // 2 :]], most_bytes)
         elif len(values):
             yield values
             # Workers are reused, and an idle one would otherwise hold on to the most that it ever needed.

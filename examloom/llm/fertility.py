@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from examloom.llm.batches import each_list, expand_pieces, map_slices, number_pieces
+from examloom.llm.batches import LARGE_SLICE_BYTES, each_list, expand_pieces, map_slices, number_pieces
 from examloom.llm.byte_pairs import BytePairVocabulary
 from examloom.llm.documents import checkpoint, text_or_empty
 
@@ -91,7 +91,10 @@ def apply_quality_rules(documents: DataFrame, tokenizers: Sequence[WordTokenizer
     scripts = _script_table()
     columns = [*(f"{name}: long" for name in COUNTS), "script: string", *(f"{name}: double" for name in MEASURES)]
     measured = map_slices(
-        lambda texts: _measure(texts.to_pylist(), tokenizers, scripts), text_or_empty(), f"struct<{', '.join(columns)}>"
+        lambda texts: _measure(texts.to_pylist(), tokenizers, scripts),
+        text_or_empty(),
+        f"struct<{', '.join(columns)}>",
+        LARGE_SLICE_BYTES,
     )
     is_short = F.col("n_words") < bands.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > bands.max_repeat_percent * F.col("n_words")
