@@ -103,7 +103,7 @@ class Stored:
 
     base: list[str] = field(default_factory=list)
     key: str | None = None
-    patches: list[tuple[str, str]] = field(default_factory=list)
+    patches: list[list[str]] = field(default_factory=list)
     buckets: int = 1
 
 
@@ -309,7 +309,7 @@ class Update:
             stored = self._fold(table)
         if len(stored.patches) >= MAX_PATCHES:
             stored = self._compact(table, stored)
-        return replace(stored, key=change.key, patches=[*stored.patches, (rows_path, keys_path)])
+        return replace(stored, key=change.key, patches=[*stored.patches, [rows_path, keys_path]])
 
     def _compact(self, table: Table, stored: Stored) -> Stored:
         if self._size(rows_path for rows_path, _ in stored.patches) >= FOLD_SHARE * self._size(stored.base):
@@ -331,11 +331,11 @@ class Update:
     def _size(self, paths: Iterable[str]) -> int:
         return sum(SharedPath(self._store.spark, path).size() for path in paths)
 
-    def _save_patch(self, name: str, table: Table, patch: Patch) -> tuple[str, str]:
+    def _save_patch(self, name: str, table: Table, patch: Patch) -> list[str]:
         rows_path = self._save(name, table.format, table.conform(patch.rows))
         if patch.cleared is None:
-            return rows_path, rows_path
-        return rows_path, self._save(f"{name}.keys", table.format, patch.cleared.select(patch.key).distinct())
+            return [rows_path, rows_path]
+        return [rows_path, self._save(f"{name}.keys", table.format, patch.cleared.select(patch.key).distinct())]
 
     def _save(self, name: str, file_format: str, rows: DataFrame, by: str | None = None) -> str:
         if name not in self._written:
