@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from examloom.llm.batches import each_list, map_slices, number_pieces
+from examloom.llm.batches import LARGE_SLICE_BYTES, each_list, map_slices, number_pieces
 from examloom.llm.documents import pack, text_or_empty, unpack
 
 # SentencePiece's stand-in for a space, and how much less likely than any piece it takes an unknown character to be.
@@ -101,6 +101,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
         lambda texts: _count(texts, model),
         text_or_empty(),
         "struct<n_pre_tokens: long, n_tokens: long, log_probability: double>",
+        LARGE_SLICE_BYTES,
     )
     names = ("n_pre_tokens", "n_tokens", "log_probability")
     return unpack(pack(documents, counted=counted), **{name: F.col("counted")[name] for name in names})
