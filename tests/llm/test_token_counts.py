@@ -2,7 +2,6 @@
 
 from functools import cache
 
-import pytest
 from pyspark.sql import functions as F
 from tokenizers.models import Unigram
 
