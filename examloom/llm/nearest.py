@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from examloom.llm.documents import checkpoint
 
-# Below these squared lengths, no score of two vectors and none of its partial sums leaves 64 bits.
-_SQUARED_LENGTH_LIMITS = {"inner_product": 2.0**63, "euclidean": 2.0**61}
+_LARGEST_SCORE = 2**63 - 1
+# If two vectors' lengths bound their score by this, none of its partial sums leaves 64 bits.
+_SAFE_SCORE = 2.0**62
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
@@ -43,11 +44,11 @@ def top_k(
     Both sides have an integer `vec_id` and a `vector` of integers; other columns are ignored. The score is the inner
     product or the negated squared distance, and ties go to the smaller id. Shorter vectors are filled up with zeros.
     Repeated rows count once, and different queries under one id share one ranking. A row takes no part if its id,
-    its vector or a component is null, or if the vector is so long that scores might not fit 64 bits.
+    its vector or a component is null. A score beyond ±(2**63 - 1) is given, and ranked, as that bound.
 
     A block holds about `block_values` components. Each side is shuffled once for every block of the other.
     """
-    queries, candidates = (checkpoint(_usable(side, metric)) for side in (queries, candidates))
+    queries, candidates = (checkpoint(_usable(side)) for side in (queries, candidates))
     sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)]
     dimensions = max(1, *(widest or 0 for _, widest in sizes))
     query_blocks, candidate_blocks = (max(1, ceil(rows * dimensions / block_values)) for rows, _ in sizes)
@@ -75,19 +76,31 @@ class VerticalBlock:
         self._ids = ids
         self._columns = np.ascontiguousarray(vectors.T)
         self._starts = range(0, vectors.shape[1], dimensions_per_step)
-        self._mass = self._remaining_mass(self._columns)
-        self._lengths = np.sqrt(self._mass)
+        self._mass = (self._columns * self._columns).sum(axis=0)
+        self._lengths = self._remaining_lengths(self._columns)
         self.values_read = 0
 
     def search(self, query: np.ndarray, k: int, metric: str, excluded_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k`, in order."""
-        alive = np.flatnonzero(self._ids != excluded_id)
+        length, lengths = np.linalg.norm(query), self._lengths[0]
+        reach = (length + lengths) ** 2 if metric == "euclidean" else length * lengths
+        is_offered, is_safe = self._ids != excluded_id, reach < _SAFE_SCORE
+        # Scores are exact, but bounds are rounded; this is far more than their error.
+        slack = 1e-9 * reach[is_safe].max(initial=0)
+        rows, scores = self._branch_and_bound(query, np.flatnonzero(is_offered & is_safe), k, metric, slack)
+        if len(huge := np.flatnonzero(is_offered & ~is_safe)):
+            rows, scores = np.append(rows, huge), np.append(scores, self._huge_scores(query, huge, metric))
+        best = np.lexsort((self._ids[rows], -scores))[:k]
+        return self._ids[rows[best]], scores[best]
+
+    def _branch_and_bound(
+        self, query: np.ndarray, alive: np.ndarray, k: int, metric: str, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that survive all steps, among which are the best `k`, and their scores."""
         scores = np.zeros(len(alive), np.int64)
         if metric == "euclidean":
-            scores, query = -self._mass[0, alive] - query @ query, 2 * query
-        query_lengths = np.sqrt(self._remaining_mass(query))
-        # Scores are exact, but bounds are rounded; this is far more than their error.
-        slack = 1e-9 * (query_lengths[0] + self._lengths[0].max(initial=0)) ** 2
+            scores, query = -self._mass[alive] - query @ query, 2 * query
+        query_lengths = self._remaining_lengths(query)
         needed = -np.inf
         for step, start in enumerate(self._starts):
             if step and len(alive) > k:
@@ -99,18 +112,22 @@ class VerticalBlock:
             values = self._columns[start:stop].take(alive, axis=1)
             scores += query[start:stop] @ values
             self.values_read += values.size
-        best = np.lexsort((self._ids[alive], -scores))[:k]
-        return self._ids[alive[best]], scores[best]
+        return alive, scores
+
+    def _huge_scores(self, query: np.ndarray, rows: np.ndarray, metric: str) -> np.ndarray:
+        """Scores whose partial sums might leave 64 bits, added up in integers of any size."""
+        query, vectors = query.astype(object), self._columns[:, rows].T.astype(object)
+        exact = -((vectors - query) ** 2).sum(axis=1) if metric == "euclidean" else vectors @ query
+        return exact.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
 
-    def _remaining_mass(self, columns: np.ndarray) -> np.ndarray:
-        """The sum of squares from the start of each step to the last dimension."""
-        return np.add.reduceat(columns * columns, self._starts)[::-1].cumsum(axis=0)[::-1]
+    def _remaining_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """The root of the sum of squares from the start of each step to the last dimension."""
+        return np.sqrt(np.add.reduceat(columns.astype(float) ** 2, self._starts)[::-1].cumsum(axis=0)[::-1])
 
 
-def _usable(rows: DataFrame, metric: str) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length < _SQUARED_LENGTH_LIMITS[metric])).distinct()
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)).distinct()
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -46,13 +46,31 @@ def test_bounds_spare_most_values_of_clustered_vectors():
     assert block.values_read < 0.3 * vectors.size
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_vectors_of_any_length_match_brute_force_in_unbounded_integers(metric):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-7, 8, (200, 6)) << rng.integers(0, 61, (200, 1))
+    vectors[:2] = [[2**40, 2**40, 1, 0, 0, 0], [2**40, -(2**40), 5, 0, 0, 0]]
+    block, largest = VerticalBlock(np.arange(200), vectors, 2), 2**63 - 1
+
+    def score(one, other):
+        exact = sum(x * y if metric == "inner_product" else -((x - y) ** 2) for x, y in zip(one, other))
+        return max(-largest, min(exact, largest))
+
+    for number, query in enumerate(vectors.tolist()):
+        scored = [(at, score(query, other)) for at, other in enumerate(vectors.tolist()) if at != number]
+        for k in (5, 200):
+            ids, scores = block.search(vectors[number], k, metric, number)
+            assert list(zip(ids.tolist(), scores.tolist())) == sorted(scored, key=lambda found: -found[1])[:k]
+
+
 def test_odd_vectors_have_defined_results(spark):
     big = 2**31 - 1
     rows = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, None), (5, [1, None]), (None, [9, 9]), (6, [2**40, 0])]
     table = small_frame(spark, [*rows, (7, [big, 0]), (8, [big, -1])], COLUMNS).selectExpr("*", "0 score", "0 rank")
     assert values(top_k(table.where("vec_id IN (1, 4, 7)"), table), "query_id", "rank", "vec_id", "score") == [
-        *[(1, 1, 7, big), (1, 2, 8, big - 2), (1, 3, 2, 3), (1, 4, 3, 0)],
-        *[(7, 1, 8, big * big), (7, 2, 2, 3 * big), (7, 3, 1, big), (7, 4, 3, 0)],
+        *[(1, 1, 6, 2**40), (1, 2, 7, big), (1, 3, 8, big - 2), (1, 4, 2, 3), (1, 5, 3, 0)],
+        *[(7, 1, 6, 2**63 - 1), (7, 2, 8, big * big), (7, 3, 2, 3 * big), (7, 4, 1, big), (7, 5, 3, 0)],
     ]
     assert rows_of(top_k(table, table.limit(0))) == rows_of(top_k(table.limit(0), table)) == []
 
