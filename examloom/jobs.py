@@ -3,7 +3,7 @@
 from examloom.analytics import demand, packages, risk, rule_reach
 from examloom.audits import drift, explanations, expressions, integrity, profile_quality, progress, verdicts
 from examloom.exchange import documents, relational
-from examloom.history import feed_checks, replay, versions
+from examloom.history import editions, feed_checks, replay, versions
 from examloom.learning import drafts, duplicates, patterns, peers, segments, selection, suggestions, weights
 from examloom.maintenance import erasure, profile_updates, recovery, regeneration, registration, rollout
 from examloom.plans import bootstrap, clean, cycle, generate, match, polling, prepare, recommend, release
@@ -65,6 +65,8 @@ _ALL = (
     replay.replay_cycles,
     versions.profile_history,
     versions.verdict_transitions,
+    editions.recommendations_on_arrival,
+    editions.guideline_version_reach,
     drift.recommendation_drift,
     explanations.explain_matches,
     expressions.validate_rule_expressions,

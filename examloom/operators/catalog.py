@@ -25,8 +25,8 @@ def filter_published_guidelines(guidelines: DataFrame, mode: str = PRODUCTION) -
     return guidelines.where(is_published()) if mode.lower() == PRODUCTION else guidelines
 
 
-def unpivot_risk_rules(guidelines: DataFrame) -> DataFrame:
-    """Turn each guideline into its two rules. They are independent, so both can match one user."""
+def unpivot_risk_rules(guidelines: DataFrame, *keep: str) -> DataFrame:
+    """Turn each guideline into its two rules, with the `keep` columns. Both rules can match one user."""
     rules = ", ".join(f"'{risk}', {risk}riskdefine, {risk}riskexpression" for risk in RISK_TYPES)
     return guidelines.withColumn("published", is_published()).selectExpr(
         "examguideline_id AS guideline_id",
@@ -36,6 +36,7 @@ def unpivot_risk_rules(guidelines: DataFrame) -> DataFrame:
         "description",
         "concernedfactors",
         f"stack({len(RISK_TYPES)}, {rules}) AS (risktype, riskdefine, ruleexpression)",
+        *keep,
     )
 
 

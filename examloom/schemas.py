@@ -140,6 +140,8 @@ GUIDELINES = Table(
     status string""",
 )
 
+GUIDELINE_VERSIONS = Table("guideline_versions", f"version_id bigint, validfrom timestamp, {GUIDELINES.ddl}")
+
 SOLUTIONS = Table(
     "exam_solutions",
     """examsolution_id string, examguideline_id string, risktype string, subgroup string, features string,
@@ -153,4 +155,4 @@ FREQUENCIES = Table("exam_frequencies", "examfrequency_id string, name string")
 DERIVED_TABLES = (USER_RULES, ITEMS, PACKAGES, COUNTERS)
 STATE_TABLES = (PROFILES, *DERIVED_TABLES)
 CATALOG_TABLES = (GUIDELINES, SOLUTIONS, DISEASES, EXAMS, FREQUENCIES)
-SOURCE_TABLES = (*STATE_TABLES, *CATALOG_TABLES, ACCOUNTS, EDITS, LEGACY_RULES)
+SOURCE_TABLES = (*STATE_TABLES, *CATALOG_TABLES, ACCOUNTS, EDITS, LEGACY_RULES, GUIDELINE_VERSIONS)

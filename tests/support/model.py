@@ -52,6 +52,11 @@ def edit_order(edit):
     return edit["lastmodifiedon"], edit["edit_id"]
 
 
+def versions_in_force(versions, moment):
+    in_order = sorted(versions, key=lambda version: (version["validfrom"], version["version_id"]))
+    return {version["examguideline_id"]: version for version in in_order if version["validfrom"] <= moment}
+
+
 class Evaluator:
     """The outcomes of any expression on a fixed list of profiles."""
 
