@@ -4,8 +4,12 @@ Documents with equal shingle sets become one set first. `ChosenPaths` then gathe
 members are compared exactly. For that, every set gets a home block of bounded size, and is sent to one tile for each
 home among its neighbours. Two sets meet in the tile of their two homes and in no other, so each link is counted once
 although none is ever listed. A tile returns one row per set: its links there, and the first that it reaches.
+
+A crowd of near copies would need a tile for every two of its blocks. So each crowd is first compared with one pivot,
+its most typical member. The sets close to the pivot are the crowd's core, and never have to meet each other.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,6 +27,7 @@ from examloom.operators.components import connected_components
 
 _BLOCK_SHINGLES = 1 << 19
 _COLUMNS_PER_PRODUCT = 4096
+_NO_CORE = -1
 
 
 def jaccard_join(
@@ -31,16 +36,17 @@ def jaccard_join(
     """One row per document: its integer `doc_id`, its `class_id` and its `n_links`.
 
     Two rows are linked if their sets of `n`-word shingles, in lower case, reach the search's Jaccard threshold. Every
-    link is verified on the whole texts. A class is what links connect, and is named by its smallest id.
+    link is proved on the whole texts. A class is what links connect, and is named by its smallest id.
 
     A text of fewer than `n` words is one shingle, so it is linked only to its copies; texts without words, null
     included, are copies of each other. Repeated rows are copies like any others. A row with a null id takes part,
     and `class_id` is null only if its whole class has none. Other columns are ignored.
 
-    Copies cost nothing. Counting the links among m different texts that are all near each other takes m * m
-    comparisons, which are made as matrix products in tiles of about 2 * `block_sets` sets.
+    Copies cost nothing. Jaccard distance is a metric, so texts within half the allowed distance of a pivot are all
+    linked, and cost one comparison each. Every other text is compared with all its neighbours, as matrix products in
+    tiles of about 2 * `block_sets` sets.
     """
-    rows, sets = _classify(documents, n, search, block_sets)
+    rows, sets = _classify(documents, n, search, block_sets, core_similarity=(1 + search.threshold) / 2 + 1e-12)
     classed = rows.join(sets, "digest")
     return classed.select(_id_in("name").alias("doc_id"), _id_in("first").alias("class_id"), "n_links")
 
@@ -48,8 +54,11 @@ def jaccard_join(
 def drop_near_duplicates(
     documents: DataFrame, n: int = 5, search: ChosenPaths = ChosenPaths(), block_sets: int = 400
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each class of `jaccard_join`: the one with the smallest id, null last."""
-    _, sets = _classify(documents, n, search, block_sets)
+    """Keep one row, with all its columns, of each class of `jaccard_join`: the one with the smallest id, null last.
+
+    No links are counted here, so all texts that are linked to a pivot are spared the comparison with each other.
+    """
+    _, sets = _classify(documents, n, search, block_sets, core_similarity=search.threshold)
     firsts = sets.where("is_first").select(F.col("first").alias("name"))
     return unpack(pack(documents, name=_name()).dropDuplicates(["name"]).join(firsts, "name", "left_semi"))
 
@@ -72,8 +81,13 @@ def _id_in(name: str) -> Column:
     return F.substring_index(name, " ", -1).try_cast("long")
 
 
-def _classify(documents: DataFrame, n: int, search: ChosenPaths, block_sets: int) -> tuple[DataFrame, DataFrame]:
-    """The `name` of each row with the `digest` of its set; and by digest, `n_links` and the class's `first` name."""
+def _classify(
+    documents: DataFrame, n: int, search: ChosenPaths, block_sets: int, core_similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """The `name` of each row with the `digest` of its set; and by digest, `n_links` and the class's `first` name.
+
+    Sets that reach `core_similarity` with the same pivot count as linked.
+    """
     texts = documents.select(_name().alias("name"), text_or_empty().alias("text"))
     summary = map_slices(
         lambda some: [_summary(shingle_set(text, n)) for text in some.to_pylist()],
@@ -85,7 +99,11 @@ def _classify(documents: DataFrame, n: int, search: ChosenPaths, block_sets: int
     distinct = rows.groupBy("digest").agg(F.min("name").alias("name"), F.count("*").alias("copies"), *alike)
     sets = checkpoint(distinct.withColumn("set", F.monotonically_increasing_id()))
 
-    compared = _compare(_visitors(neighbourhoods(sets, search), sets, block_sets), texts, n, search.threshold)
+    def near_pivots(visitors: DataFrame) -> DataFrame:
+        return _compare(visitors, texts.join(visitors, "name", "left_semi"), n, core_similarity)
+
+    members = _with_cores(_members(neighbourhoods(sets, search), sets), sets, block_sets, near_pivots)
+    compared = _compare(_visitors(members, block_sets), texts, n, search.threshold).unionByName(_core_links(members))
     found = compared.groupBy("name").agg(F.sum("links").alias("links"), F.collect_set("reached").alias("reached"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     node = F.coalesce(F.array_min("reached"), "name").alias("node")
@@ -103,24 +121,72 @@ def _summary(shingles: np.ndarray) -> tuple[bytes, int, bytes, bytes]:
     return xxh3_128_digest(shingles), len(shingles), *embed(shingles)
 
 
-def _visitors(neighbours: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """The sets that have neighbours, each with its `home` and the `homes` of them all, its own included.
-
-    Sets with the same smallest leader live together, in as many blocks as their number and their size call for.
-    """
+def _members(neighbours: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that have neighbours, with their `leaders`, the smallest of these as `label`, and no `core` yet."""
     gathered = neighbours.groupBy("set").agg(F.collect_set("leader").alias("leaders"))
     members = gathered.join(sets.select("set", "name", "copies", "shingles"), "set")
-    members = checkpoint(members.withColumn("label", F.array_min("leaders")))
+    return checkpoint(members.withColumns({"label": F.array_min("leaders"), "core": F.lit(_NO_CORE).cast("long")}))
+
+
+def _housed(members: DataFrame, block_sets: int) -> DataFrame:
+    """Add each set's `home`. Sets with one label and core live together, in several `blocks` if they are a crowd."""
     needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("shingles") / _BLOCK_SHINGLES))
-    crowded = checkpoint(members.groupBy("label").agg(needed.alias("blocks")).where("blocks > 1"))
-    home = F.xxhash64("label", F.pmod(F.xxhash64("set"), F.coalesce("blocks", F.lit(1))))
-    housed = members.join(crowded, "label", "left").select(
-        "name", "copies", home.alias("home"), F.explode("leaders").alias("leader")
+    crowded = checkpoint(members.groupBy("label", "core").agg(needed.alias("blocks")).where("blocks > 1"))
+    home = F.xxhash64("label", "core", F.pmod(F.xxhash64("set"), F.coalesce("blocks", F.lit(1))))
+    return members.join(crowded, ["label", "core"], "left").withColumn("home", home)
+
+
+def _with_cores(
+    members: DataFrame, sets: DataFrame, block_sets: int, compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Set `core` to the label for the members of a crowd that are close to its pivot, which visits each block."""
+    crowds = _housed(members, block_sets).where("blocks > 1")
+    if crowds.isEmpty():
+        return members
+    pivot_home = F.xxhash64("label")
+    pivots = _pivots(checkpoint(crowds.join(sets.select("set", "sketch"), "set"))).withColumn("home", pivot_home)
+    hosts = crowds.select("name", "copies", "home", F.array(pivot_home).alias("homes"))
+    close = compare(checkpoint(hosts.unionByName(pivots.select(hosts.columns)))).select("name").distinct()
+    marked = members.join(close.withColumn("is_close", F.lit(True)), "name", "left")
+    core = F.when(F.col("is_close"), F.col("label")).otherwise(F.col("core"))
+    return checkpoint(marked.withColumn("core", core).drop("is_close"))
+
+
+def _pivots(crowds: DataFrame) -> DataFrame:
+    """For each `label`: its `homes`, and the `name` and `copies` of the set that agrees most with the majority."""
+    crowds = crowds.withColumn("marks", F.regexp_extract_all(F.hex("sketch"), F.lit(".."), 0))
+    votes = crowds.select("label", F.posexplode("marks").alias("position", "mark"))
+    winners = votes.groupBy("label", "position").agg(F.mode("mark", deterministic=True).alias("mark"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "mark")))["mark"]
+    majorities = checkpoint(winners.groupBy("label").agg(in_order.alias("majority")))
+    agreement = F.size(F.array_remove(F.zip_with("marks", "majority", lambda own, usual: own == usual), False))
+    best = F.max(F.struct(agreement.alias("agreement"), "name", "copies")).alias("best")
+    chosen = crowds.join(majorities, "label").groupBy("label").agg(best, F.collect_set("home").alias("homes"))
+    return chosen.select("label", "homes", "best.name", "best.copies")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What `_compare` would find if all the sets of a core met in one tile."""
+    inside = members.where(F.col("core") != _NO_CORE)
+    cores = inside.groupBy("core").agg(F.sum("copies").alias("documents"), F.min("name").alias("reached"))
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return inside.join(for_skewed_join(cores), "core").select("name", links, "reached")
+
+
+def _visitors(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each set's `home` and the `homes` of all its neighbours, its own included, except those of its own core."""
+    housed = _housed(members, block_sets).select("name", "copies", "core", "home", F.explode("leaders").alias("leader"))
+    elsewhere = F.filter("homes", lambda other: (other["core"] == _NO_CORE) | (other["core"] != F.col("core")))
+    homes = (
+        housed.groupBy("leader")
+        .agg(F.collect_set(F.struct("core", "home")).alias("homes"))
+        .withColumn("core", F.explode(F.array_distinct("homes.core")))
+        .withColumn("homes", elsewhere["home"])
+        .where(F.size("homes") > 0)
     )
-    homes = housed.groupBy("leader").agg(F.collect_set("home").alias("homes"))
     own = [F.first(name).alias(name) for name in ("copies", "home")]
     all_homes = F.array_distinct(F.flatten(F.collect_list("homes"))).alias("homes")
-    return housed.join(for_skewed_join(homes), "leader").groupBy("name").agg(*own, all_homes)
+    return housed.join(for_skewed_join(homes), ["leader", "core"]).groupBy("name").agg(*own, all_homes)
 
 
 def _compare(visitors: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
