@@ -15,10 +15,16 @@ from examloom.llm.documents import checkpoint, pack, uniform, unpack, word_count
 
 
 def cycle_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources, in order of their names with null last, the weights of a list over and over."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    """Give the sources, in order of their names with null last, the weights of a list over and over.
+
+    The names are sorted across the cluster. A source's place is that in its part plus the sizes of the parts before.
+    """
+    in_order = documents.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    numbered = checkpoint(in_order.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    parts = numbered.groupBy("part").agg(F.count("*").alias("sources"), F.min("id").alias("first_id"))
+    shift = F.sum("sources").over(Window.orderBy("part")) - F.col("sources") - F.col("first_id")
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("id") + F.col("shift")) % len(cycle)]
+    return numbered.join(parts.withColumn("shift", shift), "part").select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -41,7 +47,7 @@ def mix_sources(
     no copies. One without a positive, finite preference gets only the whole copies. The draw depends on the seed, the
     id and the size alone, so reruns agree, and repeated rows are all counted and are taken or left together.
 
-    The table of sources, one row each, is ordered in one task. Documents never are.
+    There may be as many sources as documents; no task holds all of either.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     given = {} if preference is None else {"preference": preference.cast("double")}
@@ -54,7 +60,7 @@ def mix_sources(
         }
     )
     sized = checkpoint(rows.drop("row"))
-    targets = checkpoint(_targets(sized, weights, share, max_copies))
+    targets = _targets(sized, weights, share, max_copies)
     plan = checkpoint(targets.join(_cutoffs(_ranked(sized, targets)), "source", "left"))
 
     is_drawn = (F.col("bin") < F.col("last_bin")) | (F.col("rank") <= F.col("last_rank"))
@@ -69,12 +75,7 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Each source's `target`, as `whole` copies and a `remainder` to be drawn.
-
-    Every target is min(cap, level * weight) for one level. Sources reach their caps in the order of cap / weight.
-    Supposing that exactly those before a source are capped never overstates the level, so the level is the largest
-    that any such supposition gives.
-    """
+    """Each source's `target`, as `whole` copies and a `remainder` to be drawn."""
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * F.col("preference")).alias("preferred_size"),
@@ -84,20 +85,29 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     weight_of = positive.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
 
     cap = F.when(F.col("weight").isNotNull(), F.col("source_size") * max_copies).otherwise(0)
-    filling = Window.orderBy(cap / F.col("weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    left_over = share * F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
+    sources = checkpoint(totals.join(weight_of, "source", "left").withColumn("cap", cap))
     return (
-        totals.join(weight_of, "source", "left")
-        .withColumn("level", F.try_divide(left_over, open_weight))
-        .withColumn("target", F.least(cap.cast("double"), F.max("level").over(everything) * F.col("weight")))
+        sources.withColumn("target", F.least(F.col("cap").cast("double"), _level(sources, share) * F.col("weight")))
         .withColumn("whole", F.floor(F.try_divide("target", "source_size")))
         .withColumn("remainder", F.col("target") - F.col("whole") * F.col("source_size"))
     )
 
 
+def _level(sources: DataFrame, share: float) -> float:
+    """The level at which the targets, each min(`cap`, level * `weight`), add up to the share or are all capped.
+
+    Each pass shares what the capped sources leave among the others. That is Newton's method, so it takes few passes.
+    """
+    level = 0.0
+    while True:
+        is_open = F.col("cap") > level * F.col("weight")
+        left_over = share * F.sum("source_size") - F.sum(F.when(is_open, 0).otherwise(F.col("cap")))
+        (raised,) = sources.select(F.try_divide(left_over, F.sum(F.when(is_open, F.col("weight"))))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _ranked(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the Pareto `rank`, null for documents that can't be drawn, and the `bin` that it falls into.
 
