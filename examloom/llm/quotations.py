@@ -13,6 +13,8 @@ from examloom.functions.lambdas import computed_once
 from examloom.llm.documents import checkpoint, text_or_empty
 
 _QUOTE_MARKS = r"^[ \t>]*+"
+# White space other than one plain blank. Opening with a class lets the matcher pass over all else quickly.
+_ODD_SPACING = r"[\s\h](?:[\s\h]++|(?<! ))"
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION_VERB = r"(^| )(wrote|writes|schrieb|a écrit|escribió)[ :]"
 
@@ -29,10 +31,10 @@ def link_replies(messages: DataFrame, scope: Column | None = None, min_chars: in
     topmost ancestor) with the `depth` below it, and `conversation_id` with `turn`. The first reply to a message is the
     next turn of its conversation. Any other message opens a conversation, named by its own id, at turn 0.
 
-    A null `sent` is earliest. Rows that share an id are one message, the earliest of them. Rows without an id can't
-    be placed and are left out. Other columns are ignored.
+    A null `sent` is earliest. Rows that share an id are one message: the earliest, and among ties always the same
+    one. Rows without an id can't be placed and are left out. Other columns are ignored.
     """
-    parsed = checkpoint(_parse(messages, F.lit(0) if scope is None else scope, min_chars))
+    parsed = _earliest_of_each_id(_parse(messages, F.lit(0) if scope is None else scope, min_chars))
     links = checkpoint(_choose_parents(parsed))
     return (
         parsed.drop("passages")
@@ -67,15 +69,25 @@ def format_chats(
 
 
 def _parse(messages: DataFrame, scope: Column, min_chars: int) -> DataFrame:
-    """One row per id, with the message's own `text` and all its `passages`."""
+    """Each row that has an id, with the message's own `text` and all its `passages`."""
 
     def content(lines: Column) -> Column:
         return F.struct(_own_text(lines).alias("text"), _passages(lines, scope, min_chars).alias("passages"))
 
-    message = F.struct("sent", "role", computed_once(_lines(text_or_empty()), content).alias("content"))
-    distinct = messages.where("message_id IS NOT NULL").select("message_id", message.alias("message"))
-    earliest = distinct.groupBy("message_id").agg(F.min("message").alias("message"))
-    return earliest.select("message_id", "message.sent", "message.role", "message.content.*")
+    own = computed_once(_lines(text_or_empty()), content).alias("content")
+    return messages.where("message_id IS NOT NULL").select("message_id", "sent", "role", F.inline(F.array(own)))
+
+
+def _earliest_of_each_id(parsed: DataFrame) -> DataFrame:
+    """Store the rows where they were parsed, and settle repeated ids by row number, so that no text is shuffled."""
+    stored = checkpoint(parsed.withColumns({"number": F.monotonically_increasing_id(), "hash": F.xxhash64("*")}))
+    earliest = F.min(F.struct("sent", "hash", "number"))["number"].alias("earliest")
+    times = stored.groupBy("message_id").count()
+    contested = stored.join(checkpoint(times.where("count > 1")), "message_id", "left_semi")
+    if contested.isEmpty():
+        return stored.select(parsed.columns)
+    settled = stored.join(checkpoint(contested.groupBy("message_id").agg(earliest)), "message_id", "left")
+    return settled.where("earliest IS NULL OR earliest = number").select(parsed.columns)
 
 
 def _lines(text: Column) -> Column:
@@ -83,7 +95,7 @@ def _lines(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        words = F.trim(F.regexp_replace(F.lower(F.ltrim(line, F.lit(" \t>"))), r"[\s\h]{2,}+|[\s\h&&[^ ]]", " "))
+        words = F.trim(F.regexp_replace(F.lower(F.ltrim(line, F.lit(" \t>"))), _ODD_SPACING, " "))
         return F.struct(line.alias("raw"), level.alias("level"), words.alias("words"))
 
     def without_attributions(lines: Column) -> Column:
@@ -94,12 +106,12 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
 
-    return computed_once(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
+    return computed_once(F.transform(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), parse), without_attributions)
 
 
 def _own_text(lines: Column) -> Column:
     own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["raw"], "\n")
-    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    return F.btrim(F.regexp_replace(own, r"\n\n\n+", "\n\n"), F.lit(" \t\n"))
 
 
 def _passages(lines: Column, scope: Column, min_chars: int) -> Column:
