@@ -164,7 +164,8 @@ def _place(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Give each message its thread and its conversation, in as many steps as the greatest depth has binary digits.
 
     An unfinished row knows the stretch of `depth` links up to its `ancestor`, and a step adds the ancestor's own
-    stretch. Parents are earlier than their replies, so there are no cycles.
+    stretch. Parents are earlier than their replies, so there are no cycles. A finished row that none points at is
+    never pointed at again, so a step costs only as much as is unfinished.
     """
     first_replies = links.groupBy("parent_id").agg(F.min("order")["message_id"].alias("message_id"))
     opens = F.col("continues").isNull()
@@ -182,17 +183,20 @@ def _place(ids: DataFrame, links: DataFrame) -> DataFrame:
     )
     finished = [rows.where("ancestor IS NULL")]
     while not (unfinished := rows.where("ancestor IS NOT NULL")).isEmpty():
-        above = union_all([*finished, unfinished]).select(
+        above = rows.select(
             F.col("message_id").alias("ancestor"),
             F.struct("ancestor", "thread_id", "depth", "conversation_id", "turn").alias("above"),
         )
-        rows = checkpoint(
-            unfinished.join(above, "ancestor").selectExpr(
-                *("message_id", "parent_id", "quote_level", "above.ancestor", "above.thread_id"),
-                "depth + above.depth AS depth",
-                "coalesce(conversation_id, above.conversation_id) AS conversation_id",
-                "coalesce(turn, depth + above.turn) AS turn",
-            )
+        advanced = unfinished.join(above, "ancestor").selectExpr(
+            *("message_id", "parent_id", "quote_level", "above.ancestor", "above.thread_id"),
+            "depth + above.depth AS depth",
+            "coalesce(conversation_id, above.conversation_id) AS conversation_id",
+            "coalesce(turn, depth + above.turn) AS turn",
+            "true AS advanced",
         )
-        finished.append(rows.where("ancestor IS NULL"))
+        pointed_at = unfinished.select(F.col("ancestor").alias("message_id")).distinct()
+        still_needed = rows.where("ancestor IS NULL").join(pointed_at, "message_id", "left_semi")
+        step = checkpoint(advanced.unionByName(still_needed, allowMissingColumns=True))
+        finished.append(step.where("advanced AND ancestor IS NULL").drop("advanced"))
+        rows = step.drop("advanced")
     return union_all(finished).drop("ancestor")
