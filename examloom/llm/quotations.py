@@ -106,7 +106,8 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
 
-    return computed_once(F.transform(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), parse), without_attributions)
+    raw_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return computed_once(F.transform(raw_lines, parse), without_attributions)
 
 
 def _own_text(lines: Column) -> Column:
