@@ -35,12 +35,12 @@ _OFFSETS = "array<struct<start: int, end: int>>"
 class Units:
     """What is compared, ignoring case and the kind and amount of white space.
 
-    Each line or paragraph, and each whole text, is a unit if it has `min_words`; shorter ones, such as headings, repeat
-    without having been copied. With `passage_words` set to None, repeats that begin or end inside a unit stay.
+    Each line or paragraph, and each whole text, is a unit if it has `min_words`: by default, unless it is blank.
+    With `passage_words` set to None, repeats that begin or end inside a unit stay.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def scan(self, text: pa.StringScalar) -> list[np.ndarray]:

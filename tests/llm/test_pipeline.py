@@ -48,6 +48,14 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     assert all(row["decodes_to_text"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in encoded)
 
 
+def test_a_short_shared_line_is_cut_from_all_documents_but_the_first(spark, tmp_path):
+    # The notice is made up for the test.
+    texts = [(number, f"{prose(30, number)}\nAll rights reserved.") for number in range(20)]
+    cut = corpus_pipeline.cut_repeats(spark, write_corpus(spark, tmp_path, texts), str(tmp_path))
+    expected = [texts[0], *((number, prose(30, number)) for number in range(1, 20))]
+    assert sorted(values(cut, "doc_id", "text", "n_chars")) == [(doc_id, text, len(text)) for doc_id, text in expected]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

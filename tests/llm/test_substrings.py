@@ -54,6 +54,17 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark):
     assert_matches_brute_force(remove_repeats(texts_frame(spark, documents), units), documents, units)
 
 
+def test_short_lines_that_many_documents_share_stay_only_in_the_first(spark, tmp_path):
+    # The heading and the notice are made up for the test.
+    documents = [(at, f"Contents\n{prose(8, at)}\n\n{prose(8, 200 + at)}\nAll rights reserved.") for at in range(200)]
+    texts_frame(spark, [*documents, (200, " all  RIGHTS reserved.")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(values(documents_without_repeats(spark, str(tmp_path)), "doc_id", "text", "removed_words")) == [
+        (*documents[0], 0),
+        *((at, f"{prose(8, at)}\n\n{prose(8, 200 + at)}", 4) for at in range(1, 200)),
+        (200, "", 3),
+    ]
+
+
 def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
     passage, shorter = prose(50, "passage"), prose(49, "shorter")
     documents = [(1, f"one {passage} two {shorter} three"), (2, f"é😀 {passage}\nfour {shorter} five")]
