@@ -2,7 +2,8 @@
 
 Each line has a quote level, its number of leading `>`. What a message says at level 0 is its own. Lines and paragraphs
 are normalised and hashed, so a quote is recognised when it was trimmed to some lines or wrapped anew. Joining quoted
-to own passages gives every reply its parent, and pointer jumping puts the replies in order.
+to own passages, alone and together with what they quote in turn, gives every reply its parent, and pointer jumping
+puts the replies in order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,11 @@ def link_replies(messages: DataFrame, scope: Column | None = None, min_chars: in
     """Order messages (`message_id`, `sent`, `role`, `text`) into conversations, and take the quotes out of `text`.
 
     The original of a passage is the first message, by `sent` and then id, that says it unquoted within the same
-    `scope`, such as a mailing list. Passages below `min_chars` are ignored. A message's parent is the earlier original
-    that it quotes at the lowest level, so a nested quote bridges a lost message. Among several, the one with most
-    quoted characters wins, a passage counting less the more messages say it; then the latest.
+    `scope`, such as a mailing list. With a nested quote, so is the first that says it in answer to that quote, which
+    tells one "Yes." from another. A message's parent is the earlier original that it quotes at the lowest level, so a
+    nested quote bridges a lost message. Among several, the one quoted in full with most levels of its own quotes wins;
+    then the one with most quoted characters, a passage counting less the more messages say it; then the latest. An
+    original known only by passages below `min_chars`, with no nested quote to confirm it, comes after all others.
 
     Returns one row per message: the four columns, `parent_id` and its `quote_level` (null for none), `thread_id` (the
     topmost ancestor) with the `depth` below it, and `conversation_id` with `turn`. The first reply to a message is the
@@ -34,10 +37,10 @@ def link_replies(messages: DataFrame, scope: Column | None = None, min_chars: in
     A null `sent` is earliest. Rows that share an id are one message: the earliest, and among ties always the same
     one. Rows without an id can't be placed and are left out. Other columns are ignored.
     """
-    parsed = _earliest_of_each_id(_parse(messages, F.lit(0) if scope is None else scope, min_chars))
-    links = checkpoint(_choose_parents(parsed))
+    parsed = _earliest_of_each_id(_parse(messages, F.lit(0) if scope is None else scope))
+    links = checkpoint(_choose_parents(parsed, min_chars))
     return (
-        parsed.drop("passages")
+        parsed.drop("passages", "histories")
         .join(_place(parsed.select("message_id"), links), "message_id")
         .select(
             *("message_id", "sent", "role", "text"),
@@ -68,11 +71,15 @@ def format_chats(
     )
 
 
-def _parse(messages: DataFrame, scope: Column, min_chars: int) -> DataFrame:
-    """Each row that has an id, with the message's own `text` and all its `passages`."""
+def _parse(messages: DataFrame, scope: Column) -> DataFrame:
+    """Each row that has an id, with the message's own `text` and all its `passages` and `histories`."""
 
     def content(lines: Column) -> Column:
-        return F.struct(_own_text(lines).alias("text"), _passages(lines, scope, min_chars).alias("passages"))
+        return F.struct(
+            _own_text(lines).alias("text"),
+            _passages(lines, scope).alias("passages"),
+            _histories(lines, scope).alias("histories"),
+        )
 
     own = computed_once(_lines(text_or_empty()), content).alias("content")
     return messages.where("message_id IS NOT NULL").select("message_id", "sent", "role", F.inline(F.array(own)))
@@ -115,7 +122,7 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.regexp_replace(own, r"\n\n\n+", "\n\n"), F.lit(" \t\n"))
 
 
-def _passages(lines: Column, scope: Column, min_chars: int) -> Column:
+def _passages(lines: Column, scope: Column) -> Column:
     """The `level`, `digest` and `chars` of each line, and of each paragraph: a run of filled lines at one level."""
 
     def run_at(at: Column) -> Column:
@@ -136,31 +143,80 @@ def _passages(lines: Column, scope: Column, min_chars: int) -> Column:
     edges = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda at: ~run_at(at).eqNullSafe(run_at(at - 1)))
     single_lines = F.transform(lines, lambda line: passage(line["level"], line["words"]))
     found = F.concat(single_lines, computed_once(edges, paragraphs))
-    return F.filter(found, lambda each: each["level"].isNotNull() & (each["chars"] >= max(1, min_chars)))
+    return F.filter(found, lambda each: each["level"].isNotNull() & (each["chars"] > 0))
+
+
+def _histories(lines: Column, scope: Column) -> Column:
+    """The `digest` of all the text at a `level` together with the quotes nested in it, `levels` levels in all.
+
+    A reply may leave out any number of the deepest levels, so a message's own text has a digest for each number.
+    """
+
+    def whole(level: Column) -> Column:
+        filled = F.filter(lines, lambda line: (line["level"] == level) & (line["words"] != ""))
+        return F.struct(level.alias("level"), F.xxhash64(F.array_join(filled["words"], " ")).alias("digest"))
 
+    def histories(wholes: Column) -> Column:
+        def starting_with(first: Column, at: Column) -> Column:
+            def history(count: Column) -> Column:
+                digest = F.xxhash64(F.slice(wholes, at + 1, count)["digest"], scope.isNull(), scope)
+                return F.struct(first["level"].alias("level"), digest.alias("digest"), count.alias("levels"))
 
-def _choose_parents(parsed: DataFrame) -> DataFrame:
+            most = F.size(wholes) - at
+            counts = F.when(first["level"] == 0, F.sequence(F.lit(1), most)).otherwise(F.array(F.lit(2), most))
+            return F.transform(F.filter(F.array_distinct(counts), lambda count: count.between(2, most)), history)
+
+        return F.flatten(F.transform(wholes, starting_with))
+
+    levels = F.sort_array(F.array_distinct(F.filter(lines, lambda line: line["words"] != "")["level"]))
+    return computed_once(F.transform(levels, whole), histories)
+
+
+def _choose_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """Each reply's `message_id` and `order`, with its `parent_id` and `quote_level`."""
-    passages = parsed.select("message_id", F.struct("sent", "message_id").alias("order"), F.inline("passages"))
-    # One row per passage however many messages say it, so the join gives at most one row per quote.
-    originals = (
-        passages.where("level = 0").groupBy("digest").agg(F.min("order").alias("original"), F.count("*").alias("said"))
+    passages, histories = (
+        parsed.select("message_id", F.struct("sent", "message_id").alias("order"), F.inline(name))
+        for name in ("passages", "histories")
     )
+    alone = checkpoint(_votes(passages, F.col("chars") >= min_chars))
+    # A nested quote is named by its original, which stays the same when the quote is trimmed further.
+    answered = alone.groupBy("message_id", (F.col("level") - 1).alias("level")).agg(
+        F.max(F.struct("is_telling", "weight", "original"))["original"].alias("answered")
+    )
+    answers = passages.join(answered, ["message_id", "level"]).withColumn("digest", F.xxhash64("digest", "answered"))
+    in_full = _with_originals(histories).withColumn("is_telling", F.lit(True))
     votes = (
-        passages.where("level > 0")
-        .join(for_skewed_join(originals), "digest")
-        .where(F.col("original") < F.col("order"))
+        alone.unionByName(_votes(answers, F.lit(True)))
+        .unionByName(in_full, allowMissingColumns=True)
         .groupBy("message_id", "order", "level", "original")
-        .agg(F.sum(F.ceil(F.col("chars") / F.col("said"))).alias("weight"))
+        .agg(F.max("is_telling").alias("is_telling"), F.max("levels").alias("levels"), F.sum("weight").alias("weight"))
     )
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "weight", "original")).alias("best")
+    best = F.max(F.struct("is_telling", (-F.col("level")).alias("nearness"), "levels", "weight", "original"))
     return (
         votes.groupBy("message_id", "order")
-        .agg(best)
+        .agg(best.alias("best"))
         .selectExpr("message_id", "`order`", "best.original.message_id AS parent_id", "-best.nearness AS quote_level")
     )
 
 
+def _votes(passages: DataFrame, is_telling: Column) -> DataFrame:
+    """The `weight` of what each message quotes from each `original` at each level, and whether any of it is telling."""
+    return (
+        _with_originals(passages)
+        .groupBy("message_id", "order", "level", "original")
+        .agg(F.bool_or(is_telling).alias("is_telling"), F.sum(F.ceil(F.col("chars") / F.col("said"))).alias("weight"))
+    )
+
+
+def _with_originals(hashed: DataFrame) -> DataFrame:
+    """The quoted rows whose digest has an earlier `original`, and how often it is `said` unquoted."""
+    # One row per digest however many messages say it, so the join gives at most one row per quote.
+    originals = (
+        hashed.where("level = 0").groupBy("digest").agg(F.min("order").alias("original"), F.count("*").alias("said"))
+    )
+    return hashed.where("level > 0").join(for_skewed_join(originals), "digest").where("original < `order`")
+
+
 def _place(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Give each message its thread and its conversation, in as many steps as the greatest depth has binary digits.
 
