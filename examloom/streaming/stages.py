@@ -133,7 +133,11 @@ def _cycle(batch: Batch) -> Outputs:
     }
     changes = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
     rejected = changes.pop(REJECTED_RULES, batch.store[REJECTED_RULES].limit(0))
-    if not isinstance(changes[ITEMS], Patch):
+    if isinstance(patch := changes[ITEMS], Patch):
+        # The cycle saw only these users' items, but a new item's id may be stored under another user.
+        written = batch.update.write(ITEMS, ITEMS.conform(patch.rows))
+        changes[ITEMS] = Patch(written, ITEMS.key, patch.cleared.select(ITEMS.key).union(written.select(ITEMS.key)))
+    else:
         changes[ITEMS] = Patch(changes[ITEMS], ITEMS.key, cleared=changes[ITEMS].unionByName(theirs[ITEMS]))
     unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED)
     return {
