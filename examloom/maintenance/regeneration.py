@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examloom.functions.keys import item_key, rule_key
 from examloom.functions.status import is_changed, is_selected
+from examloom.narrowing import among
 from examloom.operators.catalog import Catalog
 from examloom.operators.items import project_items
 from examloom.operators.mutations import flag, update_where
@@ -62,7 +63,8 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
     update = store.begin("regenerate_keeping_selections")
     actions = update.write(ITEM_ACTIONS, plan_item_actions(changed, items, catalog))
 
-    renewed = _renew(items.join(actions.where(_is(RENEWED)).select(ITEMS.key, "action"), ITEMS.key)).drop("action")
+    to_renew = actions.where(_is(RENEWED)).select(ITEMS.key, "action")
+    renewed = _renew(among(items, to_renew.select(ITEMS.key)).join(to_renew, ITEMS.key)).drop("action")
     new = (
         actions.where(_is(INSERTED))
         .select("user_id", "solution_id", F.col("revision").alias("arrivals"))
@@ -71,7 +73,7 @@ def regenerate_keeping_selections(spark: SparkSession, source: str, settings: Se
         .withColumn("rule_id", rule_key())
     )
     written = renewed.unionByName(ITEMS.conform(project_items(new, settings.now)))
-    patch = Patch(written, ITEMS.key, cleared=actions.where(_is(INSERTED) | _is(RENEWED) | _is(DELETED)))
+    patch = Patch(written, ITEMS.key, cleared=actions.where(_is(RENEWED) | _is(DELETED)))
     update.commit({ITEMS: patch, ITEM_ACTIONS: actions, ITEM_CONFLICTS: actions.where(_is(CONFLICT))})
     if conflicts := store[ITEM_CONFLICTS].count():
         log.warning("%d recommended items weren't inserted, as other rows have their ids", conflicts)
