@@ -29,7 +29,7 @@ class Feed:
         folder, aside = self.folder(store), OwnFolder(store.spark, str(store.root), "_incoming")
         written = aside / self.table.name
         try:
-            self.table.conform(rows).write.parquet(str(written), partitionBy=self.partition_column)
+            self.table.conform(rows).write.parquet(str(written), partitionBy=self.partition_column, compression="zstd")
             if self.partition_column:
                 moves = [(part, folder / part.name) for part in written.glob(f"{self.partition_column}=*")]
             else:

@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examloom.frames import spread
 from examloom.functions.keys import item_key
 from examloom.operators.catalog import Catalog
 from examloom.operators.counters import add_matches, count_matches, store_readiness
 from examloom.operators.edits import fresh_profiles
 from examloom.rules.conditions import holds
 from examloom.schemas import EDITS, PROFILES, Table
+from examloom.session import task_count
 from examloom.settings import DEFAULTS, Settings
 from examloom.sources.feeds import Feed
 from examloom.sources.store import Patch, TableStore
@@ -43,8 +43,10 @@ ALERTS = Table(
 
 def evaluate_fresh_edits(edits: DataFrame, profiles: DataFrame, catalog: Catalog) -> DataFrame:
     """The edited profiles of fresh edits, with the catalog's outcomes."""
-    # The join brings a busy user's edits together, so they are spread out again before the real work.
-    return catalog.evaluate(spread(fresh_profiles(edits, profiles), "edit_id"))
+    # The join brings a busy user's edits together, so they are spread out again before the real work. Ranges do
+    # that and still keep a user's edits next to each other, where the items that they repeat compress well.
+    ranges = fresh_profiles(edits, profiles).repartitionByRange(task_count(edits.sparkSession), "user_id", "edit_id")
+    return catalog.evaluate(ranges.sortWithinPartitions("user_id"))
 
 
 def _items_for_edits(batch: Batch) -> DataFrame:
