@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 
 from examloom.frames import for_skewed_join
 from examloom.functions.status import verdict
-from examloom.narrowing import Codebook, among, without
+from examloom.narrowing import Codebook, among, maybe_among, without
 from examloom.operators.counters import COUNTED_MATCHES, item_tallies, rule_tallies
 from examloom.operators.edits import (
     ACCEPTED,
     EDIT_ORDER,
     QUARANTINED_EDITS,
+    edit_defect,
     edited_profiles,
     newest_edits,
+    usable_edits,
     with_outcome,
 )
-from examloom.operators.items import finalize_items, is_filed, join_rule_solutions, project_items, raise_revisions
+from examloom.operators.items import (
+    finalize_items,
+    is_filed,
+    join_rule_solutions,
+    may_share_id,
+    project_items,
+    raise_revisions,
+)
 from examloom.operators.mutations import flag, update_where
 from examloom.operators.queues import scan_matched_rules, scan_pending_rules
 from examloom.operators.user_rules import with_solution_count
@@ -29,10 +38,22 @@ from examloom.plans.generate import take_matches
 from examloom.plans.match import REJECTED, REJECTED_RULES, match
 from examloom.plans.release import release
 from examloom.rules.conditions import condition_passes, evaluate_rules, reject_invalid_rules
-from examloom.schemas import COUNTERS, DERIVED_TABLES, EDITS, ITEMS, PACKAGES, PROFILES, RULE_TEXTS, USER_RULES, Table
+from examloom.schemas import (
+    COUNTERS,
+    DERIVED_TABLES,
+    EDITED_FIELDS,
+    EDITS,
+    ITEMS,
+    PACKAGES,
+    PROFILES,
+    RULE_TEXTS,
+    USER_RULES,
+    Table,
+)
 from examloom.settings import DEFAULTS, Settings, StreamSettings
 from examloom.sources.feeds import Feed
 from examloom.sources.scratch import materialize
+from examloom.sources.small import small_frame
 from examloom.sources.store import Patch, TableStore, applied
 from examloom.states import DISMATCH, DONE, GENERATED, MATCH, MATCHED, PENDING, RELEASED, STAGE_STAMPS
 from examloom.streaming.runner import Batch, Outputs, StreamJob
@@ -121,30 +142,55 @@ def _due_profiles(batch: Batch) -> DataFrame:
     about device clocks. From then on an edit only has to beat the one applied before.
     """
     applied = batch.stored(APPLIED_EDITS).select("user_id", F.struct(*EDIT_ORDER).alias("applied"))
-    edited = edited_profiles(newest_edits(batch.rows), batch.stored(PROFILES)).join(applied, "user_id", "left")
-    due = edited.where(F.coalesce(F.struct(*EDIT_ORDER) > F.col("applied"), "fresh"))
+
+    def due_among(edits: DataFrame, profiles: DataFrame, applied: DataFrame) -> DataFrame:
+        edited = edited_profiles(newest_edits(edits), profiles).join(applied, "user_id", "left")
+        return edited.where(F.coalesce(F.struct(*EDIT_ORDER) > F.col("applied"), "fresh"))
+
+    # The stamps alone tell who is due, so only those users' edits and profiles are joined in full.
+    stamps = batch.rows.withColumns(dict.fromkeys(EDITED_FIELDS, F.lit(None)))
+    found = materialize(due_among(stamps, batch.stored(PROFILES), applied).select("user_id", "applied").distinct())
+    users = found.select("user_id")
+    due = due_among(maybe_among(batch.rows, users), batch.store.lookup_in_place(PROFILES, users), found)
     # Prepare then sees them all as changed, and replaces this stamp.
     return due.withColumn("lastevaluatedon", F.col("lastmodifiedon") - timedelta(seconds=1))
 
 
+def _replace_items(due: Batch, items: DataFrame) -> Patch:
+    """Put new items in place of all that the due users had. If it can, the patch names the users and not every id."""
+    stored = due.store.locate(ITEMS)
+    # Another key would make the store rewrite the table, and the search for shared ids would read all buckets.
+    if stored.key != ITEMS.key and stored.buckets == 1:
+        if due.store[ITEMS].where(may_share_id(due.catalog.named_solutions)).select(ITEMS.key).isEmpty():
+            return Patch(items, "user_id", cleared=due.rows)
+    # A new item's id may be stored under another user.
+    written = due.update.write(ITEMS, ITEMS.conform(items))
+    return Patch(written, ITEMS.key, cleared=written.unionByName(due.stored(ITEMS)))
+
+
+def _unusable_edits(batch: Batch) -> DataFrame:
+    """The edits to set aside, with their `outcome`. Unknown users are found first, so few edits are joined."""
+    unknown = batch.rows.select("user_id").distinct().join(batch.stored(PROFILES), "user_id", "left_anti")
+    suspects = batch.rows.where(edit_defect().isNotNull()).unionByName(maybe_among(usable_edits(batch.rows), unknown))
+    return with_outcome(suspects, batch.profiles()).where(F.col("outcome") != ACCEPTED)
+
+
 def _cycle(batch: Batch) -> Outputs:
     due = materialize(_due_profiles(batch))
     of_due_users = replace(batch, rows=due)
     theirs = {
         PROFILES: PROFILES.conform(due),
-        **{table: of_due_users.stored(table) for table in (USER_RULES, ITEMS)},
+        USER_RULES: batch.store.lookup_in_place(USER_RULES, due.select("user_id")),
+        # Prepare purges every item of these users, which `_replace_items` carries out.
+        ITEMS: small_frame(batch.store.spark, [], ITEMS.ddl),
         **{table: of_due_users.stored(table, table.key) for table in (PACKAGES, COUNTERS)},
         COUNTED_MATCHES: batch.store[COUNTED_MATCHES],
     }
-    changes = cycle_within(batch.update, theirs, batch.catalog, batch.settings)
+    changes = cycle_within(batch.update, theirs, batch.catalog, batch.settings, all_changed=True)
     rejected = changes.pop(REJECTED_RULES, batch.store[REJECTED_RULES].limit(0))
-    if isinstance(patch := changes[ITEMS], Patch):
-        # The cycle saw only these users' items, but a new item's id may be stored under another user.
-        written = batch.update.write(ITEMS, ITEMS.conform(patch.rows))
-        changes[ITEMS] = Patch(written, ITEMS.key, patch.cleared.select(ITEMS.key).union(written.select(ITEMS.key)))
-    else:
-        changes[ITEMS] = Patch(changes[ITEMS], ITEMS.key, cleared=changes[ITEMS].unionByName(theirs[ITEMS]))
-    unusable = with_outcome(batch.rows, batch.profiles()).where(F.col("outcome") != ACCEPTED)
+    items = changes[ITEMS]
+    changes[ITEMS] = _replace_items(of_due_users, items.rows if isinstance(items, Patch) else items)
+    unusable = _unusable_edits(batch)
     return {
         **{table: rows if isinstance(rows, Patch) else Patch(rows, table.key) for table, rows in changes.items()},
         REJECTED_RULES: Patch(rejected, "user_id", cleared=due),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from examloom.narrowing import Codebook, among, without
+from examloom.narrowing import Codebook, among, without, without_groups
 from examloom.schemas import Table
 from examloom.sources.small import small_frame
 from examloom.sources.store import Patch, TableStore
@@ -41,3 +41,23 @@ def test_patches_of_a_wide_table_need_not_clear_the_keys_that_they_add(spark, bu
     expected = notes(("a", None), ("c", "1"), ("d", "common text"), ("f", ""))
     assert_same_rows(store[NOTES], bulk.union(expected))
     assert_same_rows(store.lookup(NOTES, notes(*((key, None) for key in "abcdef")).select("note_id")), expected)
+
+
+@pytest.mark.parametrize("words", [1, 1_024])
+def test_patches_by_user_read_like_rewrites(spark, build, settings, monkeypatch, words):
+    def notes(condition, text):
+        return everyone.where(condition).selectExpr("note_id", "user_id", f"'{text}' AS text")
+
+    monkeypatch.setattr("examloom.narrowing.FILTER_WORDS", words)
+    monkeypatch.setattr("examloom.sources.store.NARROW_FROM_BYTES", 0)
+    table = Table("notes", "note_id string, user_id string, text string", texts=("text",))
+    everyone = spark.range(900).selectExpr("string(id) AS note_id", "string(nullif(id % 300, 7)) AS user_id", "id")
+    store = TableStore(spark, build().path, settings)
+    store.commit("job", {table: notes("true", "first")})
+    store.commit("job", {table: Patch(notes("id % 4 = 0", "second"), "user_id", everyone.where("id % 2 = 0"))})
+    store.commit("job", {table: Patch(notes("id % 3 = 0", "third"), "user_id")})
+    older = notes("id % 3 > 0 AND id % 2 = 1", "first").union(notes("id % 3 > 0 AND id % 4 = 0", "second"))
+    expected, users = older.union(notes("id % 3 = 0", "third")), everyone.where("id < 200").select("user_id")
+    assert_same_rows(store[table], expected)
+    assert_same_rows(store.lookup_in_place(table, users), expected.join(users, "user_id", "left_semi"))
+    assert_same_rows(without_groups(everyone, users), everyone.join(users, "user_id", "left_anti"))

@@ -32,7 +32,7 @@ from examloom.streaming.stages import (
 )
 from tests.support.compare import assert_same_rows, values
 from tests.support.datasets import january, write_table
-from tests.support.model import NOW, Evaluator, Model, pick
+from tests.support.model import NOW, Evaluator, Model, md5, pick
 from tests.support.scenario import edit, rule, scenario
 
 
@@ -137,6 +137,17 @@ def test_cycle_stream_keeps_all_tables_through_late_edits_and_a_replayed_batch(s
     assert values(store[QUARANTINED_EDITS], "edit_id", "outcome") == [(3, "unknown_user")]
 
 
+@pytest.mark.parametrize(("holder", "solution", "key"), [("u1", "s1", "user_id"), ("u3", "s1", ITEMS.key)])
+def test_cycle_stream_replaces_items_by_user_unless_an_id_lies_elsewhere(spark, build, live, holder, solution, key):
+    held = [("u1-s1", holder, solution), ("u1-s3", "u1", "s3"), ("u3-s2", "u3", "s2")]
+    stored = [{ITEMS.key: md5(text), "user_id": user, "solution_id": named} for text, user, named in held]
+    data, live = build(**scenario(checkup_items=stored)), replace(live, stream=replace(live.stream, start_empty=False))
+    deliver(live, EDITS, edit(1, "u1", january(20), age=50, tags="smoker"))
+    items = stream_cycle(spark, data.path, live)
+    assert values(items, "user_id", "solution_id") == [("u1", "s1"), ("u1", "s2"), ("u3", "s2")]
+    assert TableStore(spark, data.path, live).locate(ITEMS).key == key
+
+
 def test_a_replayed_batch_raises_no_revision_twice(spark, build, live):
     data = build(**scenario())
     for name in "ba":
