@@ -2,7 +2,7 @@
 
 import pytest
 
-from examloom.narrowing import Codebook, among, without, without_groups
+from examloom.narrowing import Codebook, among, maybe_among, without, without_groups
 from examloom.schemas import Table
 from examloom.sources.small import small_frame
 from examloom.sources.store import Patch, TableStore
@@ -61,3 +61,8 @@ def test_patches_by_user_read_like_rewrites(spark, build, settings, monkeypatch,
     assert_same_rows(store[table], expected)
     assert_same_rows(store.lookup_in_place(table, users), expected.join(users, "user_id", "left_semi"))
     assert_same_rows(without_groups(everyone, users), everyone.join(users, "user_id", "left_anti"))
+
+
+def test_a_filter_of_ten_million_keys_still_holds_back_most_other_rows(spark):
+    keys, others = spark.range(10_000_000, numPartitions=2), spark.range(-100_000, 0)
+    assert maybe_among(others, keys).count() < 5_000
