@@ -118,7 +118,7 @@ def _generate(batch: Batch, codebook: Codebook) -> Outputs:
         "least(rule_id, earlier.rule_id) AS rule_id",
     )
     items = ITEMS.conform(raised).unionByName(ITEMS.conform(without(arriving, repeated.select(key))))
-    return {ITEMS: Patch(items, key), ITEM_ARRIVALS: Patch(tally, key)}
+    return {ITEMS: Patch(items, key, cleared=repeated), ITEM_ARRIVALS: Patch(tally, key)}
 
 
 GENERATE = StreamJob("generate_items", USER_RULES, partial(_generate, codebook=Codebook()), upstream=scan_matched_rules)
